@@ -129,11 +129,11 @@ def vehicle_type_trend(v: DataFrame) -> DataFrame:
     counts = _counts(v, "vehicle_type", "month_start")
     types = counts.groupBy("vehicle_type").agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
     everyone = Window.partitionBy()
-    grid = types.select(
-        "vehicle_type",
-        F.explode(
-            F.sequence(F.min("lo").over(everyone), F.max("hi").over(everyone), F.expr("INTERVAL 1 MONTH"))
-        ).alias("month_start"),
+    spans = types.select(
+        "vehicle_type", F.min("lo").over(everyone).alias("first"), F.max("hi").over(everyone).alias("last")
+    )
+    grid = spans.select(
+        "vehicle_type", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
     )
     full = grid.join(counts, ["vehicle_type", "month_start"], "left").withColumn(
         "n", F.coalesce("n", F.lit(0)).cast("bigint")
