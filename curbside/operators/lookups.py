@@ -1,44 +1,41 @@
 """Joining ticket rows to the fine schedule and the vehicle size classes.
 
-Both lookups are reference tables of fixed size. Each join must keep the
-ticket row count, so a lookup with a repeated key is refused. The lookup is
-broadcast only after its row count has been checked against a bound; a larger
-lookup falls back to a shuffle join chosen by Spark.
+Both lookups are reference tables. Each join must keep the ticket row count,
+so a lookup that repeats a key is refused: every lookup row carries a check
+that raises an error when its key occurs more than once. The check is part of
+the lookup's own plan, which Spark evaluates in full when it builds the join
+side, so it costs no extra job and cannot be skipped.
+
+The join strategy is Spark's: a lookup whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` is broadcast to every task (the
+planner checks the size from file or in-memory statistics, and adaptive
+execution re-checks it at run time); a larger one is joined with a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.schema import UNKNOWN
 
-# Lookups up to this many rows are broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-class DuplicateLookupKey(ValueError):
-    """A lookup table lists the same key more than once."""
-
-
-def checked_lookup(lookup: DataFrame, key: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Validate that `key` is unique in `lookup` and mark it for broadcast if small.
-
-    Runs one small aggregation over the lookup (not over ticket rows).
-    """
-    row = lookup.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(key).alias("k"),
-                     F.count_if(F.col(key).isNull()).alias("nulls")).first()
-    n, k, nulls = row["n"], row["k"], row["nulls"]
-    if n != k + nulls or nulls > 1:
-        raise DuplicateLookupKey(f"lookup key {key!r} is not unique: {n} rows, {k} distinct keys")
-    return F.broadcast(lookup) if n <= max_broadcast_rows else lookup
+def unique_lookup(lookup: DataFrame, key: str, name: str) -> DataFrame:
+    """``lookup`` with a guard that fails the query if ``key`` repeats."""
+    copies = F.count(F.lit(1)).over(Window.partitionBy(key))
+    message = F.concat(F.lit(f"{name}: key {key} repeats: "), F.col(key).cast("string"))
+    guarded = lookup.withColumn("_copies", copies)
+    return guarded.where(
+        F.when(F.col("_copies") > 1, F.raise_error(message)).otherwise(F.lit(True))
+    ).drop("_copies")
 
 
 def attach_fines(df: DataFrame, fine_schedule: DataFrame) -> DataFrame:
     """Add description and fine_amount by violation_code; unlisted codes stay unpriced."""
-    fines = checked_lookup(
+    fines = unique_lookup(
         fine_schedule.select("violation_code", "description", F.col("fine_amount").cast("decimal(12,2)")),
         "violation_code",
+        "fine_schedule",
     )
     return df.join(fines, "violation_code", "left").withColumn(
         "description", F.coalesce(F.col("description"), F.lit(UNKNOWN))
@@ -47,7 +44,14 @@ def attach_fines(df: DataFrame, fine_schedule: DataFrame) -> DataFrame:
 
 def attach_vehicle_size(df: DataFrame, vehicle_sizes: DataFrame) -> DataFrame:
     """Add the size class of each vehicle type; unmapped types get UNKNOWN."""
-    sizes = checked_lookup(vehicle_sizes.select("vehicle_type", "vehicle_size"), "vehicle_type")
+    sizes = unique_lookup(vehicle_sizes.select("vehicle_type", "vehicle_size"), "vehicle_type", "vehicle_sizes")
     return df.join(sizes, "vehicle_type", "left").withColumn(
         "vehicle_size", F.coalesce(F.col("vehicle_size"), F.lit(UNKNOWN))
     )
+
+
+def listed_codes(fine_schedule: DataFrame) -> DataFrame:
+    """``(violation_code, listed=True)`` for every code the schedule names."""
+    return unique_lookup(
+        fine_schedule.select("violation_code", F.lit(True).alias("listed")), "violation_code", "fine_schedule"
+    )

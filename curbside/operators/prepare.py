@@ -57,10 +57,11 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_versions(valid: DataFrame) -> DataFrame:
+def clean_versions(valid: DataFrame, id_is_clean: bool = False) -> DataFrame:
     """Clean the rows that pass validation; one row per ticket version."""
+    vid = F.col("violation_id") if id_is_clean else clean_id("violation_id").alias("violation_id")
     return valid.select(
-        clean_id("violation_id").alias("violation_id"),
+        vid,
         F.col("batch_id").cast("bigint").alias("batch_id"),
         parse_iso_date("issue_date").alias("issue_date"),
         parse_hour("issue_time").alias("issue_hour"),
@@ -70,8 +71,17 @@ def clean_versions(valid: DataFrame) -> DataFrame:
 
 
 def valid_versions(raw: DataFrame) -> DataFrame:
-    """Cleaned versions of every raw row that passes validation."""
-    return clean_versions(raw.where(reject_reason().isNull()))
+    """Cleaned versions of every raw row that passes validation.
+
+    Rows are hash-partitioned on the trimmed ticket number right after
+    validation, before the cleaning expressions run. This is the shuffle the
+    deduplication needs anyway (its window is keyed on the same column), so
+    it adds no exchange; it spreads the cleaning over all reduce tasks however
+    few input splits there are, and ships the raw text once.
+    """
+    valid = raw.where(reject_reason().isNull())
+    keyed = valid.withColumn("violation_id", clean_id("violation_id")).repartition("violation_id")
+    return clean_versions(keyed, id_is_clean=True)
 
 
 def preference() -> list[Column]:

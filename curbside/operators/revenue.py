@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.operators.distributions import grand_total, share_of
-from curbside.operators.lookups import checked_lookup
+from curbside.operators.lookups import listed_codes
 from curbside.schema import REVENUE_TYPE
 
 
@@ -115,9 +115,6 @@ def unpriced_codes_report(v: DataFrame, fine_schedule: DataFrame) -> DataFrame:
         .groupBy("violation_code")
         .agg(F.count(F.lit(1)).alias("n"), F.min("issue_date").alias("first_date"), F.max("issue_date").alias("last_date"))
     )
-    listed = checked_lookup(
-        fine_schedule.select("violation_code", F.lit(True).alias("listed")), "violation_code"
-    )
-    return codes.join(listed, "violation_code", "left").select(
+    return codes.join(listed_codes(fine_schedule), "violation_code", "left").select(
         "violation_code", F.coalesce("listed", F.lit(False)).alias("listed"), "n", "first_date", "last_date"
     )

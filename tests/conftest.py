@@ -25,6 +25,7 @@ def spark(scratch_dir: str) -> SparkSession:
         .appName("curbside-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.ansi.enabled", "true")
