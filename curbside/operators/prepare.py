@@ -10,9 +10,10 @@ The steps are plain DataFrame transformations and compose into one lazy plan:
 4. ``enrich`` joins the fine schedule and vehicle sizes and adds the
    calendar columns.
 
-Only step 3 moves ticket rows between executors (one shuffle on
-``violation_id``, a near-unique key, so it does not skew). The lookups are
-broadcast after a size check and all other expressions are built-in.
+Only step 3 moves ticket rows between executors: one shuffle on
+``violation_id``, preceded by a map-side group limit that collapses copies of
+a ticket before they are sent. The lookups are broadcast when their size
+allows it, and all other expressions are built-in.
 """
 
 from __future__ import annotations
@@ -57,11 +58,10 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_versions(valid: DataFrame, id_is_clean: bool = False) -> DataFrame:
+def clean_versions(valid: DataFrame) -> DataFrame:
     """Clean the rows that pass validation; one row per ticket version."""
-    vid = F.col("violation_id") if id_is_clean else clean_id("violation_id").alias("violation_id")
     return valid.select(
-        vid,
+        clean_id("violation_id").alias("violation_id"),
         F.col("batch_id").cast("bigint").alias("batch_id"),
         parse_iso_date("issue_date").alias("issue_date"),
         parse_hour("issue_time").alias("issue_hour"),
@@ -71,17 +71,8 @@ def clean_versions(valid: DataFrame, id_is_clean: bool = False) -> DataFrame:
 
 
 def valid_versions(raw: DataFrame) -> DataFrame:
-    """Cleaned versions of every raw row that passes validation.
-
-    Rows are hash-partitioned on the trimmed ticket number right after
-    validation, before the cleaning expressions run. This is the shuffle the
-    deduplication needs anyway (its window is keyed on the same column), so
-    it adds no exchange; it spreads the cleaning over all reduce tasks however
-    few input splits there are, and ships the raw text once.
-    """
-    valid = raw.where(reject_reason().isNull())
-    keyed = valid.withColumn("violation_id", clean_id("violation_id")).repartition("violation_id")
-    return clean_versions(keyed, id_is_clean=True)
+    """Cleaned versions of every raw row that passes validation."""
+    return clean_versions(raw.where(reject_reason().isNull()))
 
 
 def preference() -> list[Column]:
@@ -102,8 +93,11 @@ def ticket_window() -> Window:
 def keep_preferred(versions: DataFrame) -> DataFrame:
     """One version per violation_id, the preferred one.
 
-    Expressed as ``row_number() == 1`` so Catalyst plans it as a group limit
-    after one shuffle on violation_id.
+    Expressed as ``row_number() == 1``, which Catalyst plans as a group limit
+    on both sides of one shuffle on violation_id: each map task first keeps
+    only its best version per ticket, so however many copies of one ticket
+    arrive (a file delivered again and again), at most one per map task
+    crosses the shuffle. The reduce side keeps the best of those.
     """
     return (
         versions.withColumn("_rank", F.row_number().over(ticket_window()))
