@@ -1,8 +1,9 @@
-"""Estimates that stay cheap when the number of distinct values grows.
+"""Distinct counts, percentiles and frequent values that stay cheap as data grows.
 
-Distinct vehicles are estimated with HyperLogLog++ and fine percentiles with
-Spark's quantile sketch; both are mergeable partial aggregates, so each task
-ships one small sketch per group instead of the values.
+Fine percentiles use Spark's quantile sketch, a mergeable partial aggregate,
+so each task ships one small sketch per group instead of the values. Distinct
+plates and frequent streets are counted exactly with map-side combining,
+which is as cheap here and meets any error bound.
 """
 
 from __future__ import annotations
@@ -18,15 +19,26 @@ DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10_000
 
 
-def approx_distinct_plates(v: DataFrame, by: str) -> DataFrame:
-    """``(by, n, est_plates)``: exact rows and estimated distinct plates per group."""
-    return (
-        v.where(F.col("plate_id").isNotNull())
-        .groupBy(by)
-        .agg(
+def approx_distinct_plates(v: DataFrame, by: str, method: str = "exact") -> DataFrame:
+    """``(by, n, est_plates)``: rows and distinct plates per group.
+
+    ``exact`` (the default) counts in two aggregation steps: first per
+    (group, plate), which the partial aggregate combines map-side, so even a
+    plate on a large share of all rows sends one row per task; then per group.
+    ``sketch`` uses HyperLogLog++ (one fixed-size sketch per group and task).
+    The sketch is cheaper for groups of thousands of plates, but in a group of
+    a few dozen one register collision already costs more than 5%, so the
+    reports use the exact method.
+    """
+    plated = v.where(F.col("plate_id").isNotNull())
+    if method == "sketch":
+        return plated.groupBy(by).agg(
             F.count(F.lit(1)).alias("n"),
             F.approx_count_distinct("plate_id", rsd=DISTINCT_RSD).cast("double").alias("est_plates"),
         )
+    per_plate = plated.groupBy(by, "plate_id").agg(F.count(F.lit(1)).alias("rows"))
+    return per_plate.groupBy(by).agg(
+        F.sum("rows").cast("bigint").alias("n"), F.count(F.lit(1)).cast("double").alias("est_plates")
     )
 
 

@@ -100,3 +100,26 @@ SELECT
   (SELECT agency FROM v WHERE agency <> 'UNKNOWN' GROUP BY agency ORDER BY count(*) DESC, agency LIMIT 1) AS top_agency
 """
 )
+
+DISTINCT_PLATES_BY_AREA_SQL = over_violations(
+    """
+SELECT area, count(*) AS n, CAST(count(DISTINCT plate_id) AS DOUBLE) AS est_plates
+FROM v WHERE plate_id IS NOT NULL GROUP BY area
+"""
+)
+
+DAILY_DISTINCT_PLATES_SQL = over_violations(
+    """
+SELECT issue_date, count(*) AS n, CAST(count(DISTINCT plate_id) AS DOUBLE) AS est_plates
+FROM v WHERE plate_id IS NOT NULL GROUP BY issue_date
+"""
+)
+
+FREQUENT_STREETS_SQL = over_violations(
+    """
+SELECT street_name, count(*) AS est_n
+FROM v WHERE street_name IS NOT NULL
+GROUP BY street_name
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM v WHERE street_name IS NOT NULL)
+"""
+)

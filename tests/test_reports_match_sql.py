@@ -61,6 +61,12 @@ CASES = {
     "explore_rollup_calendar": (exploration.explore_rollup_calendar, exploration.ROLLUP_CALENDAR_SQL),
     "slice_violations": (exploration.slice_violations, exploration.SLICE_SQL),
     "dashboard_headline": (exploration.dashboard_headline, exploration.DASHBOARD_HEADLINE_SQL),
+    "approx_distinct_plates_by_area": (
+        exploration.approx_distinct_plates_by_area,
+        exploration.DISTINCT_PLATES_BY_AREA_SQL,
+    ),
+    "approx_daily_distinct_plates": (exploration.approx_daily_distinct_plates, exploration.DAILY_DISTINCT_PLATES_SQL),
+    "approx_top_streets": (exploration.approx_top_streets, exploration.FREQUENT_STREETS_SQL),
     "quarantine_rejects": (audits.quarantine_rejects, audits.QUARANTINE_SQL),
     "superseded_versions": (audits.superseded_versions, audits.SUPERSEDED_SQL),
     "load_reconciliation": (audits.load_reconciliation, audits.RECONCILIATION_SQL),
