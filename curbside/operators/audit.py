@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbside.functions.calendar import lag_band
 from curbside.functions.cleaning import has_lower_case, is_padded, trim_spaces
 from curbside.operators.distributions import distribution
-from curbside.operators.prepare import valid_versions
+from curbside.operators.prepare import ticket_window, valid_versions
 from curbside.schema import CORRUPT_RECORD, RAW_TEXT_COLUMNS
 
 
@@ -42,25 +42,25 @@ def batch_manifest_check(raw_batches: DataFrame, ticket_raw: DataFrame) -> DataF
     )
 
 
-def late_arrival_profile(v: DataFrame, ticket_raw: DataFrame, raw_batches: DataFrame) -> DataFrame:
-    """Bands of days between issue and the ticket's first landing.
+def late_arrival_profile(ticket_raw: DataFrame, raw_batches: DataFrame) -> DataFrame:
+    """Bands of days between a ticket's issue date and its first landing.
 
-    Arrival is the earliest landing time over all valid versions of a ticket.
-    Arrivals are aggregated per ticket and joined to the processed rows on
-    violation_id, the key both sides are already partitioned by.
+    Arrival is the earliest landing time over all valid versions of a ticket;
+    the issue date is that of the version the processing keeps. Both come from
+    one window over violation_id, so the raw rows are read and shuffled once.
+    The lookups are not needed: they never change which tickets are kept.
     """
     landings = raw_batches.select("batch_id", "landed_at")
-    arrivals = (
-        valid_versions(ticket_raw)
-        .select("violation_id", "batch_id")
-        .join(landings, "batch_id")
-        .groupBy("violation_id")
-        .agg(F.min("landed_at").alias("arrival"))
-    )
-    lagged = v.select("violation_id", "issue_date").join(arrivals, "violation_id", "left").select(
-        lag_band(F.date_diff(F.to_date("arrival"), F.col("issue_date"))).alias("band")
+    versions = valid_versions(ticket_raw).join(landings, "batch_id", "left")
+    ranked = versions.withColumns(
+        {
+            "_rank": F.row_number().over(ticket_window()),
+            "arrival": F.min("landed_at").over(Window.partitionBy("violation_id")),
+        }
     )
-    return distribution(lagged, "band")
+    kept = ranked.where(F.col("_rank") == 1)
+    lag_days = F.date_diff(F.to_date("arrival"), F.col("issue_date"))
+    return distribution(kept.select(lag_band(lag_days).alias("band")), "band")
 
 
 # Fields whose changes a correction audit reports, in report order.

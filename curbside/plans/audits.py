@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators import audit, prepare
 from curbside.plans.violations_sql import VALID_VERSIONS_SQL, VIOLATIONS_SQL, over_violations
-from curbside.sources.tables import load_inputs, read_raw_batches, read_ticket_raw
+from curbside.sources.tables import read_raw_batches, read_ticket_raw
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +31,7 @@ def batch_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after issue tickets first land, in bands."""
-    inputs = load_inputs(spark, data_dir)
-    return audit.late_arrival_profile(inputs.violations(), inputs.ticket_raw, inputs.raw_batches)
+    return audit.late_arrival_profile(read_ticket_raw(spark, data_dir), read_raw_batches(spark, data_dir))
 
 
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from curbside.plans import exploration, kpis, money
 
 
 def executed(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The final physical plan, after adaptive execution has run the query."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
 
 
 def test_kpis_stay_in_the_jvm(spark, sf_small):
@@ -34,3 +36,15 @@ def test_headline_reads_tickets_once(spark, sf_small):
     plan = executed(exploration.dashboard_headline(spark, sf_small))
     assert len(re.findall(r"FileScan parquet [^\n]*ticket_raw", plan)) == 1
     assert "Expand" in plan
+
+
+def test_arrival_profile_shuffles_tickets_once(spark, sf_small):
+    from curbside.plans import audits
+
+    plan = executed(audits.late_arrival_profile(spark, sf_small))
+    assert len(re.findall(r"hashpartitioning\(violation_id", plan)) == 1
+
+
+def test_repeated_subplans_are_reused(spark, sf_small):
+    plan = executed(kpis.top_fined_plates(spark, sf_small))
+    assert "ReusedExchange" in plan
