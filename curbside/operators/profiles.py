@@ -167,3 +167,14 @@ def issuer_daily_load(v: DataFrame) -> DataFrame:
     return per_issuer.select(
         "agency", "issuer_id", "n", "n_days", (F.col("n") / F.col("n_days")).alias("avg_per_day"), "max_per_day"
     )
+
+
+def out_of_state_trend(v: DataFrame, home_state: str = HOME_STATE) -> DataFrame:
+    """Per month: tickets, tickets with a known state, out-of-state tickets and their share."""
+    state = F.col("plate_state")
+    monthly = v.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(state.isNotNull()).alias("n_known_state"),
+        F.count_if(state.isNotNull() & (state != F.lit(home_state))).alias("n_out_of_state"),
+    )
+    return monthly.withColumn("out_of_state_share", share_of("n_out_of_state", F.col("n_known_state")))

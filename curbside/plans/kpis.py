@@ -74,6 +74,11 @@ def by_plate_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.distribution(violations_from(spark, data_dir), "plate_state")
 
 
+def by_vehicle_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per vehicle make; tickets without a make form one null group."""
+    return dist.distribution(violations_from(spark, data_dir), "vehicle_make")
+
+
 def by_violation_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets per violation code, with its description."""
     return profiles.by_violation_code(violations_from(spark, data_dir))
@@ -90,6 +95,7 @@ VEHICLE_TYPE_DISTRIBUTION_SQL = distribution_sql("vehicle_type")
 AGENCY_DISTRIBUTION_SQL = distribution_sql("agency")
 PRECINCT_DISTRIBUTION_SQL = distribution_sql("precinct")
 PLATE_STATE_DISTRIBUTION_SQL = distribution_sql("plate_state")
+VEHICLE_MAKE_DISTRIBUTION_SQL = distribution_sql("vehicle_make")
 VIOLATION_CODE_DISTRIBUTION_SQL = over_violations(
     """
 SELECT violation_code, any_value(description) AS description, count(*) AS n,
@@ -411,6 +417,16 @@ def vehicle_violation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.violation_mix(violations_from(spark, data_dir), "vehicle_type")
 
 
+def agency_violation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift of each violation code per agency: which agency writes which violations."""
+    return profiles.violation_mix(violations_from(spark, data_dir), "agency")
+
+
+def out_of_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of tickets written to vehicles registered out of state."""
+    return profiles.out_of_state_trend(violations_from(spark, data_dir))
+
+
 def vehicle_size_violation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift of each violation code per vehicle size class."""
     return profiles.violation_mix(violations_from(spark, data_dir), "vehicle_size")
@@ -474,6 +490,19 @@ FROM (SELECT {dim}, violation_code, count(*) AS n FROM v GROUP BY {dim}, violati
 
 VEHICLE_TYPE_LIFT_SQL = _mix_sql("vehicle_type")
 VEHICLE_SIZE_LIFT_SQL = _mix_sql("vehicle_size")
+AGENCY_LIFT_SQL = _mix_sql("agency")
+
+OUT_OF_STATE_TREND_SQL = over_violations(
+    """
+SELECT month_start, n, n_known_state, n_out_of_state,
+  CAST(n_out_of_state AS DOUBLE) / nullif(n_known_state, 0) AS out_of_state_share
+FROM (
+  SELECT month_start, count(*) AS n,
+    count(*) FILTER (WHERE plate_state IS NOT NULL) AS n_known_state,
+    count(*) FILTER (WHERE plate_state IS NOT NULL AND plate_state <> 'NY') AS n_out_of_state
+  FROM v GROUP BY month_start)
+"""
+)
 
 UNMAPPED_VEHICLE_TYPES_SQL = over_violations(
     """

@@ -36,6 +36,25 @@ def read_delivery_csv(spark: SparkSession, path: str, batch_id: int) -> DataFram
     return rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *RAW_TEXT_COLUMNS, CORRUPT_RECORD)
 
 
+def conform_columns(source: DataFrame, mapping: dict[str, str], batch_id: int | None = None) -> DataFrame:
+    """Rename a feed's own columns to the raw zone's, as text, in raw zone order.
+
+    ``mapping`` maps raw zone column names to the feed's names; raw columns the
+    feed does not have are added as nulls. Values are cast to text and are
+    otherwise left exactly as delivered.
+    """
+    cols = []
+    for name in RAW_COLUMNS:
+        if name == "batch_id":
+            value = F.lit(batch_id) if batch_id is not None else F.col(mapping.get(name, name))
+            cols.append(value.cast("bigint").alias(name))
+        elif name in mapping:
+            cols.append(F.col(mapping[name]).cast("string").alias(name))
+        else:
+            cols.append(F.lit(None).cast("string").alias(name))
+    return source.select(*cols)
+
+
 def land_batches(rows: DataFrame, raw_path: str) -> None:
     """Store raw rows under their batch_id, replacing only the batches present.
 

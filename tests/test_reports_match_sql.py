@@ -48,6 +48,9 @@ CASES = {
     "top_fined_plates": (kpis.top_fined_plates, kpis.TOP_FINED_PLATES_SQL),
     "repeat_offender_plates": (kpis.repeat_offender_plates, kpis.REPEAT_OFFENDER_PLATES_SQL),
     "issuer_daily_load": (kpis.issuer_daily_load, kpis.ISSUER_DAILY_LOAD_SQL),
+    "by_vehicle_make": (kpis.by_vehicle_make, kpis.VEHICLE_MAKE_DISTRIBUTION_SQL),
+    "agency_violation_mix": (kpis.agency_violation_mix, kpis.AGENCY_LIFT_SQL),
+    "out_of_state_trend": (kpis.out_of_state_trend, kpis.OUT_OF_STATE_TREND_SQL),
     "revenue_total": (money.revenue_total, money.REVENUE_TOTAL_SQL),
     "revenue_by_area": (money.revenue_by_area, money.REVENUE_BY_AREA_SQL),
     "revenue_by_agency_year": (money.revenue_by_agency_year, money.REVENUE_BY_AGENCY_YEAR_SQL),
