@@ -8,7 +8,12 @@ from curbside.plans import exploration, kpis, money
 
 
 def executed(df) -> str:
-    """The final physical plan, after adaptive execution has run the query."""
+    """The final physical plan, after adaptive execution has run the query.
+
+    Cached tables from other tests would replace parts of the plan, so the
+    cache is cleared first.
+    """
+    df.sparkSession.catalog.clearCache()
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
