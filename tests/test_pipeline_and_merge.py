@@ -99,3 +99,32 @@ def test_rerunning_an_interrupted_merge_gives_the_same_table(spark, folder):
     expected = prepare.build_violations(first.union(second), fines, sizes)
     assert rows_of(merged) == rows_of(expected)
     assert merged.where(F.col("issue_year") == 2061).count() == 0
+
+
+def test_extracts_read_back_as_the_reports(spark, sf_small, folder):
+    from curbside.plans.pipeline import dashboard_reports, export_dashboard
+
+    inputs = load_inputs(spark, sf_small)
+    run_pipeline(spark, inputs.ticket_raw, inputs.fine_schedule, inputs.vehicle_sizes, folder, with_extracts=False)
+    v = read_processed(spark, f"{folder}/violations")
+    counts = {r["extract"]: r["n_rows"] for r in export_dashboard(spark, v, f"{folder}/out").collect()}
+    reports = {"violations": v, **dashboard_reports(v)}
+    assert set(counts) == set(reports)
+    for name, df in reports.items():
+        back = read_extract(spark, f"{folder}/out/{name}")
+        assert back.columns == df.columns
+        as_text = df.select([F.col(c).cast("string").alias(c) for c in df.columns])
+        if name != "violations":
+            # Small reports: compare every value as text (doubles may print differently, so parse them).
+            got = sorted(tuple(r) for r in back.fillna("").collect())
+            want = sorted(tuple(r) for r in as_text.fillna("").collect())
+            assert len(got) == len(want) == counts[name]
+            for g, w in zip(got, want):
+                for a, b in zip(g, w):
+                    try:
+                        assert float(a) == pytest.approx(float(b))
+                    except ValueError:
+                        assert a == b
+        else:
+            assert back.count() == counts[name] == df.count()
+            assert back.select("violation_id").distinct().count() == df.count()
