@@ -49,10 +49,12 @@ def parse_iso_date(c: Column | str) -> Column:
     """The date written as yyyy-MM-dd, or null when it is not a real date.
 
     The pattern check comes first so that other layouts (20220315,
-    2022/03/15) are refused instead of being read leniently.
+    2022/03/15, 2022-3-15) are refused; on text of exactly that shape a cast
+    reads the same dates as the yyyy-MM-dd pattern, without a formatter, and
+    gives null for impossible ones (2023-02-29, month 13, day 0).
     """
     s = trim_spaces(c)
-    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(ISO_DATE_PATTERN), s.try_cast("date"))
 
 
 def parse_hour(c: Column | str) -> Column:
