@@ -86,6 +86,33 @@ def preference() -> list[Column]:
     return [F.col("batch_id").desc()] + [F.col(c).asc_nulls_last() for c in others]
 
 
+# Separates the fields of a preference text; sorts before any character of a value.
+_FIELD_END = "\u0000"
+_MAX_BATCH = 9223372036854775807
+
+
+def preference_text() -> Column:
+    """One string per version that sorts like ``preference()``: smallest is preferred.
+
+    The batch id is stored as a fixed-width complement (higher batch first),
+    every other field as a flag (0 present, 1 missing, so missing sorts last)
+    plus its text, dates as yyyy-MM-dd and hours as two digits, each field
+    closed by a character lower than any in the values. Comparing these
+    strings by code point, as Python and Spark both do, orders versions
+    exactly as the deduplication does.
+    """
+    parts = [F.lpad((F.lit(_MAX_BATCH) - F.col("batch_id")).cast("string"), 19, "0")]
+    for c in VERSION_COLUMNS:
+        if c in ("violation_id", "batch_id"):
+            continue
+        if c == "issue_hour":
+            text = F.lpad(F.col(c).cast("string"), 2, "0")
+        else:
+            text = F.col(c).cast("string")
+        parts.append(F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), text)))
+    return F.concat_ws(_FIELD_END, *parts)
+
+
 def ticket_window() -> Window:
     return Window.partitionBy("violation_id").orderBy(*preference())
 

@@ -24,8 +24,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from curbside.functions.cleaning import reject_reason
-from curbside.operators.prepare import clean_versions
-from curbside.streaming.feed import PREFERENCE_KEYS, preferred_first, read_raw_stream
+from curbside.operators.prepare import clean_versions, preference_text
+from curbside.streaming.feed import pick_preferred, read_raw_stream
 
 # Spark drops a row whose event time is at or below the watermark, while a row
 # exactly 30 days behind the latest date counts as on time. With whole dates,
@@ -41,18 +41,21 @@ def _first_appearance(
 ) -> Iterator[pd.DataFrame]:
     if state.exists:
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
     # Late rows: at or below the watermark in force for this micro-batch.
-    pdf = pdf[pdf["event_ms"] > state.getCurrentWatermarkMs()]
-    if pdf.empty:
+    mark = state.getCurrentWatermarkMs()
+    best = pick_preferred(batches, keep=lambda pdf: pdf["event_ms"] > mark)
+    if best is None:
         return
-    best = preferred_first(pdf).iloc[0]
     state.update((True,))
     yield pd.DataFrame({"violation_id": [key[0]], "issue_date": [best["issue_date"]]})
 
 
 def counted_tickets(stream: DataFrame, raw_batches: DataFrame) -> DataFrame:
-    """The stream of tickets counted, one row each, with the date counted."""
+    """The stream of tickets counted, one row each, with the date counted.
+
+    Only the ticket number, its preference text, the issue date and the event
+    time reach Python; choosing among versions is a string comparison.
+    """
     landed = raw_batches.select("batch_id", F.to_date("landed_at").alias("landed_on"))
     valid = stream.where(reject_reason().isNull())
     versions = clean_versions(valid).join(landed, "batch_id", "inner")
@@ -61,7 +64,13 @@ def counted_tickets(stream: DataFrame, raw_batches: DataFrame) -> DataFrame:
     )
     return (
         on_time.withWatermark("event_time", WATERMARK_DELAY)
-        .select("violation_id", "event_time", F.unix_millis("event_time").alias("event_ms"), *[c for c, _ in PREFERENCE_KEYS])
+        .select(
+            "violation_id",
+            "event_time",
+            F.unix_millis("event_time").alias("event_ms"),
+            preference_text().alias("pref"),
+            "issue_date",
+        )
         .groupBy("violation_id")
         .applyInPandasWithState(
             _first_appearance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout

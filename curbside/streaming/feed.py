@@ -6,25 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.schema import RAW_COLUMNS, RAW_SCHEMA
 
-# Preference among versions of one ticket, as (column, ascending) pairs:
-# latest delivery first, then the smallest values, nulls last.
-PREFERENCE_KEYS = (
-    ("batch_id", False),
-    ("issue_date", True),
-    ("issue_hour", True),
-    ("area", True),
-    ("violation_code", True),
-    ("vehicle_type", True),
-    ("agency", True),
-    ("plate_id", True),
-    ("plate_state", True),
-    ("vehicle_make", True),
-    ("vehicle_year", True),
-    ("street_name", True),
-    ("precinct", True),
-    ("issuer_id", True),
-)
-
 
 def read_raw_stream(spark: SparkSession, raw_zone: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed raw rows as a stream; new delivery folders are picked up as they land.
@@ -38,8 +19,21 @@ def read_raw_stream(spark: SparkSession, raw_zone: str, max_files_per_trigger: i
     return reader.parquet(raw_zone).select(*RAW_COLUMNS)
 
 
-def preferred_first(pdf):
-    """Sort ticket versions (a pandas DataFrame) with the preferred one first."""
-    cols = [c for c, _ in PREFERENCE_KEYS]
-    asc = [a for _, a in PREFERENCE_KEYS]
-    return pdf.sort_values(by=cols, ascending=asc, na_position="last", kind="mergesort")
+def pick_preferred(batches, keep=None) -> dict | None:
+    """The row with the smallest ``pref`` among pandas DataFrames, as a dict.
+
+    ``keep`` optionally filters each DataFrame (a function returning a boolean
+    Series). Returns None when no row is left.
+    """
+    best, best_pref = None, None
+    for pdf in batches:
+        if keep is not None:
+            pdf = pdf[keep(pdf)]
+        if len(pdf) == 0:
+            continue
+        prefs = pdf["pref"].tolist()
+        i = min(range(len(prefs)), key=prefs.__getitem__)
+        if best_pref is None or prefs[i] < best_pref:
+            best_pref = prefs[i]
+            best = dict(zip(pdf.columns, pdf.iloc[i].tolist()))
+    return best

@@ -21,52 +21,49 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from curbside.functions.cleaning import reject_reason
-from curbside.operators.prepare import clean_versions
-from curbside.streaming.feed import PREFERENCE_KEYS, preferred_first, read_raw_stream
+from curbside.operators.prepare import clean_versions, preference_text
+from curbside.streaming.feed import pick_preferred, read_raw_stream
 
 ALERT_THRESHOLD = 3
 
-_PREF_COLS = [c for c, _ in PREFERENCE_KEYS]
-_TYPES = {"batch_id": "bigint", "issue_date": "date", "issue_hour": "int"}
-STATE_SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in _PREF_COLS)
+_KEPT = ["pref", "plate_id", "plate_state", "issue_date"]
+STATE_SCHEMA = "pref string, plate_id string, plate_state string, issue_date date"
 OUTPUT_SCHEMA = "plate_id string, plate_state string, issue_date date, delta int"
 
 
-def _as_row(pdf_row) -> dict:
-    row = {c: (None if pd.isna(pdf_row[c]) else pdf_row[c]) for c in _PREF_COLS}
-    for c in ("batch_id", "issue_hour"):
-        if row[c] is not None:
-            row[c] = int(row[c])
-    return row
-
-
 def _current_version(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
+    newest = pick_preferred(batches)
+    if newest is None:
         return
-    candidates = pdf[_PREF_COLS]
-    if state.exists:
-        old = dict(zip(_PREF_COLS, state.get))
-        candidates = pd.concat([candidates, pd.DataFrame([old])], ignore_index=True)
-    best = _as_row(preferred_first(candidates).iloc[0])
-    if state.exists and best == old:
+    best = {c: (None if pd.isna(newest[c]) else newest[c]) for c in _KEPT}
+    old = dict(zip(_KEPT, state.get)) if state.exists else None
+    if old is not None and old["pref"] <= best["pref"]:
         return
     changes = []
-    if state.exists and old["plate_id"] is not None:
+    if old is not None and old["plate_id"] is not None:
         changes.append((old["plate_id"], old["plate_state"], old["issue_date"], -1))
     if best["plate_id"] is not None:
         changes.append((best["plate_id"], best["plate_state"], best["issue_date"], 1))
-    state.update(tuple(best[c] for c in _PREF_COLS))
+    state.update(tuple(best[c] for c in _KEPT))
     if changes:
-        yield pd.DataFrame(changes, columns=["plate_id", "plate_state", "issue_date", "delta"])
+        plate, plate_state, issue_date, delta = zip(*changes)
+        yield pd.DataFrame(
+            {"plate_id": plate, "plate_state": plate_state, "issue_date": issue_date, "delta": delta}
+        )
 
 
 def count_changes(stream: DataFrame) -> DataFrame:
-    """Stream of +1/-1 changes to the ticket count of each (plate, state, date)."""
+    """Stream of +1/-1 changes to the ticket count of each (plate, state, date).
+
+    Only the ticket number, its preference text, plate, state and date reach
+    Python; choosing the current version is a string comparison.
+    """
     versions = clean_versions(stream.where(reject_reason().isNull()))
-    return versions.select("violation_id", *_PREF_COLS).groupBy("violation_id").applyInPandasWithState(
+    return versions.select(
+        "violation_id", preference_text().alias("pref"), "plate_id", "plate_state", "issue_date"
+    ).groupBy("violation_id").applyInPandasWithState(
         _current_version, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

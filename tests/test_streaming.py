@@ -16,7 +16,6 @@ from curbside.sources.processed import read_processed
 from curbside.sources.raw_zone import land_batches
 from curbside.sources.tables import load_inputs
 from curbside.streaming.daily_counts import daily_counts, start_daily_counts
-from curbside.streaming.feed import PREFERENCE_KEYS
 from curbside.streaming.ingest import start_ingest
 from curbside.streaming.plate_alerts import current_alerts, start_plate_alerts
 from golden import golden_fines, golden_sizes, raw_rows
@@ -43,10 +42,28 @@ def test_ingest_survives_restarts(spark, sf_small, folder):
     assert rows_of(read_processed(spark, processed_path(root))) == rows_of(inputs.violations())
 
 
+PREFERENCE_ORDER = (
+    ("batch_id", False),
+    ("issue_date", True),
+    ("issue_hour", True),
+    ("area", True),
+    ("violation_code", True),
+    ("vehicle_type", True),
+    ("agency", True),
+    ("plate_id", True),
+    ("plate_state", True),
+    ("vehicle_make", True),
+    ("vehicle_year", True),
+    ("street_name", True),
+    ("precinct", True),
+    ("issuer_id", True),
+)
+
+
 def _preferred(rows):
     def key(r):
         out = []
-        for c, asc in PREFERENCE_KEYS:
+        for c, _ in PREFERENCE_ORDER:
             v = r[c]
             if c == "batch_id":
                 out.append(-v)
@@ -57,6 +74,16 @@ def _preferred(rows):
     return sorted(rows, key=key)[0]
 
 
+@pytest.mark.parametrize("scale", ["sf_medium", "odd_dir"])
+def test_preference_text_picks_the_kept_version(spark, scale, request):
+    raw = load_inputs(spark, request.getfixturevalue(scale)).ticket_raw
+    versions = prepare.valid_versions(raw)
+    by_text = versions.groupBy("violation_id").agg(
+        F.min_by(F.struct(*versions.columns), prepare.preference_text()).alias("v")
+    ).select("v.*")
+    assert rows_of(by_text) == rows_of(prepare.keep_preferred(versions))
+
+
 def replay_daily_counts(spark, ticket_raw, raw_batches):
     """The watermark rule applied batch by batch in plain Python."""
     landed = {r["batch_id"]: r["landed_at"].date() for r in raw_batches.collect()}
