@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from curbside.operators import prepare
 from curbside.schema import VIOLATION_COLUMNS, VIOLATIONS_SCHEMA
 from curbside.sources.processed import read_processed, write_processed, write_quarantine
-from curbside.sources.storage import new_run_folder, parquet_exists
+from curbside.sources.storage import new_run_folder
 from curbside.sources.tables import load_inputs
 
 APPLIED_SCHEMA = T.StructType(
@@ -45,20 +45,26 @@ def processed_path(root: str) -> str:
     return f"{root}/violations"
 
 
-def applied_runs(spark: SparkSession, root: str) -> set[str]:
-    """Runs already merged into the table (a small log, one row per delivery)."""
-    path = f"{root}/_applied"
-    if not parquet_exists(spark, path):
-        return set()
-    return {r["run_id"] for r in spark.read.parquet(path).select("run_id").distinct().collect()}
+def ensure_table(spark: SparkSession, root: str) -> None:
+    """Create the empty table and log under ``root`` unless they exist.
+
+    Writing in ``ignore`` mode leaves existing data untouched, so this is safe
+    to call before every run.
+    """
+    spark.createDataFrame([], APPLIED_SCHEMA).write.mode("ignore").parquet(f"{root}/_applied")
+    empty = spark.createDataFrame([], VIOLATIONS_SCHEMA)
+    empty.write.mode("ignore").partitionBy("issue_year").parquet(processed_path(root))
 
 
 def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     """Deliveries merged so far, with the run that merged them."""
-    path = f"{root}/_applied"
-    if not parquet_exists(spark, path):
-        return spark.createDataFrame([], APPLIED_SCHEMA)
-    return spark.read.parquet(path)
+    ensure_table(spark, root)
+    return spark.read.schema(APPLIED_SCHEMA).parquet(f"{root}/_applied")
+
+
+def applied_runs(spark: SparkSession, root: str) -> set[str]:
+    """Runs already merged into the table (a small log, one row per delivery)."""
+    return {r["run_id"] for r in applied_batches(spark, root).select("run_id").distinct().collect()}
 
 
 def _year_schema() -> T.StructType:
@@ -86,10 +92,7 @@ def merge_run(
     write_processed(prepare.build_violations(raw_rows, fine_schedule, vehicle_sizes), incoming_path)
     incoming = read_processed(spark, incoming_path)
 
-    if parquet_exists(spark, target):
-        stored = read_processed(spark, target)
-    else:
-        stored = spark.createDataFrame([], VIOLATIONS_SCHEMA)
+    stored = read_processed(spark, target)
     ids = incoming.select("violation_id")
     touched = stored.join(ids, "violation_id", "left_semi")
     winners = prepare.keep_preferred(touched.unionByName(incoming))
