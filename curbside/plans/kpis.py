@@ -9,7 +9,6 @@ input tables; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbside.operators import distributions as dist
 from curbside.operators import profiles, temporal

@@ -18,7 +18,7 @@ from curbside.sources.tables import load_inputs
 from curbside.streaming.daily_counts import daily_counts, start_daily_counts
 from curbside.streaming.ingest import start_ingest
 from curbside.streaming.plate_alerts import current_alerts, start_plate_alerts
-from golden import golden_fines, golden_sizes, raw_rows
+from golden import raw_rows
 
 
 @pytest.fixture()
