@@ -143,3 +143,9 @@ def test_repeated_lookup_key_fails(spark):
     fines = golden_fines(spark).union(golden_fines(spark).limit(1))
     with pytest.raises(Exception, match="repeats"):
         prepare.build_violations(golden_raw(spark), fines, golden_sizes(spark)).collect()
+
+
+def test_split_rejects_partitions_the_rows(spark):
+    valid, rejects = prepare.split_rejects(golden_raw(spark))
+    assert valid.count() == 10 and rejects.count() == 2
+    assert "reject_reason" not in valid.columns
