@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from curbside.plans import audits, exploration, kpis, money
+from curbside.plans import audits, exploration, incremental, kpis, money, pipeline
+from curbside.plans.violations_sql import VIOLATIONS_SQL
 
 CASES = {
     "by_area": (kpis.by_area, kpis.AREA_DISTRIBUTION_SQL),
@@ -90,3 +91,19 @@ def test_small_scale(spark, sf_small, name):
 def test_odd_rows(spark, odd_dir, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, odd_dir), odd_dir, sql)
+
+
+SINK_CASES = {
+    "build_violations": (pipeline.build_violations, VIOLATIONS_SQL),
+    "merge_new_batches": (incremental.merge_new_batches, VIOLATIONS_SQL),
+    "land_raw_batches": (pipeline.land_raw_batches, pipeline.LANDED_RAW_SQL),
+    "scan_raw_window": (pipeline.scan_raw_window_report, pipeline.RAW_IN_LANDING_WINDOW_SQL),
+    "query_sql_violations": (pipeline.query_sql_violations, pipeline.AREA_YEAR_REVENUE_SQL),
+    "export_dashboard_extracts": (pipeline.export_dashboard_extracts, pipeline.EXTRACT_ROW_COUNTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SINK_CASES))
+def test_sinks_read_back_as_stated(spark, sf_small, name):
+    fn, sql = SINK_CASES[name]
+    assert_same(fn(spark, sf_small), sf_small, sql)
