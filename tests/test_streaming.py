@@ -118,8 +118,9 @@ def run_daily(spark, raw, batches, folder):
     return {r["issue_date"]: r["n"] for r in daily_counts(spark, out).collect()}
 
 
-def test_daily_counts_match_replay(spark, sf_small, folder):
-    inputs = load_inputs(spark, sf_small)
+@pytest.mark.parametrize("scale", ["sf_small", "odd_dir"])
+def test_daily_counts_match_replay(spark, scale, request, folder):
+    inputs = load_inputs(spark, request.getfixturevalue(scale))
     got = run_daily(spark, inputs.ticket_raw, inputs.raw_batches, folder)
     assert got == replay_daily_counts(spark, inputs.ticket_raw, inputs.raw_batches)
 
