@@ -11,35 +11,41 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from curbside.operators.prepare import build_violations
-from curbside.schema import RAW_COLUMNS
+from curbside.schema import (
+    FINE_SCHEDULE_SCHEMA,
+    RAW_BATCHES_SCHEMA,
+    RAW_COLUMNS,
+    RAW_SCHEMA,
+    VEHICLE_SIZES_SCHEMA,
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    """Read a table with its declared schema: no footer is opened to infer one."""
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def read_ticket_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ticket_raw").select(*RAW_COLUMNS)
+    return read_table(spark, data_dir, "ticket_raw", RAW_SCHEMA).select(*RAW_COLUMNS)
 
 
 def read_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_batches").select(
-        "batch_id", "source_file", "landed_at", "declared_rows"
-    )
+    return read_table(spark, data_dir, "raw_batches", RAW_BATCHES_SCHEMA)
 
 
 def read_fine_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fine_schedule").select("violation_code", "description", "fine_amount")
+    return read_table(spark, data_dir, "fine_schedule", FINE_SCHEDULE_SCHEMA)
 
 
 def read_vehicle_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vehicle_sizes").select("vehicle_type", "vehicle_size")
+    return read_table(spark, data_dir, "vehicle_sizes", VEHICLE_SIZES_SCHEMA)
 
 
 @dataclass(frozen=True)
