@@ -9,6 +9,7 @@ so no extra pass over the raw rows is made to count them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -86,14 +87,18 @@ def run_pipeline(
     # Enrichment checks both lookups, so a repeated key fails the run before any write.
     v = prepare.enrich(prepare.keep_preferred(versions), fine_schedule, vehicle_sizes)
 
-    write_quarantine(
-        tagged.where(F.col("reject_reason").isNotNull()).select(
-            F.col("batch_id").cast("bigint"), "violation_id", "issue_date", "corrupt_record", "reject_reason"
-        ),
-        f"{out_dir}/quarantine",
+    rejects = tagged.where(F.col("reject_reason").isNotNull()).select(
+        F.col("batch_id").cast("bigint"), "violation_id", "issue_date", "corrupt_record", "reject_reason"
     )
     kept = Observation()
-    write_processed(v.observe(kept, F.count(F.lit(1)).alias("n")), f"{out_dir}/violations")
+    # Two independent jobs over the same input, submitted side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [
+            pool.submit(write_quarantine, rejects, f"{out_dir}/quarantine"),
+            pool.submit(write_processed, v.observe(kept, F.count(F.lit(1)).alias("n")), f"{out_dir}/violations"),
+        ]
+        for job in jobs:
+            job.result()
 
     counts = RunCounts(
         n_raw=int(raw_seen.get["n_raw"]),

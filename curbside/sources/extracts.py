@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Extract writes in flight at once.
+PARALLEL_WRITES = 4
+
 EXTRACT_SCHEMA = T.StructType(
     [T.StructField("extract", T.StringType(), False), T.StructField("n_rows", T.LongType(), False)]
 )
@@ -31,8 +36,14 @@ def export_extracts(
     """Write each named DataFrame to ``out_dir/<name>``; return ``(extract, n_rows)``.
 
     Names listed in ``small`` are bounded reports and are written as one file.
+    The writes are independent Spark jobs, submitted from a few threads so
+    that the scheduler runs them side by side.
     """
-    rows = [(name, write_extract(df, f"{out_dir}/{name}", name in small)) for name, df in named.items()]
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = {
+            name: pool.submit(write_extract, df, f"{out_dir}/{name}", name in small) for name, df in named.items()
+        }
+        rows = [(name, future.result()) for name, future in futures.items()]
     return spark.createDataFrame(rows, EXTRACT_SCHEMA)
 
 
