@@ -35,12 +35,13 @@ ROW = st.tuples(
 
 def write_folder(rows) -> str:
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw = {"batch_id": [r[0] for r in rows]}
+    raw = {"batch_id": pa.array([r[0] for r in rows], pa.int64())}
     picked = dict(zip(["violation_id", "issue_date", "issue_time", "area", "violation_code", "vehicle_type",
                        "agency", "plate_id", "street_name"], zip(*[r[1:] for r in rows])))
+    # The raw zone is all text, also for columns that happen to be all null.
     for c in RAW_TEXT_COLUMNS:
-        raw[c] = list(picked.get(c, [None] * len(rows)))
-    raw["corrupt_record"] = [None] * len(rows)
+        raw[c] = pa.array(list(picked.get(c, [None] * len(rows))), pa.string())
+    raw["corrupt_record"] = pa.array([None] * len(rows), pa.string())
     pq.write_table(pa.table(raw), os.path.join(folder, "ticket_raw.parquet"))
     pq.write_table(
         pa.table({"violation_code": [f[0] for f in GOLDEN_FINES], "description": [f[1] for f in GOLDEN_FINES],
@@ -52,8 +53,9 @@ def write_folder(rows) -> str:
         os.path.join(folder, "vehicle_sizes.parquet"),
     )
     pq.write_table(
-        pa.table({"batch_id": [1, 2, 3], "source_file": ["a", "b", "a"],
-                  "landed_at": pa.array([None, None, None], pa.timestamp("us")), "declared_rows": [None, None, None]}),
+        pa.table({"batch_id": pa.array([1, 2, 3], pa.int64()), "source_file": ["a", "b", "a"],
+                  "landed_at": pa.array([None, None, None], pa.timestamp("us")),
+                  "declared_rows": pa.array([None, None, None], pa.int64())}),
         os.path.join(folder, "raw_batches.parquet"),
     )
     return folder
