@@ -107,3 +107,9 @@ SINK_CASES = {
 def test_sinks_read_back_as_stated(spark, sf_small, name):
     fn, sql = SINK_CASES[name]
     assert_same(fn(spark, sf_small), sf_small, sql)
+
+
+@pytest.mark.parametrize("name", sorted(SINK_CASES))
+def test_sinks_on_odd_rows(spark, odd_dir, name):
+    fn, sql = SINK_CASES[name]
+    assert_same(fn(spark, odd_dir), odd_dir, sql)
