@@ -53,3 +53,15 @@ def test_arrival_profile_shuffles_tickets_once(spark, sf_small):
 def test_repeated_subplans_are_reused(spark, sf_small):
     plan = executed(kpis.top_fined_plates(spark, sf_small))
     assert "ReusedExchange" in plan
+
+
+def test_copies_of_a_ticket_collapse_before_the_shuffle(spark, sf_small):
+    plan = executed(kpis.by_area(spark, sf_small))
+    assert re.search(r"WindowGroupLimit \[violation_id#\d+\], .*row_number\(\), 1, Partial", plan)
+    assert re.search(r"WindowGroupLimit \[violation_id#\d+\], .*row_number\(\), 1, Final", plan)
+
+
+def test_hot_vehicle_is_spread_before_its_distinct_counts(spark, sf_small):
+    plan = executed(kpis.repeat_offender_plates(spark, sf_small))
+    assert "Expand" in plan
+    assert re.search(r"hashpartitioning\(plate_id#\d+, plate_state#\d+, issue_date#\d+, violation_code#\d+", plan)
