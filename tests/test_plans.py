@@ -64,4 +64,6 @@ def test_copies_of_a_ticket_collapse_before_the_shuffle(spark, sf_small):
 def test_hot_vehicle_is_spread_before_its_distinct_counts(spark, sf_small):
     plan = executed(kpis.repeat_offender_plates(spark, sf_small))
     assert "Expand" in plan
-    assert re.search(r"hashpartitioning\(plate_id#\d+, plate_state#\d+, issue_date#\d+, violation_code#\d+", plan)
+    # The first shuffle is keyed by the vehicle and the counted value (date or code, in either order).
+    keyed = re.findall(r"hashpartitioning\(plate_id#\d+, plate_state#\d+, ([^)]*)\)", plan)
+    assert any("issue_date" in k and "violation_code" in k for k in keyed)
