@@ -74,3 +74,12 @@ def test_top_with_ties_equals_window_rank(spark, k):
         .select("value", "id", "rank")
     )
     assert rows_of(top_with_ties(df, "value", k).select("value", "id", "rank")) == rows_of(expected)
+
+
+def test_sketch_option_on_large_groups(v):
+    exact = v.where(F.col("plate_id").isNotNull()).groupBy("area").agg(F.count_distinct("plate_id").alias("exact"))
+    got = approx.approx_distinct_plates(v, "area", method="sketch").join(exact, "area").collect()
+    assert got
+    for r in got:
+        if r["exact"] >= 1000:
+            assert abs(r["est_plates"] - r["exact"]) <= 0.05 * r["exact"]
