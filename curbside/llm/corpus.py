@@ -55,7 +55,8 @@ def with_row_key(docs: DataFrame, key: str) -> DataFrame:
 
 def words_of(text: Column) -> Column:
     """The words of a text as an array; null has none."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), SPACES), lambda w: w != "")
+    inner = F.btrim(F.coalesce(text, F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    return F.when(inner == "", F.expr("CAST(array() AS array<string>)")).otherwise(F.split(inner, SPACES))
 
 
 def text_bytes(column: pa.Array) -> Iterator[bytes]:

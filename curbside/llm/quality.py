@@ -15,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.corpus import SPACES, WORD, read_corpus, store, words_of
+from curbside.llm.corpus import WORD, read_corpus, store, words_of
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
-SYMBOLS = r"#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]"
 LEAST_WORDS = 50
 
 
@@ -28,9 +28,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     ``n_words``; ``word_chars``, the characters in words; ``n_symbols``;
     ``n_lines`` and ``n_dup_lines``, lines with a word and those of them equal
     to an earlier one; ``n_repeat_words``, words within three-word windows found
-    more than once in the text; ``n_capitals``, characters from A to Z;
-    ``n_letters``, letters of any script; ``n_sentences``, words that
-    end one; ``n_bare_symbols``, words without a letter or digit.
+    more than once in the text; ``n_letters``, letters of any script.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -38,16 +36,16 @@ def text_measures(docs: DataFrame) -> DataFrame:
     rows = rows.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.char_length(F.regexp_replace("text", SPACES, "")).cast("long").alias("word_chars"),
-        _count_of("text", SYMBOLS).alias("n_symbols"),
-        _count_of("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ").alias("n_capitals"),
+        F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.char_length(F.regexp_replace("text", r"\P{L}+", "")).cast("long").alias("n_letters"),
-        F.regexp_count("text", F.lit(r"[\p{L}\p{N}][.!?\u3002](?![^\x20\x09-\x0D])")).cast("long").alias("n_sentences"),
-        F.regexp_count("text", F.lit(r"(?<![^\x20\x09-\x0D])[^\p{L}\p{N}\x20\x09-\x0D]+(?![^\x20\x09-\x0D])")).cast("long").alias("n_bare_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _window_hashes("words").alias("windows"),
     )
+    # Most texts repeat no window and need no further look.
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    rows = rows.withColumn("windows", F.when(repeats, F.col("windows")).otherwise(F.slice("windows", 1, 0)))
     # A window's position goes into the low bits of its hash: sorting then brings equal windows together.
     low = F.call_function("shiftleft", F.lit(1).cast("long"), F.ceil(F.log2(F.size("windows") + 2)).cast("int")) - 1
     rows = rows.withColumn("low", low)
@@ -74,10 +72,6 @@ def text_measures(docs: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", covered).drop("windows", "low", "sorted", "repeated")
 
 
-def _count_of(text: str, characters: str) -> Column:
-    return (F.char_length(text) - F.char_length(F.translate(text, characters, ""))).cast("long")
-
-
 def _window_hashes(words: str) -> Column:
     """A hash for each three consecutive words."""
     n = F.greatest(F.size(words) - 2, F.lit(0))
@@ -97,12 +91,9 @@ def votes() -> dict[str, Column]:
         "length": rule(n < 20, n >= 4 * LEAST_WORDS),
         "word_length": rule((chars < 2 * n) | (chars > 12 * n)),
         "symbols": rule(10 * F.col("n_symbols") > n),
-        "letters": rule(10 * F.col("n_letters") < 7 * chars),
-        "bare_symbols": rule(10 * F.col("n_bare_symbols") > n),
+        "letters": rule(10 * F.col("n_letters") < 9 * chars),
         "repeated_lines": rule(10 * F.col("n_dup_lines") > 4 * F.col("n_lines")),
         "repeated_words": rule(10 * repeats > 3 * n, 50 * repeats <= n),
-        "sentences": rule(200 * F.col("n_sentences") < n, 40 * F.col("n_sentences") >= n),
-        "capitals": rule(3 * F.col("n_capitals") > chars),
     }
 
 
@@ -170,8 +161,8 @@ def fit_rules(patterns: list[tuple[dict[str, int], int]], steps: int = 100) -> R
     return model
 
 
-def judge_quality(docs: DataFrame, least_probability: float = 0.5) -> DataFrame:
-    """Measures and verdict of every document.
+def judge_quality(docs: DataFrame, least_probability: float = 0.05) -> DataFrame:
+    """Measures and verdict of every document; what is very probably bad is not kept.
 
     Returns the columns of ``text_measures`` with ``p_good``, ``base_failed`` (fewer than
     50 words, or more than half of the words in repeated windows) and ``kept``.

@@ -27,7 +27,8 @@ from curbside.llm.corpus import new_name, read_corpus, store, text_bytes, with_r
 
 SEED = 42
 TILE_ROWS = 1 << 16
-_AT_ONCE = 1 << 21
+#: Fingerprints of each side compared at once; what comes out fits in a core's cache.
+_BLOCK = 192
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -43,18 +44,19 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
         if len(words) >= shingle_words:
             hashes = _shingle_hashes(words, shingle_words)
             n += len(hashes)
-            set_bits += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, np.int64)
+            set_bits += np.unpackbits(hashes, axis=1).sum(0, np.int64)[::-1]
     if not n and carried:
         return xxhash.xxh64_intdigest(b" ".join(carried), SEED)
     return sum(1 << int(bit) for bit in np.flatnonzero(2 * set_bits > n))
 
 
 def _shingle_hashes(words: list[bytes], shingle_words: int) -> np.ndarray:
-    joined, digest = b" ".join(words), xxhash.xxh64_intdigest
+    """A row of eight bytes for each shingle's hash, highest first."""
+    joined, digest = b" ".join(words), xxhash.xxh64_digest
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     starts = np.concatenate(([0], ends[:-1] + 1))
     spans = zip(starts[: len(words) - shingle_words + 1].tolist(), ends[shingle_words - 1 :].tolist(), strict=True)
-    return np.array([digest(joined[a:b], SEED) for a, b in spans], "<u8")
+    return np.frombuffer(b"".join([digest(joined[a:b], SEED) for a, b in spans]), np.uint8).reshape(-1, 8)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -103,13 +105,13 @@ def _links(left_ids: np.ndarray, left: np.ndarray, right_ids: np.ndarray, right:
     entry near it, and later left entries near it to that first one."""
     first = np.full(len(right), -1, np.int64)
     found = [np.empty((0, 2), np.int64)]
-    wide = max(1, min(len(right), 1 << 14))
-    tall = max(1, _AT_ONCE // wide)
-    for j in range(0, len(right), wide):
-        block = right[j : j + wide]
-        for i in range(0, len(left), tall):
-            apart = np.bitwise_count(left[i : i + tall, None] ^ block[None, :])
-            a, b = np.nonzero((apart <= max_bits) & (apart > 0))
+    for j in range(0, len(right), _BLOCK):
+        block = right[j : j + _BLOCK]
+        for i in range(0, len(left), _BLOCK):
+            apart = np.bitwise_count(left[i : i + _BLOCK, None] ^ block)
+            a, b = np.divmod(np.flatnonzero(apart <= max_bits), len(block))
+            unequal = apart[a, b] > 0
+            a, b = a[unequal], b[unequal]
             if not len(a):
                 continue
             a, b = a + i, b + j
