@@ -29,6 +29,8 @@ PREFIX_BYTES = (3, 4, 5, 6)
 MOST_POSITIVE = 4_000
 MOST_UNLABELLED = 8_000
 FEATURES = 2_048
+#: Least difference in frequency that makes a feature, in standard errors.
+LEAST_STRENGTH = 3.5
 _PUNCTUATION = bytes(32 if chr(c) in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~" else c for c in range(256))
 _MEMO_WORDS = 1 << 19
 
@@ -90,7 +92,10 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
 
     p, u = shares(positive), shares(unlabelled)
     spread = np.sqrt((p * (1 - p) + 1 / len(positive)) / len(positive) + (u * (1 - u) + 1 / len(unlabelled)) / len(unlabelled))
-    chosen = np.argsort(-np.abs(p - u) / spread, kind="stable")[:FEATURES]
+    strength = np.abs(p - u) / spread
+    chosen = np.argsort(-strength, kind="stable")[:FEATURES]
+    # Among a million bins, some seem to tell texts apart by chance.
+    chosen = chosen[: max(1, int((strength[chosen] >= LEAST_STRENGTH).sum()))]
     columns = np.full(BINS, -1)
     columns[chosen] = np.arange(len(chosen))
     xp, xu = _counts(positive, columns), _counts(unlabelled, columns)
@@ -98,9 +103,9 @@ def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     w, b = np.zeros(len(chosen), np.float32), float(np.log(prior / (1 - prior)))
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
-        toxic_p = 1 / (1 + np.exp(-np.clip(xp @ w + b, -50, 50)))
-        toxic_u = 1 / (1 + np.exp(-np.clip(xu @ w + b, -50, 50)))
-        clean_risk = -np.log1p(-toxic_u + 1e-12).mean() + prior * np.log1p(-toxic_p + 1e-12).mean()
+        odds_p, odds_u = (np.clip((x @ w).astype(np.float64) + b, -50, 50) for x in (xp, xu))
+        toxic_p, toxic_u = 1 / (1 + np.exp(-odds_p)), 1 / (1 + np.exp(-odds_u))
+        clean_risk = np.log1p(np.exp(odds_u)).mean() - prior * np.log1p(np.exp(odds_p)).mean()
         # Slopes of the clean risk, and of the toxic one unless the clean risk has to be raised first.
         on_p, on_u = -prior * toxic_p / len(xp), toxic_u / len(xu)
         if clean_risk >= 0:
