@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from curbside.schema import UNKNOWN
 
 # A date must be written yyyy-MM-dd exactly, and name a real calendar day.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # A time of day must be HH:mm on a 24-hour clock, 00:00 to 23:59.
-HOUR_MINUTE_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]$"
+HOUR_MINUTE_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]\z"
 
 # A model year counts only when written as four digits.
-MODEL_YEAR_PATTERN = r"^[0-9]{4}$"
+MODEL_YEAR_PATTERN = r"^[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -178,3 +178,19 @@ def out_of_state_trend(v: DataFrame, home_state: str = HOME_STATE) -> DataFrame:
         F.count_if(state.isNotNull() & (state != F.lit(home_state))).alias("n_out_of_state"),
     )
     return monthly.withColumn("out_of_state_share", share_of("n_out_of_state", F.col("n_known_state")))
+
+
+def rate_per_vehicle(v: DataFrame, registered: DataFrame, vehicle_sizes: DataFrame) -> DataFrame:
+    """Tickets per 1,000 registered vehicles, for each area, year and vehicle size class of either table.
+
+    Vehicles of types without a size class count as ``UNKNOWN``. The rate is null
+    where no vehicles are known. Both sides are aggregated before they are joined.
+    """
+    keys = ["area", "year", "vehicle_size"]
+    sized = registered.join(vehicle_sizes, "vehicle_type", "left").select(
+        "area", F.col("count_year").alias("year"), F.coalesce("vehicle_size", F.lit(UNKNOWN)).alias("vehicle_size"), "n_vehicles"
+    )
+    vehicles = sized.groupBy(*keys).agg(F.sum("n_vehicles").alias("n_vehicles"))
+    tickets = v.groupBy("area", F.col("issue_year").alias("year"), "vehicle_size").agg(F.count(F.lit(1)).alias("n"))
+    n, known = F.coalesce("n", F.lit(0)).cast("bigint"), F.nullif(F.col("n_vehicles"), F.lit(0))
+    return tickets.join(vehicles, keys, "full").select(*keys, n.alias("n"), "n_vehicles", (1000.0 * n / known).alias("rate"))

@@ -22,6 +22,20 @@ def peak_periods(v: DataFrame, grain: str, within: tuple[str, ...] = (), k: int
     return ranked_within(counts, list(within), [F.col("n").desc()], max_rank=k)
 
 
+def peaks_by_grain(v: DataFrame) -> DataFrame:
+    """Busiest hour, date, weekday, month and year over all tickets, ties kept.
+
+    Tickets are counted by date and hour once; each grain adds up those counts.
+    """
+    grains = {"hour": "issue_hour", "date": "issue_date", "weekday": "issue_weekday", "month": "issue_month", "year": "issue_year"}
+    periods = [F.struct(F.lit(grain).alias("grain"), F.col(c).cast("string").alias("period")) for grain, c in grains.items()]
+    counts = _counts(v, *grains.values()).select(F.inline(F.array(*periods)), "n").where(F.col("period").isNotNull())
+    counts = counts.groupBy("grain", "period").agg(F.sum("n").alias("n"))
+    of_grain = Window.partitionBy("grain")
+    counts = counts.withColumns({"most": F.max("n").over(of_grain), "all": F.sum("n").over(of_grain)})
+    return counts.where(F.col("n") == F.col("most")).select("grain", "period", "n", (F.col("n") / F.col("all")).alias("share"))
+
+
 def weekday_hour_heatmap(v: DataFrame) -> DataFrame:
     """All 168 (weekday, hour) cells with counts, empty cells included."""
     spark = v.sparkSession

@@ -16,10 +16,11 @@ stored table (``<root>/violations``, partitioned by issue_year):
    partition overwrite; a year left without rows is overwritten empty.
 4. The run and its deliveries are appended to ``<root>/_applied``.
 
-Every step can be repeated: a run that stopped anywhere before step 4 is
-simply run again and gives the same table, and a run recorded in step 4 is
-never repeated. Only the id and year columns of the stored table are read to
-find the touched tickets, and only touched years are rewritten.
+A run may stop anywhere. The swap removes a year's old files before the new
+ones are in place, so once staging is complete the run's years are noted in
+``<root>/_staged``. A run found there isn't computed again from a table that may
+lack a year: only the swap is repeated. A run that stopped earlier starts over,
+and a run recorded in step 4 is never repeated. Only touched years are rewritten.
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ APPLIED_SCHEMA = T.StructType(
 )
 
 
+#: Years that a completely staged run replaces.
+STAGED_SCHEMA = T.StructType(
+    [T.StructField("run_id", T.StringType(), False), T.StructField("issue_year", T.IntegerType(), False)]
+)
+
+
 def processed_path(root: str) -> str:
     return f"{root}/violations"
 
@@ -52,6 +59,7 @@ def ensure_table(spark: SparkSession, root: str) -> None:
     to call before every run.
     """
     spark.createDataFrame([], APPLIED_SCHEMA).write.mode("ignore").parquet(f"{root}/_applied")
+    spark.createDataFrame([], STAGED_SCHEMA).write.mode("ignore").parquet(f"{root}/_staged")
     empty = spark.createDataFrame([], VIOLATIONS_SCHEMA)
     empty.write.mode("ignore").partitionBy("issue_year").parquet(processed_path(root))
 
@@ -62,9 +70,15 @@ def applied_batches(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(APPLIED_SCHEMA).parquet(f"{root}/_applied")
 
 
-def applied_runs(spark: SparkSession, root: str) -> set[str]:
-    """Runs already merged into the table (a small log, one row per delivery)."""
-    return {r["run_id"] for r in applied_batches(spark, root).select("run_id").distinct().collect()}
+def is_applied(spark: SparkSession, root: str, run_id: str) -> bool:
+    """Whether a run was already merged into the table."""
+    return not applied_batches(spark, root).where(F.col("run_id") == run_id).isEmpty()
+
+
+def staged_years(spark: SparkSession, root: str, run_id: str) -> list[int]:
+    """Years that a run has staged completely; none if it has yet to do so."""
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{root}/_staged").where(F.col("run_id") == run_id)
+    return sorted({r["issue_year"] for r in staged.collect()})
 
 
 def _year_schema() -> T.StructType:
@@ -83,16 +97,30 @@ def merge_run(
 
     Returns False when the run was already applied.
     """
-    if run_id in applied_runs(spark, root):
+    if is_applied(spark, root, run_id):
         return False
-    target = processed_path(root)
+    years = staged_years(spark, root, run_id) or _stage(spark, root, run_id, raw_rows, fine_schedule, vehicle_sizes)
+    if years:
+        _swap(spark, root, run_id, years)
+    _record(spark, root, run_id, raw_rows)
+    return True
 
+
+def _stage(
+    spark: SparkSession,
+    root: str,
+    run_id: str,
+    raw_rows: DataFrame,
+    fine_schedule: DataFrame,
+    vehicle_sizes: DataFrame,
+) -> list[int]:
+    """Write the new content of all touched years aside; return the years."""
     write_quarantine(prepare.quarantine(raw_rows), f"{root}/quarantine/run_id={run_id}")
     incoming_path = f"{root}/_incoming/{run_id}"
     write_processed(prepare.build_violations(raw_rows, fine_schedule, vehicle_sizes), incoming_path)
     incoming = read_processed(spark, incoming_path)
 
-    stored = read_processed(spark, target)
+    stored = read_processed(spark, processed_path(root))
     ids = incoming.select("violation_id")
     touched = stored.join(ids, "violation_id", "left_semi")
     winners = prepare.keep_preferred(touched.unionByName(incoming))
@@ -103,28 +131,33 @@ def merge_run(
         for r in touched.select("issue_year").union(incoming.select("issue_year")).distinct().collect()
     )
     if not years:
-        _record(spark, root, run_id, raw_rows)
-        return True
+        return []
 
     kept_rows = stored.where(F.col("issue_year").isin(years)).join(ids, "violation_id", "left_anti")
-    staging = f"{root}/_staging/{run_id}"
-    write_processed(kept_rows.unionByName(winners).select(*VIOLATION_COLUMNS), staging)
+    write_processed(kept_rows.unionByName(winners).select(*VIOLATION_COLUMNS), f"{root}/_staging/{run_id}")
+    # One file, so that the note is there as a whole or not at all.
+    note = spark.createDataFrame([(run_id, year) for year in years], STAGED_SCHEMA)
+    note.coalesce(1).write.mode("append").parquet(f"{root}/_staged")
+    return years
 
-    staged = read_processed(spark, staging)
+
+def _swap(spark: SparkSession, root: str, run_id: str, years: list[int]) -> None:
+    """Put the staged content of ``years`` in place; may be repeated."""
+    target = processed_path(root)
+    staged = read_processed(spark, f"{root}/_staging/{run_id}")
     write_processed(staged, target, dynamic=True)
-    staged_years = {r["issue_year"] for r in staged.select("issue_year").distinct().collect()}
+    with_rows = {r["issue_year"] for r in staged.select("issue_year").distinct().collect()}
     for year in years:
-        if year not in staged_years:
+        if year not in with_rows:
             # Every ticket of this year moved to another year.
             spark.createDataFrame([], _year_schema()).write.mode("overwrite").parquet(f"{target}/issue_year={year}")
-    _record(spark, root, run_id, raw_rows)
-    return True
 
 
 def _record(spark: SparkSession, root: str, run_id: str, raw_rows: DataFrame) -> None:
-    raw_rows.select(F.lit(run_id).alias("run_id"), F.col("batch_id").cast("bigint")).distinct().write.mode(
-        "append"
-    ).parquet(f"{root}/_applied")
+    """Log the run with its deliveries, or with none if they had no lines."""
+    deliveries = raw_rows.agg(F.collect_set(F.col("batch_id").cast("bigint")).alias("ids"))
+    rows = deliveries.select(F.lit(run_id).alias("run_id"), F.explode_outer("ids").alias("batch_id"))
+    rows.write.mode("append").parquet(f"{root}/_applied")
 
 
 def monthly_runs(raw_batches: DataFrame, first_cutoff: date | str) -> list[tuple[str, str | None, str]]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbside.operators import distributions as dist
 from curbside.operators import profiles, temporal
 from curbside.plans.violations_sql import distribution_sql, over_violations
-from curbside.sources.tables import violations_from
+from curbside.sources.tables import load_inputs, read_registered_vehicles, violations_from
 
 # --- distributions over one dimension --------------------------------------
 
@@ -576,3 +576,49 @@ FROM (SELECT agency, issuer_id, issue_date, count(*) AS n FROM v
 GROUP BY agency, issuer_id
 """
 )
+
+
+# --- peaks of every grain, and rates per registered vehicle ------------------
+
+
+def peak_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest hour, date, weekday, month and year over all tickets, ties kept."""
+    return temporal.peaks_by_grain(violations_from(spark, data_dir))
+
+
+def violation_rate_by_vehicle_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per 1,000 registered vehicles by area, year and vehicle size class."""
+    inputs = load_inputs(spark, data_dir)
+    registered = read_registered_vehicles(spark, data_dir)
+    return profiles.rate_per_vehicle(inputs.violations(), registered, inputs.vehicle_sizes)
+
+
+PEAK_PERIODS_SQL = over_violations(
+    """
+SELECT grain, period, n, n / total AS share FROM (
+  SELECT grain, period, count(*) AS n, max(count(*)) OVER (PARTITION BY grain) AS most,
+    sum(count(*)) OVER (PARTITION BY grain) AS total
+  FROM (
+    SELECT 'hour' AS grain, CAST(issue_hour AS VARCHAR) AS period FROM v
+    UNION ALL SELECT 'date', CAST(issue_date AS VARCHAR) FROM v
+    UNION ALL SELECT 'weekday', CAST(issue_weekday AS VARCHAR) FROM v
+    UNION ALL SELECT 'month', CAST(issue_month AS VARCHAR) FROM v
+    UNION ALL SELECT 'year', CAST(issue_year AS VARCHAR) FROM v)
+  WHERE period IS NOT NULL GROUP BY grain, period)
+WHERE n = most
+"""
+)
+
+VIOLATION_RATE_SQL = over_violations(
+    """
+SELECT area, year, vehicle_size, coalesce(n, 0) AS n, n_vehicles,
+  CASE WHEN n_vehicles > 0 THEN 1000.0::DOUBLE * coalesce(n, 0) / n_vehicles END AS rate
+FROM (
+  SELECT area, issue_year AS year, vehicle_size, count(*) AS n FROM v GROUP BY ALL)
+FULL JOIN (
+  SELECT r.area, count_year AS year, coalesce(s.vehicle_size, 'UNKNOWN') AS vehicle_size,
+    CAST(sum(n_vehicles) AS BIGINT) AS n_vehicles
+  FROM registered_vehicles r LEFT JOIN vehicle_sizes s USING (vehicle_type) GROUP BY ALL)
+USING (area, year, vehicle_size)
+"""
+)

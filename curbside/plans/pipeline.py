@@ -9,7 +9,6 @@ so no extra pass over the raw rows is made to count them.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -73,8 +72,9 @@ def run_pipeline(
     """Process ``raw`` into ``out_dir``: quarantine, violations, extracts.
 
     Layout: ``out_dir/violations`` (partitioned by issue_year),
-    ``out_dir/quarantine`` and ``out_dir/extracts/<name>``. Fails before writing
-    anything when a lookup repeats its key.
+    ``out_dir/quarantine`` and ``out_dir/extracts/<name>``. A run that fails, for
+    example because a lookup repeats its key, leaves the previous table and
+    quarantine as they were.
     """
     raw_seen = Observation()
     tagged = raw.withColumn("reject_reason", reject_reason()).observe(
@@ -84,21 +84,15 @@ def run_pipeline(
     )
     valid_seen = Observation()
     versions = prepare.valid_versions(raw).observe(valid_seen, F.count(F.lit(1)).alias("n_valid"))
-    # Enrichment checks both lookups, so a repeated key fails the run before any write.
+    # Enrichment checks both lookups, so a repeated key fails the write of the table.
     v = prepare.enrich(prepare.keep_preferred(versions), fine_schedule, vehicle_sizes)
 
     rejects = tagged.where(F.col("reject_reason").isNotNull()).select(
         F.col("batch_id").cast("bigint"), "violation_id", "issue_date", "corrupt_record", "reject_reason"
     )
     kept = Observation()
-    # Two independent jobs over the same input, submitted side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        jobs = [
-            pool.submit(write_quarantine, rejects, f"{out_dir}/quarantine"),
-            pool.submit(write_processed, v.observe(kept, F.count(F.lit(1)).alias("n")), f"{out_dir}/violations"),
-        ]
-        for job in jobs:
-            job.result()
+    write_processed(v.observe(kept, F.count(F.lit(1)).alias("n")), f"{out_dir}/violations")
+    write_quarantine(rejects, f"{out_dir}/quarantine")
 
     counts = RunCounts(
         n_raw=int(raw_seen.get["n_raw"]),

@@ -129,3 +129,12 @@ VERSION_COLUMNS = (
 
 # Money sums: the exact decimal sum of decimal(12,2) fines.
 REVENUE_TYPE = T.DecimalType(22, 2)
+
+REGISTERED_VEHICLES_SCHEMA = T.StructType(
+    [
+        T.StructField("area", T.StringType()),
+        T.StructField("vehicle_type", T.StringType()),
+        T.StructField("count_year", T.IntegerType()),
+        T.StructField("n_vehicles", T.LongType()),
+    ]
+)

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from curbside.sources.raw_zone import CSV_TEXT_OPTIONS
+
 # Extract writes in flight at once.
 PARALLEL_WRITES = 4
 
+#: Quotes are doubled as CSV readers expect, and outer blanks are kept.
+WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 EXTRACT_SCHEMA = T.StructType(
     [T.StructField("extract", T.StringType(), False), T.StructField("n_rows", T.LongType(), False)]
 )
@@ -26,7 +31,7 @@ def write_extract(df: DataFrame, path: str, single_file: bool = False) -> int:
     out = df.observe(obs, F.count(F.lit(1)).alias("n"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").option("header", True).options(**WRITE_OPTIONS).csv(path)
     return int(obs.get["n"])
 
 
@@ -49,4 +54,4 @@ def export_extracts(
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """Read an extract back as text columns."""
-    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.option("header", True).option("multiLine", True).options(**CSV_TEXT_OPTIONS).csv(path)

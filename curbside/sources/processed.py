@@ -13,9 +13,11 @@ def write_processed(v: DataFrame, path: str, dynamic: bool = False) -> None:
     By default the previous table is replaced. With ``dynamic`` only the year
     partitions present in ``v`` are replaced, as an incremental merge needs.
     Rows are sorted by date inside each task so that every file covers a narrow
-    date range and date filters skip row groups.
+    date range and date filters skip row groups; rows of a year are brought
+    together before that, so that a year gets few files.
     """
-    writer = v.select(*VIOLATION_COLUMNS).sortWithinPartitions("issue_year", "issue_date").write.mode("overwrite")
+    rows = v.select(*VIOLATION_COLUMNS).hint("rebalance", "issue_year")
+    writer = rows.sortWithinPartitions("issue_year", "issue_date").write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:

@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from curbside.schema import CORRUPT_RECORD, DELIVERY_CSV_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_COLUMNS
 
 
+#: Quotes inside a field are doubled; an empty field is null and a quoted empty one is empty text.
+CSV_TEXT_OPTIONS = {"escape": '"', "emptyValue": "", "nullValue": "\u0000"}
+
+
 def read_delivery_csv(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     """Read one delivered CSV file with the fixed all-text schema.
 
@@ -31,6 +35,7 @@ def read_delivery_csv(spark: SparkSession, path: str, batch_id: int) -> DataFram
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
         .option("multiLine", False)
+        .options(**CSV_TEXT_OPTIONS)
         .csv(path)
     )
     return rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *RAW_TEXT_COLUMNS, CORRUPT_RECORD)
@@ -59,10 +64,12 @@ def land_batches(rows: DataFrame, raw_path: str) -> None:
     """Store raw rows under their batch_id, replacing only the batches present.
 
     Dynamic partition overwrite replaces exactly the ``batch_id=...`` folders
-    that ``rows`` holds and leaves all other deliveries untouched.
+    that ``rows`` holds and leaves all other deliveries untouched. Rows of a
+    delivery are brought together first, so that it gets files of a fair size.
     """
     (
         rows.select(*RAW_COLUMNS)
+        .hint("rebalance", "batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")

@@ -19,6 +19,7 @@ from curbside.schema import (
     RAW_BATCHES_SCHEMA,
     RAW_COLUMNS,
     RAW_SCHEMA,
+    REGISTERED_VEHICLES_SCHEMA,
     VEHICLE_SIZES_SCHEMA,
 )
 
@@ -48,6 +49,10 @@ def read_vehicle_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vehicle_sizes", VEHICLE_SIZES_SCHEMA)
 
 
+def read_registered_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "registered_vehicles", REGISTERED_VEHICLES_SCHEMA)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The input tables of one data folder."""

@@ -34,7 +34,9 @@ def start_ingest(
     """
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_run(batch.sparkSession, root, f"epoch-{epoch_id:09d}", batch, fine_schedule, vehicle_sizes)
+        # The query's id stays with its checkpoint, so feeds with checkpoints of their own don't mix up epochs.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        merge_run(batch.sparkSession, root, f"{query_id}-epoch-{epoch_id:09d}", batch, fine_schedule, vehicle_sizes)
 
     writer = (
         read_raw_stream(spark, raw_zone, max_files_per_trigger)

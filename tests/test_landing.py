@@ -41,6 +41,22 @@ def test_reads_text_as_delivered(spark, folder):
     assert (row["violation_id"], row["issue_time"], row["area"], row["violation_code"]) == ("V1", "9:5", " north ", "07")
     assert row["corrupt_record"] is None
     assert row["agency"] is None
+    assert row["vehicle_type"] == ""
+
+
+def test_quoted_text_stays_whole(spark, folder):
+    # Made-up area with doubled quotes and a comma.
+    path = write_csv(folder, "q.csv", [HEADER, line("V1", "2024-01-01", "10:00", '"A ""B"", C"', "07")])
+    row = read_delivery_csv(spark, path, 1).first()
+    assert (row["area"], row["violation_code"], row["corrupt_record"]) == ('A "B", C', "07", None)
+
+
+def test_a_delivery_gets_few_files(spark, folder):
+    import glob
+
+    rows = read_delivery_csv(spark, write_csv(folder, "f.csv", [HEADER, line("V1"), line("V2"), line("V3")]), 1)
+    land_batches(rows.repartition(16), f"{folder}/raw")
+    assert len(glob.glob(f"{folder}/raw/batch_id=1/*.parquet")) == 1
 
 
 def test_malformed_line_is_kept(spark, folder):

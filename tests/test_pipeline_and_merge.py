@@ -101,6 +101,71 @@ def test_rerunning_an_interrupted_merge_gives_the_same_table(spark, folder):
     assert merged.where(F.col("issue_year") == 2061).count() == 0
 
 
+def test_merge_stopped_within_the_swap_loses_nothing(spark, folder, monkeypatch):
+    # Made-up tickets of two years; the second delivery touches one year.
+    first = raw_rows(spark, [
+        (1, "T1", "2022-05-01", "10:00", "A", "10", "SEDAN", "TRAFFIC"),
+        (1, "T2", "2022-06-01", "10:00", "B", "20", "SUV", "POLICE"),
+        (1, "T3", "2023-06-01", "10:00", "B", "20", "SUV", "POLICE"),
+    ])
+    second = raw_rows(spark, [(2, "T2", "2022-06-01", "11:00", "B", "20", "SUV", "POLICE")])
+    fines, sizes = golden_fines(spark), golden_sizes(spark)
+    incremental.merge_run(spark, folder, "r1", first, fines, sizes)
+    write = incremental.write_processed
+
+    def stops(v, path, dynamic=False):
+        if not dynamic:
+            return write(v, path)
+        # The old year is gone and the new one isn't in place yet.
+        gone = f"{incremental.processed_path(folder)}/issue_year=2022"
+        spark.createDataFrame([], incremental._year_schema()).write.mode("overwrite").parquet(gone)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(incremental, "write_processed", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.merge_run(spark, folder, "r2", second, fines, sizes)
+    monkeypatch.undo()
+    assert incremental.merge_run(spark, folder, "r2", second, fines, sizes)
+    merged = read_processed(spark, incremental.processed_path(folder))
+    assert rows_of(merged) == rows_of(prepare.build_violations(first.union(second), fines, sizes))
+
+
+def test_run_without_lines_is_applied_once(spark, folder):
+    nothing = raw_rows(spark, [(1, "T1", "2022-05-01", "10:00", "A", "10", "SEDAN", "TRAFFIC")]).limit(0)
+    fines, sizes = golden_fines(spark), golden_sizes(spark)
+    assert incremental.merge_run(spark, folder, "r1", nothing, fines, sizes)
+    assert not incremental.merge_run(spark, folder, "r1", nothing, fines, sizes)
+
+
+def test_failed_run_leaves_the_previous_quarantine(spark, folder):
+    raw = raw_rows(spark, [
+        (1, "T1", "2022-05-01", "10:00", "A", "10", "SEDAN", "TRAFFIC"),
+        (1, "T2", "not a date", "10:00", "A", "10", "SEDAN", "TRAFFIC"),
+    ])
+    fines, sizes = golden_fines(spark), golden_sizes(spark)
+    run_pipeline(spark, raw, fines, sizes, folder, with_extracts=False)
+    with pytest.raises(Exception):
+        run_pipeline(spark, raw.limit(1), fines.union(fines), sizes, folder, with_extracts=False)
+    assert spark.read.parquet(f"{folder}/quarantine").count() == 1
+
+
+def test_extract_text_survives_a_standard_csv_reader(spark, folder):
+    import csv
+    import glob
+
+    from curbside.sources.extracts import write_extract
+
+    # Made-up text with everything that CSV writers get wrong.
+    texts = ['say "hi", twice', "\ttabs \t", "back\\slash", "two\nlines", "", None, " x "]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    write_extract(df, f"{folder}/x", single_file=True)
+    back = {int(r["i"]): r["t"] for r in read_extract(spark, f"{folder}/x").collect()}
+    assert back == dict(enumerate(texts))
+    (path,) = glob.glob(f"{folder}/x/*.csv")
+    with open(path, newline="", encoding="utf-8") as file:
+        assert {int(i): t for i, t in list(csv.reader(file))[1:]} == {i: t or "" for i, t in enumerate(texts)}
+
+
 def test_extracts_read_back_as_the_reports(spark, sf_small, folder):
     from curbside.plans.pipeline import dashboard_reports, export_dashboard
 

@@ -52,6 +52,8 @@ CASES = {
     "by_vehicle_make": (kpis.by_vehicle_make, kpis.VEHICLE_MAKE_DISTRIBUTION_SQL),
     "agency_violation_mix": (kpis.agency_violation_mix, kpis.AGENCY_LIFT_SQL),
     "out_of_state_trend": (kpis.out_of_state_trend, kpis.OUT_OF_STATE_TREND_SQL),
+    "peak_periods": (kpis.peak_periods, kpis.PEAK_PERIODS_SQL),
+    "violation_rate_by_vehicle_size": (kpis.violation_rate_by_vehicle_size, kpis.VIOLATION_RATE_SQL),
     "revenue_total": (money.revenue_total, money.REVENUE_TOTAL_SQL),
     "revenue_by_area": (money.revenue_by_area, money.REVENUE_BY_AREA_SQL),
     "revenue_by_agency_year": (money.revenue_by_agency_year, money.REVENUE_BY_AGENCY_YEAR_SQL),
