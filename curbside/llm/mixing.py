@@ -106,21 +106,20 @@ def round_copies(items: DataFrame, largest: int, seed: int = SEED) -> DataFrame:
 
 
 def copies_to_take(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
-    """The rows of ``docs`` with how often the mix takes each.
+    """How often the mix takes each row: ``(doc_id, source, size, source_size, target, copies)``.
 
-    Adds ``size`` (number of words), ``source_size``, ``target`` (words that the
-    source should give) and ``copies`` (0 to ``most_copies``); columns of these
-    names in ``docs`` are replaced.
+    ``size`` is the number of words, ``target`` the words that the source should
+    give, and ``copies`` is 0 to ``most_copies``.
 
     A null text has no words; documents without words are taken once if their
     source gives anything. A null source is a source of its own, last in order.
     Repeated rows are decided one by one. The same input gives the same mix as
-    long as ``doc_id`` is unique. No rows give no rows.
+    long as ``doc_id`` is unique. No rows give no rows. Other columns of ``docs`` are
+    ignored, whatever their names.
     """
-    made = ("size", "source_size", "target", "copies")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
     unit = new_name("unit")
-    rows = store(with_row_key(docs.drop(*made).withColumn("size", size), unit), "mixing")
+    rows = store(with_row_key(docs.select("doc_id", "source", size.alias("size")), unit), "mixing")
     targets = store(source_targets(rows.select("source", "size"), weights, most_copies), "mixing")
     largest = targets.agg(F.max("n")).first()[0] or 0
     share = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
@@ -158,9 +157,13 @@ def copies_to_take(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_c
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as the mix takes it, with its own columns."""
-    taken = copies_to_take(docs, weights, most_copies).where("copies > 0")
-    again = new_name("again")
-    return taken.withColumn(again, F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    key, copies = new_name("key"), new_name("copies")
+    keyed = with_row_key(docs, key)
+    # Only keys and sizes go through the rounding; texts are moved once, for this join.
+    taken = copies_to_take(keyed.select(F.col(key).alias("doc_id"), "source", "text"), weights, most_copies)
+    taken = taken.where("copies > 0").select(F.col("doc_id").alias(key), F.col("copies").alias(copies))
+    again = F.explode(F.sequence(F.lit(1), F.col(copies))).alias(new_name("again"))
+    return keyed.join(taken, key).select(*[F.col(f"`{c}`") for c in docs.columns], again).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

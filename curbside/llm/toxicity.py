@@ -138,9 +138,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         return fit([], [], 0.5)
     total = docs.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    toxic = known.where("toxic = 1").select("id").distinct()
+    # The ids are drawn like the texts, so there are about MOST_POSITIVE of them: few enough to send to all executors.
+    own_draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    toxic = known.where("toxic = 1").where(own_draw < MOST_POSITIVE / seen[0]).select("id").distinct()
     rows = docs.where(~held_out()).select(F.col("doc_id").alias("id"), "text", draw.alias("draw"))
-    positive = rows.where(F.col("draw") < MOST_POSITIVE / seen[0]).join(toxic, "id", "left_semi")
+    positive = rows.where(F.col("draw") < MOST_POSITIVE / seen[0]).join(F.broadcast(toxic), "id", "left_semi")
     unlabelled = rows.where(F.col("draw") < MOST_UNLABELLED / max(1, total))
 
     def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
