@@ -58,8 +58,8 @@ def quarantine(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_versions(valid: DataFrame) -> DataFrame:
-    """Clean the rows that pass validation; one row per ticket version."""
+def clean_versions(valid: DataFrame, *more: Column) -> DataFrame:
+    """Clean the rows that pass validation; one row per ticket version, with ``more`` columns of the raw row."""
     return valid.select(
         clean_id("violation_id").alias("violation_id"),
         F.col("batch_id").cast("bigint").alias("batch_id"),
@@ -67,12 +67,13 @@ def clean_versions(valid: DataFrame) -> DataFrame:
         parse_hour("issue_time").alias("issue_hour"),
         *[clean_label(c).alias(c) for c in FILLED_LABELS],
         *[clean_text(c).alias(c) for c in CLEANED_TEXT],
+        *more,
     )
 
 
-def valid_versions(raw: DataFrame) -> DataFrame:
+def valid_versions(raw: DataFrame, *more: Column) -> DataFrame:
     """Cleaned versions of every raw row that passes validation."""
-    return clean_versions(raw.where(reject_reason().isNull()))
+    return clean_versions(raw.where(reject_reason().isNull()), *more)
 
 
 def preference() -> list[Column]:
@@ -86,39 +87,12 @@ def preference() -> list[Column]:
     return [F.col("batch_id").desc()] + [F.col(c).asc_nulls_last() for c in others]
 
 
-# Separates the fields of a preference text; sorts before any character of a value.
-_FIELD_END = "\u0000"
-_MAX_BATCH = 9223372036854775807
+def ticket_window(*ties: Column) -> Window:
+    return Window.partitionBy("violation_id").orderBy(*preference(), *ties)
 
 
-def preference_text() -> Column:
-    """One string per version that sorts like ``preference()``: smallest is preferred.
-
-    The batch id is stored as a fixed-width complement (higher batch first),
-    every other field as a flag (0 present, 1 missing, so missing sorts last)
-    plus its text, dates as yyyy-MM-dd and hours as two digits, each field
-    closed by a character lower than any in the values. Comparing these
-    strings by code point, as Python and Spark both do, orders versions
-    exactly as the deduplication does.
-    """
-    parts = [F.lpad((F.lit(_MAX_BATCH) - F.col("batch_id")).cast("string"), 19, "0")]
-    for c in VERSION_COLUMNS:
-        if c in ("violation_id", "batch_id"):
-            continue
-        if c == "issue_hour":
-            text = F.lpad(F.col(c).cast("string"), 2, "0")
-        else:
-            text = F.col(c).cast("string")
-        parts.append(F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), text)))
-    return F.concat_ws(_FIELD_END, *parts)
-
-
-def ticket_window() -> Window:
-    return Window.partitionBy("violation_id").orderBy(*preference())
-
-
-def keep_preferred(versions: DataFrame) -> DataFrame:
-    """One version per violation_id, the preferred one.
+def keep_preferred(versions: DataFrame, *ties: Column) -> DataFrame:
+    """One version per violation_id, the preferred one; ``ties`` order rows that are equal as versions.
 
     Expressed as ``row_number() == 1``, which Catalyst plans as a group limit
     on both sides of one shuffle on violation_id: each map task first keeps
@@ -127,7 +101,7 @@ def keep_preferred(versions: DataFrame) -> DataFrame:
     crosses the shuffle. The reduce side keeps the best of those.
     """
     return (
-        versions.withColumn("_rank", F.row_number().over(ticket_window()))
+        versions.withColumn("_rank", F.row_number().over(ticket_window(*ties)))
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )

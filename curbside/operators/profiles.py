@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.calendar import vehicle_age_band
+from curbside.functions.cleaning import trim_spaces
 from curbside.operators.distributions import (
     distribution,
     grand_total,
@@ -16,11 +17,15 @@ from curbside.operators.distributions import (
     within_share,
     without_unknown,
 )
+from curbside.operators.prepare import keep_preferred, valid_versions
 from curbside.operators.revenue import revenue_sum
 from curbside.schema import UNKNOWN
 
 HOME_STATE = "NY"
 
+# A house number, alone or followed by a hyphen and more digits.
+HOUSE_NUMBER_PATTERN = r"^([0-9]{1,9})(-[0-9]+)?\z"
+
 
 def _counts(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
@@ -194,3 +199,29 @@ def rate_per_vehicle(v: DataFrame, registered: DataFrame, vehicle_sizes: DataFra
     tickets = v.groupBy("area", F.col("issue_year").alias("year"), "vehicle_size").agg(F.count(F.lit(1)).alias("n"))
     n, known = F.coalesce("n", F.lit(0)).cast("bigint"), F.nullif(F.col("n_vehicles"), F.lit(0))
     return tickets.join(vehicles, keys, "full").select(*keys, n.alias("n"), "n_vehicles", (1000.0 * n / known).alias("rate"))
+
+
+def location_heatmap(ticket_raw: DataFrame) -> DataFrame:
+    """Tickets and their share per precinct, street and block of 100 house numbers.
+
+    The processed table has no house number, so it is taken from the raw row that a
+    ticket was made from; among equal rows, the smallest text. A number such as
+    ``1358-13`` belongs to the block of its first part. Any other text has no block.
+    The lookups are not needed: they never change which tickets are kept. The total is
+    a scalar subquery, because there may be too many blocks for a window over all.
+    """
+    house = F.nullif(trim_spaces("house_number"), F.lit(""))
+    tickets = keep_preferred(valid_versions(ticket_raw, house.alias("house")), F.col("house").asc_nulls_last())
+    number = F.nullif(F.regexp_extract("house", HOUSE_NUMBER_PATTERN, 1), F.lit("")).cast("int")
+    counts = tickets.groupBy("precinct", "street_name", (number - number % 100).alias("block_from")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    total = counts.agg(F.sum("n")).scalar()
+    return counts.select(
+        "precinct",
+        "street_name",
+        "block_from",
+        (F.col("block_from") + 99).alias("block_to"),
+        "n",
+        (F.col("n") / total).alias("share"),
+    )

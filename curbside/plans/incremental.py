@@ -6,12 +6,12 @@ stored table (``<root>/violations``, partitioned by issue_year):
 1. The run's rows are validated, cleaned, deduplicated and enriched, and
    written to ``<root>/_incoming/<run>`` so that later steps read them once.
    Rejected rows go to ``<root>/quarantine/run_id=<run>``.
-2. Stored rows whose ticket appears among them are found with a semi join on
-   violation_id; each such ticket keeps the version the processing prefers.
-3. The years touched, old and new, are rewritten: rows of those years that
-   were not touched, plus the winners. A ticket whose correction changes its
-   year therefore leaves its old year and lands in the new one. The new year
-   partitions are staged under ``<root>/_staging/<run>`` first, because Spark
+2. The years of stored rows whose ticket appears among them are found with a semi
+   join that reads only the ticket number and the year.
+3. The years touched, old and new, are rewritten: of the stored and the new
+   versions of each ticket, the one that the processing prefers stays. A ticket
+   whose correction changes its year therefore leaves its old year and lands in
+   the new one. The new year partitions are staged under ``<root>/_staging/<run>`` first, because Spark
    cannot overwrite a folder it is reading, then swapped in by dynamic
    partition overwrite; a year left without rows is overwritten empty.
 4. The run and its deliveries are appended to ``<root>/_applied``.
@@ -120,27 +120,30 @@ def _stage(
     write_processed(prepare.build_violations(raw_rows, fine_schedule, vehicle_sizes), incoming_path)
     incoming = read_processed(spark, incoming_path)
 
-    stored = read_processed(spark, processed_path(root))
     ids = incoming.select("violation_id")
-    touched = stored.join(ids, "violation_id", "left_semi")
-    winners = prepare.keep_preferred(touched.unionByName(incoming))
-
-    # Years whose partitions change: bounded by the calendar, collected as values.
+    stored = read_processed(spark, processed_path(root))
+    # Years whose partitions change, from two columns of the table: bounded by the calendar, collected as values.
+    stored_years = stored.select("violation_id", "issue_year").join(ids, "violation_id", "left_semi")
     years = sorted(
         r["issue_year"]
-        for r in touched.select("issue_year").union(incoming.select("issue_year")).distinct().collect()
+        for r in stored_years.select("issue_year").union(incoming.select("issue_year")).distinct().collect()
     )
     if not years:
         return []
 
-    kept_rows = stored.where(F.col("issue_year").isin(years)).join(ids, "violation_id", "left_anti")
-    write_processed(kept_rows.unionByName(winners).select(*VIOLATION_COLUMNS), f"{root}/_staging/{run_id}")
+    write_processed(merged_years(stored, incoming, years), f"{root}/_staging/{run_id}")
     # One file, so that the note is there as a whole or not at all.
     note = spark.createDataFrame([(run_id, year) for year in years], STAGED_SCHEMA)
     note.coalesce(1).write.mode("append").parquet(f"{root}/_staged")
     return years
 
 
+def merged_years(stored: DataFrame, incoming: DataFrame, years: list[int]) -> DataFrame:
+    """New content of ``years``, which hold every stored version of the incoming tickets; other years aren't read."""
+    in_years = stored.where(F.col("issue_year").isin(years))
+    return prepare.keep_preferred(in_years.unionByName(incoming)).select(*VIOLATION_COLUMNS)
+
+
 def _swap(spark: SparkSession, root: str, run_id: str, years: list[int]) -> None:
     """Put the staged content of ``years`` in place; may be repeated."""
     target = processed_path(root)

@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators import distributions as dist
 from curbside.operators import profiles, temporal
-from curbside.plans.violations_sql import distribution_sql, over_violations
+from curbside.plans.violations_sql import (
+    LOCATED_VERSIONS_SQL,
+    PREFERENCE_SQL,
+    distribution_sql,
+    over_violations,
+)
 from curbside.sources.tables import load_inputs, read_registered_vehicles, violations_from
 
 # --- distributions over one dimension --------------------------------------
@@ -270,6 +275,11 @@ def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.weekday_hour_heatmap(violations_from(spark, data_dir))
 
 
+def offence_location_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets per precinct, street and block of house numbers: hotspots finer than areas."""
+    return profiles.location_heatmap(load_inputs(spark, data_dir).ticket_raw)
+
+
 def code_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code's busiest hour and the share of its tickets written then."""
     return temporal.code_hour_profile(violations_from(spark, data_dir))
@@ -622,3 +632,14 @@ FULL JOIN (
 USING (area, year, vehicle_size)
 """
 )
+
+LOCATION_HEATMAP_SQL = f"""
+WITH tickets AS (
+  SELECT *, CAST(nullif(regexp_extract(house, '^([0-9]{{1,9}})(-[0-9]+)?$', 1), '') AS INTEGER) AS house_no
+  FROM ({LOCATED_VERSIONS_SQL})
+  QUALIFY row_number() OVER (PARTITION BY violation_id ORDER BY {PREFERENCE_SQL}, house ASC NULLS LAST) = 1
+)
+SELECT precinct, street_name, house_no // 100 * 100 AS block_from, house_no // 100 * 100 + 99 AS block_to,
+  count(*) AS n, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
+FROM tickets GROUP BY ALL
+"""

@@ -17,8 +17,8 @@ def _label(c: str) -> str:
     return f"coalesce({_clean(c)}, 'UNKNOWN')"
 
 
-# Ticket versions that pass validation, cleaned.
-VALID_VERSIONS_SQL = f"""
+# Ticket versions that pass validation, cleaned, with the trimmed house number.
+LOCATED_VERSIONS_SQL = f"""
 SELECT
   {_clean('violation_id')} AS violation_id,
   CAST(batch_id AS BIGINT) AS batch_id,
@@ -35,7 +35,8 @@ SELECT
   {_clean('vehicle_year')} AS vehicle_year,
   {_clean('street_name')} AS street_name,
   {_clean('precinct')} AS precinct,
-  {_clean('issuer_id')} AS issuer_id
+  {_clean('issuer_id')} AS issuer_id,
+  nullif(trim(house_number), '') AS house
 FROM ticket_raw
 WHERE corrupt_record IS NULL
   AND {_clean('violation_id')} IS NOT NULL
@@ -43,6 +44,9 @@ WHERE corrupt_record IS NULL
   AND try_strptime(trim(issue_date), '%Y-%m-%d') IS NOT NULL
 """
 
+# The same without the house number, which the processed table leaves out.
+VALID_VERSIONS_SQL = f"SELECT * EXCLUDE (house) FROM ({LOCATED_VERSIONS_SQL})"
+
 # Order in which versions of one ticket are preferred.
 PREFERENCE_SQL = """
 batch_id DESC, issue_date ASC NULLS LAST, issue_hour ASC NULLS LAST, area ASC NULLS LAST,

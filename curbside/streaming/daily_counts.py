@@ -1,81 +1,54 @@
 """Streaming daily ticket counts with a 30-day event-time watermark.
 
 Rows the processing rejects are skipped, as are rows dated after the day
-their delivery landed. The watermark of a micro-batch trails the latest
-issue date of earlier micro-batches by 30 days; a row dated before it is late
-and dropped. Of the rest, a ticket counts once, on its first appearance; when
-it appears several times in one micro-batch, the version the processing
-prefers is the one counted.
-
-The watermark is Spark's own (``withWatermark``); first appearances are kept
-in a per-ticket state by ``applyInPandasWithState``. Counted tickets are
-written per epoch by ``foreachBatch`` (idempotent when an epoch is replayed),
-and the daily totals are the sums over epochs.
+their delivery landed. The watermark of a delivery trails the latest issue date
+of earlier deliveries by 30 days; a row dated before it is late and dropped, and
+the first delivery has no watermark. Of the rest, a ticket counts once, on its
+first appearance; when it appears several times in one delivery, the version the
+processing prefers is the one counted.
+
+Spark's own watermark belongs to the micro-batch, so results would depend on how
+many deliveries wait when one starts. Here it belongs to the delivery: each
+micro-batch logs the latest date of its deliveries and the tickets it counts, and
+reads what earlier ones logged. Whole deliveries may thus arrive in any grouping,
+in ascending order of their ids. A micro-batch that is repeated after a stop
+replaces its own part of both logs and looks only at those before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from curbside.functions.cleaning import reject_reason
-from curbside.operators.prepare import clean_versions, preference_text
-from curbside.streaming.feed import pick_preferred, read_raw_stream
-
-# Spark drops a row whose event time is at or below the watermark, while a row
-# exactly 30 days behind the latest date counts as on time. With whole dates,
-# a delay of 30 days and a half drops exactly the rows more than 30 days back.
-WATERMARK_DELAY = "30 days 12 hours"
 
-STATE_SCHEMA = "counted boolean"
-OUTPUT_SCHEMA = "violation_id string, issue_date date"
+from curbside.operators.prepare import preference, valid_versions
+from curbside.streaming.feed import read_log, read_raw_stream, write_epoch
 
+WATERMARK_DAYS = 30
 
-def _first_appearance(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    # Late rows: at or below the watermark in force for this micro-batch.
-    mark = state.getCurrentWatermarkMs()
-    best = pick_preferred(batches, keep=lambda pdf: pdf["event_ms"] > mark)
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame({"violation_id": [key[0]], "issue_date": [best["issue_date"]]})
+DELIVERIES_SCHEMA = "batch_id bigint, latest date"
+TICKETS_SCHEMA = "violation_id string, issue_date date"
 
 
-def counted_tickets(stream: DataFrame, raw_batches: DataFrame) -> DataFrame:
-    """The stream of tickets counted, one row each, with the date counted.
+def watermarks(deliveries: DataFrame) -> DataFrame:
+    """``(batch_id, watermark)`` from the latest date of each delivery, null for the first.
 
-    Only the ticket number, its preference text, the issue date and the event
-    time reach Python; choosing among versions is a string comparison.
+    The window has a row for each delivery, however many tickets they hold.
     """
-    landed = raw_batches.select("batch_id", F.to_date("landed_at").alias("landed_on"))
-    valid = stream.where(reject_reason().isNull())
-    versions = clean_versions(valid).join(landed, "batch_id", "inner")
-    on_time = versions.where(F.col("issue_date") <= F.col("landed_on")).withColumn(
-        "event_time", F.col("issue_date").cast("timestamp")
+    earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    per_delivery = deliveries.groupBy("batch_id").agg(F.max("latest").alias("latest"))
+    return per_delivery.select(
+        "batch_id", F.date_sub(F.max("latest").over(earlier), WATERMARK_DAYS).alias("watermark")
     )
-    return (
-        on_time.withWatermark("event_time", WATERMARK_DELAY)
-        .select(
-            "violation_id",
-            "event_time",
-            F.unix_millis("event_time").alias("event_ms"),
-            preference_text().alias("pref"),
-            "issue_date",
-        )
-        .groupBy("violation_id")
-        .applyInPandasWithState(
-            _first_appearance, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-        )
+
+
+def first_appearances(versions: DataFrame, marks: DataFrame) -> DataFrame:
+    """The version of each ticket that counts: not late, from its first delivery, preferred there."""
+    on_time = versions.join(marks, "batch_id").where(
+        F.col("watermark").isNull() | (F.col("issue_date") >= F.col("watermark"))
     )
+    order = Window.partitionBy("violation_id").orderBy("batch_id", *preference())
+    return on_time.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
 
 
 def start_daily_counts(
@@ -85,19 +58,29 @@ def start_daily_counts(
     out_root: str,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Process what has landed in ``raw_zone`` and stop; counts go to ``out_root``.
+    """Process what has landed in ``raw_zone`` and stop; the logs go to ``out_root``.
 
-    Running it again after more deliveries land continues from the checkpoint,
-    with the watermark and the counted tickets restored.
+    Running it again after more deliveries land continues from the checkpoint. A new
+    checkpoint needs a new ``out_root``, because it numbers its micro-batches from 0 again.
     """
+    landed = raw_batches.select("batch_id", F.to_date("landed_at").alias("landed_on"))
+
+    def count_new(batch: DataFrame, epoch_id: int) -> None:
+        session = batch.sparkSession
+        versions = valid_versions(batch).join(landed, "batch_id").where(F.col("issue_date") <= F.col("landed_on"))
+        latest = versions.groupBy("batch_id").agg(F.max("issue_date").alias("latest"))
+        write_epoch(latest, f"{out_root}/deliveries", epoch_id)
 
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.groupBy("issue_date").agg(F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(f"{out_root}/epochs/epoch={epoch_id}")
+        deliveries = read_log(session, f"{out_root}/deliveries", DELIVERIES_SCHEMA).where(F.col("epoch") <= epoch_id)
+        new = first_appearances(versions, watermarks(deliveries)).select("violation_id", "issue_date")
+        if epoch_id > 0:
+            counted = read_log(session, f"{out_root}/tickets", TICKETS_SCHEMA).where(F.col("epoch") < epoch_id)
+            new = new.join(counted, "violation_id", "left_anti")
+        write_epoch(new, f"{out_root}/tickets", epoch_id)
 
     return (
-        counted_tickets(read_raw_stream(spark, raw_zone), raw_batches)
-        .writeStream.foreachBatch(write_epoch)
+        read_raw_stream(spark, raw_zone)
+        .writeStream.foreachBatch(count_new)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -106,5 +89,5 @@ def start_daily_counts(
 
 def daily_counts(spark: SparkSession, out_root: str) -> DataFrame:
     """``(issue_date, n)``: tickets counted per date so far."""
-    epochs = spark.read.schema("issue_date date, n bigint, epoch bigint").parquet(f"{out_root}/epochs")
-    return epochs.groupBy("issue_date").agg(F.sum("n").cast("bigint").alias("n"))
+    tickets = read_log(spark, f"{out_root}/tickets", TICKETS_SCHEMA)
+    return tickets.groupBy("issue_date").agg(F.count(F.lit(1)).alias("n"))

@@ -1,8 +1,9 @@
-"""Reading the raw zone as a stream of deliveries."""
+"""Reading the raw zone as a stream of deliveries, and logs written by micro-batch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from curbside.schema import RAW_COLUMNS, RAW_SCHEMA
 
@@ -19,21 +20,12 @@ def read_raw_stream(spark: SparkSession, raw_zone: str, max_files_per_trigger: i
     return reader.parquet(raw_zone).select(*RAW_COLUMNS)
 
 
-def pick_preferred(batches, keep=None) -> dict | None:
-    """The row with the smallest ``pref`` among pandas DataFrames, as a dict.
+def write_epoch(rows: DataFrame, log: str, epoch_id: int) -> None:
+    """Store the rows of one micro-batch; a repeated micro-batch replaces its own rows only."""
+    rows.write.mode("overwrite").parquet(f"{log}/epoch={epoch_id}")
 
-    ``keep`` optionally filters each DataFrame (a function returning a boolean
-    Series). Returns None when no row is left.
-    """
-    best, best_pref = None, None
-    for pdf in batches:
-        if keep is not None:
-            pdf = pdf[keep(pdf)]
-        if len(pdf) == 0:
-            continue
-        prefs = pdf["pref"].tolist()
-        i = min(range(len(prefs)), key=prefs.__getitem__)
-        if best_pref is None or prefs[i] < best_pref:
-            best_pref = prefs[i]
-            best = dict(zip(pdf.columns, pdf.iloc[i].tolist()))
-    return best
+
+def read_log(spark: SparkSession, log: str, schema: T.StructType | str) -> DataFrame:
+    """The rows of all micro-batches, with the number of theirs in ``epoch``."""
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(T.StructType([*fields, T.StructField("epoch", T.LongType())])).parquet(log)

@@ -1,85 +1,40 @@
 """Streaming alerts for vehicles ticketed three or more times on one day.
 
-The state of each ticket is the version the processing currently prefers.
-When a better version arrives, the ticket's count moves: -1 for the vehicle
-and date of the old version, +1 for the new one. The changes are written per
-epoch by ``foreachBatch``; a vehicle-day's count is the sum of its changes,
-and it is an alert while that count is 3 or more. A correction that moves a
-ticket away therefore withdraws an alert. Spark checkpoints both the stream
-position and the per-ticket state, so a restart neither loses nor repeats a
-change.
+Each micro-batch logs the version of every ticket that the processing prefers
+among those it brings. Alerts are read from the log: of all logged versions of a
+ticket the preferred one counts, so a correction that moves a ticket to another
+vehicle or day withdraws an alert. The result does not depend on how deliveries
+are grouped, and a micro-batch that is repeated after a stop replaces its own
+part of the log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from curbside.functions.cleaning import reject_reason
-from curbside.operators.prepare import clean_versions, preference_text
-from curbside.streaming.feed import pick_preferred, read_raw_stream
+from curbside.operators.prepare import keep_preferred, valid_versions
+from curbside.schema import VERSION_COLUMNS, VIOLATIONS_SCHEMA
+from curbside.streaming.feed import read_log, read_raw_stream, write_epoch
 
 ALERT_THRESHOLD = 3
 
-_KEPT = ["pref", "plate_id", "plate_state", "issue_date"]
-STATE_SCHEMA = "pref string, plate_id string, plate_state string, issue_date date"
-OUTPUT_SCHEMA = "plate_id string, plate_state string, issue_date date, delta int"
-
-
-def _current_version(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    newest = pick_preferred(batches)
-    if newest is None:
-        return
-    best = {c: (None if pd.isna(newest[c]) else newest[c]) for c in _KEPT}
-    old = dict(zip(_KEPT, state.get)) if state.exists else None
-    if old is not None and old["pref"] <= best["pref"]:
-        return
-    changes = []
-    if old is not None and old["plate_id"] is not None:
-        changes.append((old["plate_id"], old["plate_state"], old["issue_date"], -1))
-    if best["plate_id"] is not None:
-        changes.append((best["plate_id"], best["plate_state"], best["issue_date"], 1))
-    state.update(tuple(best[c] for c in _KEPT))
-    if changes:
-        plate, plate_state, issue_date, delta = zip(*changes)
-        yield pd.DataFrame(
-            {"plate_id": plate, "plate_state": plate_state, "issue_date": issue_date, "delta": delta}
-        )
-
-
-def count_changes(stream: DataFrame) -> DataFrame:
-    """Stream of +1/-1 changes to the ticket count of each (plate, state, date).
-
-    Only the ticket number, its preference text, plate, state and date reach
-    Python; choosing the current version is a string comparison.
-    """
-    versions = clean_versions(stream.where(reject_reason().isNull()))
-    return versions.select(
-        "violation_id", preference_text().alias("pref"), "plate_id", "plate_state", "issue_date"
-    ).groupBy("violation_id").applyInPandasWithState(
-        _current_version, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+VERSIONS_SCHEMA = T.StructType([VIOLATIONS_SCHEMA[c] for c in VERSION_COLUMNS])
 
 
 def start_plate_alerts(
     spark: SparkSession, raw_zone: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    """Process what has landed and stop; count changes go to ``out_root``."""
+    """Process what has landed and stop; ticket versions go to ``out_root``."""
 
-    def write_epoch(batch: DataFrame, epoch_id: int) -> None:
-        net = batch.groupBy("plate_id", "plate_state", "issue_date").agg(F.sum("delta").cast("bigint").alias("delta"))
-        net.write.mode("overwrite").parquet(f"{out_root}/changes/epoch={epoch_id}")
+    def log_versions(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(keep_preferred(valid_versions(batch)), f"{out_root}/versions", epoch_id)
 
     return (
-        count_changes(read_raw_stream(spark, raw_zone, max_files_per_trigger))
-        .writeStream.foreachBatch(write_epoch)
+        read_raw_stream(spark, raw_zone, max_files_per_trigger)
+        .writeStream.foreachBatch(log_versions)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -88,8 +43,10 @@ def start_plate_alerts(
 
 def current_alerts(spark: SparkSession, out_root: str) -> DataFrame:
     """``(plate_id, plate_state, issue_date, n)`` for vehicle-days at or above the threshold."""
-    changes = spark.read.schema(
-        "plate_id string, plate_state string, issue_date date, delta bigint, epoch bigint"
-    ).parquet(f"{out_root}/changes")
-    counts = changes.groupBy("plate_id", "plate_state", "issue_date").agg(F.sum("delta").cast("bigint").alias("n"))
+    tickets = keep_preferred(read_log(spark, f"{out_root}/versions", VERSIONS_SCHEMA))
+    counts = (
+        tickets.where(F.col("plate_id").isNotNull())
+        .groupBy("plate_id", "plate_state", "issue_date")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     return counts.where(F.col("n") >= ALERT_THRESHOLD)

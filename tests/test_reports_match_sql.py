@@ -32,6 +32,7 @@ CASES = {
     "top_streets_per_area": (kpis.top_streets_per_area, kpis.TOP_STREETS_PER_AREA_SQL),
     "top_violations_per_area": (kpis.top_violations_per_area, kpis.TOP_VIOLATIONS_PER_AREA_SQL),
     "weekday_hour_heatmap": (kpis.weekday_hour_heatmap, kpis.WEEKDAY_HOUR_HEATMAP_SQL),
+    "offence_location_heatmap": (kpis.offence_location_heatmap, kpis.LOCATION_HEATMAP_SQL),
     "code_hour_profile": (kpis.code_hour_profile, kpis.CODE_HOUR_PROFILE_SQL),
     "code_month_trend": (kpis.code_month_trend, kpis.CODE_MONTH_TREND_SQL),
     "area_year_over_year": (kpis.area_year_over_year, kpis.AREA_YEAR_OVER_YEAR_SQL),

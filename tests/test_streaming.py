@@ -74,16 +74,6 @@ def _preferred(rows):
     return sorted(rows, key=key)[0]
 
 
-@pytest.mark.parametrize("scale", ["sf_medium", "odd_dir"])
-def test_preference_text_picks_the_kept_version(spark, scale, request):
-    raw = load_inputs(spark, request.getfixturevalue(scale)).ticket_raw
-    versions = prepare.valid_versions(raw)
-    by_text = versions.groupBy("violation_id").agg(
-        F.min_by(F.struct(*versions.columns), prepare.preference_text()).alias("v")
-    ).select("v.*")
-    assert rows_of(by_text) == rows_of(prepare.keep_preferred(versions))
-
-
 def replay_daily_counts(spark, ticket_raw, raw_batches):
     """The watermark rule applied batch by batch in plain Python."""
     landed = {r["batch_id"]: r["landed_at"].date() for r in raw_batches.collect()}
@@ -110,26 +100,31 @@ def replay_daily_counts(spark, ticket_raw, raw_batches):
     return counts
 
 
-def run_daily(spark, raw, batches, folder):
+def run_daily(spark, raw, batches, folder, step=1):
     zone, out, ckpt = (os.path.join(folder, p) for p in ("raw", "out", "ckpt"))
-    for b in batch_ids(raw):
-        land_batches(raw.where(F.col("batch_id") == b), zone)
+    ids = batch_ids(raw)
+    for i in range(0, len(ids), step):
+        land_batches(raw.where(F.col("batch_id").isin(ids[i : i + step])), zone)
         start_daily_counts(spark, zone, batches, out, ckpt).awaitTermination()
     return {r["issue_date"]: r["n"] for r in daily_counts(spark, out).collect()}
 
 
+@pytest.mark.parametrize("step", [1, 3, 1000])
 @pytest.mark.parametrize("scale", ["sf_small", "odd_dir"])
-def test_daily_counts_match_replay(spark, scale, request, folder):
+def test_daily_counts_match_replay_however_deliveries_are_grouped(spark, scale, step, request, folder):
     inputs = load_inputs(spark, request.getfixturevalue(scale))
-    got = run_daily(spark, inputs.ticket_raw, inputs.raw_batches, folder)
+    got = run_daily(spark, inputs.ticket_raw, inputs.raw_batches, folder, step)
     assert got == replay_daily_counts(spark, inputs.ticket_raw, inputs.raw_batches)
 
 
-def test_watermark_boundary(spark, folder):
-    # Made-up feed: the second delivery holds one ticket exactly 30 days behind
-    # the first delivery's latest date (on time) and one 31 days behind (late),
-    # plus a repeat of an already counted ticket.
+@pytest.mark.parametrize("step", [1, 2])
+def test_watermark_boundary(spark, folder, step):
+    # Made-up feed: the first delivery, which has no watermark, holds a ticket dated
+    # 1969. The second holds one ticket exactly 30 days behind the first delivery's
+    # latest date (on time) and one 31 days behind (late), plus a repeat of an
+    # already counted ticket.
     raw = raw_rows(spark, [
+        (1, "O", "1969-12-31", "10:00", "X", "10", "SEDAN", "TRAFFIC"),
         (1, "A", "2024-03-31", "10:00", "X", "10", "SEDAN", "TRAFFIC"),
         (2, "B", "2024-03-01", "10:00", "X", "10", "SEDAN", "TRAFFIC"),
         (2, "C", "2024-02-29", "10:00", "X", "10", "SEDAN", "TRAFFIC"),
@@ -139,8 +134,8 @@ def test_watermark_boundary(spark, folder):
         [(1, "f1.csv", dt.datetime(2024, 4, 2), 1), (2, "f2.csv", dt.datetime(2024, 4, 3), 3)],
         "batch_id bigint, source_file string, landed_at timestamp_ntz, declared_rows bigint",
     )
-    got = run_daily(spark, raw, batches, folder)
-    assert got == {dt.date(2024, 3, 31): 1, dt.date(2024, 3, 1): 1}
+    got = run_daily(spark, raw, batches, folder, step)
+    assert got == {dt.date(1969, 12, 31): 1, dt.date(2024, 3, 31): 1, dt.date(2024, 3, 1): 1}
     assert got == replay_daily_counts(spark, raw, batches)
 
 
