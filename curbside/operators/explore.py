@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from curbside.functions.cleaning import clean_text
 from curbside.operators.revenue import revenue_sum
-from curbside.schema import UNKNOWN
+from curbside.schema import REVENUE_TYPE, UNKNOWN
+
+
+def _leaves(v: DataFrame, dims: list[str], *more: Column) -> DataFrame:
+    """Tickets aggregated by all of ``dims``; subtotals of these copy far fewer rows than the tickets are."""
+    return v.groupBy(*dims).agg(F.count(F.lit(1)).alias("n"), F.sum("fine_amount").alias("fines"), *more)
 
 
 def explore(v: DataFrame, dims: list[str], mode: str = "cube") -> DataFrame:
@@ -19,11 +24,14 @@ def explore(v: DataFrame, dims: list[str], mode: str = "cube") -> DataFrame:
     (no subtotals). grouping_id has bit 2**(len-1-i) set when dims[i] is
     rolled up; it is 0 for plain groups.
     """
-    grouped = {"cube": v.cube, "rollup": v.rollup, "group": v.groupBy}[mode](*dims)
+    leaves = _leaves(v, dims)
+    if mode == "group":
+        return leaves.select(*dims, F.lit(0).alias("grouping_id"), "n", F.coalesce("fines", F.lit(0)).cast(REVENUE_TYPE).alias("revenue"))
+    grouped = {"cube": leaves.cube, "rollup": leaves.rollup}[mode](*dims)
     return grouped.agg(
         F.grouping_id().cast("int").alias("grouping_id"),
-        F.count(F.lit(1)).alias("n"),
-        revenue_sum().alias("revenue"),
+        F.sum("n").alias("n"),
+        revenue_sum("fines").alias("revenue"),
     ).select(*dims, "grouping_id", "n", "revenue")
 
 
@@ -87,12 +95,13 @@ def dashboard_headline(v: DataFrame) -> DataFrame:
     aggregation over those counts picks the leaders (ties to the smallest value).
     """
     sets = [[d] for d in _HEADLINE_DIMS] + [[]]
-    counts = v.groupingSets(sets, *_HEADLINE_DIMS).agg(
+    leaves = _leaves(v, _HEADLINE_DIMS, F.min("issue_date").alias("first_date"), F.max("issue_date").alias("last_date"))
+    counts = leaves.groupingSets(sets, *_HEADLINE_DIMS).agg(
         F.grouping_id().alias("gid"),
-        F.count(F.lit(1)).alias("n"),
-        revenue_sum().alias("revenue"),
-        F.min("issue_date").alias("first_date"),
-        F.max("issue_date").alias("last_date"),
+        F.sum("n").alias("n"),
+        revenue_sum("fines").alias("revenue"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
     gid = F.col("gid")
 

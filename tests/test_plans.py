@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import re
 
-from curbside.plans import exploration, kpis, money
+from curbside.plans import exploration, incremental, kpis, money
+from curbside.sources.processed import read_processed, write_processed
+from curbside.sources.tables import load_inputs
 
 
 def executed(df) -> str:
@@ -67,3 +69,16 @@ def test_hot_vehicle_is_spread_before_its_distinct_counts(spark, sf_small):
     # The first shuffle is keyed by the vehicle and the counted value (date or code, in either order).
     keyed = re.findall(r"hashpartitioning\(plate_id#\d+, plate_state#\d+, ([^)]*)\)", plan)
     assert any("issue_date" in k and "violation_code" in k for k in keyed)
+
+
+def test_subtotals_copy_aggregated_rows_only(spark, sf_small):
+    plan = executed(exploration.explore_cube_area_agency(spark, sf_small))
+    assert re.search(r"Expand.*HashAggregate\(keys=\[area#\d+, agency#\d+\]", plan, re.DOTALL)
+
+
+def test_merge_reads_touched_years_only(spark, sf_small, tmp_path):
+    inputs = load_inputs(spark, sf_small)
+    write_processed(inputs.violations(), str(tmp_path))
+    stored = read_processed(spark, str(tmp_path))
+    merged = incremental.merged_years(stored, inputs.violations().where("issue_year = 2022"), [2022])
+    assert re.search(r"PartitionFilters: \[[^]]*issue_year#\d+ = 2022", executed(merged))
