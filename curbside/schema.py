@@ -36,13 +36,6 @@ RAW_SCHEMA = T.StructType(
     + [T.StructField(CORRUPT_RECORD, T.StringType(), True)]
 )
 
-# Schema used to parse one delivered CSV file: all text, no inference, plus
-# the column that receives malformed lines.
-DELIVERY_CSV_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in RAW_TEXT_COLUMNS]
-    + [T.StructField(CORRUPT_RECORD, T.StringType(), True)]
-)
-
 RAW_BATCHES_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType(), False),

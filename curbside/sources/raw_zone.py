@@ -9,27 +9,38 @@ each delivery would.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from curbside.schema import CORRUPT_RECORD, DELIVERY_CSV_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_COLUMNS
+from curbside.schema import CORRUPT_RECORD, RAW_COLUMNS, RAW_SCHEMA, RAW_TEXT_COLUMNS
 
 
 #: Quotes inside a field are doubled; an empty field is null and a quoted empty one is empty text.
 CSV_TEXT_OPTIONS = {"escape": '"', "emptyValue": "", "nullValue": "\u0000"}
 
 
-def read_delivery_csv(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """Read one delivered CSV file with the fixed all-text schema.
+def read_delivery_csv(
+    spark: SparkSession,
+    path: str,
+    batch_id: int,
+    header: Sequence[str] = RAW_TEXT_COLUMNS,
+    mapping: dict[str, str] | None = None,
+    formats: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read one delivered CSV file, all columns as text.
 
-    The header must name the schema's columns in order; a file whose header
-    does not match is refused when it is read. Malformed lines are kept, with
-    their text in ``corrupt_record``.
+    The file's header must name the columns of ``header`` in order; a file whose
+    header does not match is refused when it is read. Malformed lines are kept, with
+    their text in ``corrupt_record``. ``mapping`` and ``formats`` are those of
+    ``conform_columns``, for a feed with names, dates or times of its own.
     """
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in (*header, CORRUPT_RECORD)])
     rows = (
-        spark.read.schema(DELIVERY_CSV_SCHEMA)
+        spark.read.schema(schema)
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
@@ -38,15 +49,26 @@ def read_delivery_csv(spark: SparkSession, path: str, batch_id: int) -> DataFram
         .options(**CSV_TEXT_OPTIONS)
         .csv(path)
     )
-    return rows.select(F.lit(batch_id).cast("bigint").alias("batch_id"), *RAW_TEXT_COLUMNS, CORRUPT_RECORD)
+    own = mapping or {name: name for name in header}
+    return conform_columns(rows, {CORRUPT_RECORD: CORRUPT_RECORD, **own}, batch_id, formats)
+
 
+#: How the raw zone writes dates and times.
+RAW_FORMATS = {"issue_date": "yyyy-MM-dd", "issue_time": "HH:mm"}
 
-def conform_columns(source: DataFrame, mapping: dict[str, str], batch_id: int | None = None) -> DataFrame:
+
+def conform_columns(
+    source: DataFrame,
+    mapping: dict[str, str],
+    batch_id: int | None = None,
+    formats: dict[str, str] | None = None,
+) -> DataFrame:
     """Rename a feed's own columns to the raw zone's, as text, in raw zone order.
 
     ``mapping`` maps raw zone column names to the feed's names; raw columns the
-    feed does not have are added as nulls. Values are cast to text and are
-    otherwise left exactly as delivered.
+    feed does not have are added as nulls. ``formats`` gives the feed's patterns of
+    ``issue_date`` and ``issue_time``, such as ``MM/dd/yyyy``; what fits them is
+    rewritten the raw zone's way. All other values are left exactly as delivered.
     """
     cols = []
     for name in RAW_COLUMNS:
@@ -54,7 +76,11 @@ def conform_columns(source: DataFrame, mapping: dict[str, str], batch_id: int |
             value = F.lit(batch_id) if batch_id is not None else F.col(mapping.get(name, name))
             cols.append(value.cast("bigint").alias(name))
         elif name in mapping:
-            cols.append(F.col(mapping[name]).cast("string").alias(name))
+            text = F.col(mapping[name]).cast("string")
+            if name in (formats or {}):
+                read = F.try_to_timestamp(F.trim(text), F.lit(formats[name]))
+                text = F.coalesce(F.date_format(read, RAW_FORMATS[name]), text)
+            cols.append(text.alias(name))
         else:
             cols.append(F.lit(None).cast("string").alias(name))
     return source.select(*cols)

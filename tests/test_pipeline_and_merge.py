@@ -14,6 +14,7 @@ from curbside.plans import incremental
 from curbside.plans.pipeline import run_pipeline
 from curbside.sources.extracts import read_extract
 from curbside.sources.processed import read_processed
+from curbside.sources.raw_zone import read_delivery_csv
 from curbside.sources.sql import query_sql
 from curbside.sources.tables import load_inputs
 from golden import golden_fines, golden_sizes, raw_rows
@@ -193,3 +194,19 @@ def test_extracts_read_back_as_the_reports(spark, sf_small, folder):
         else:
             assert back.count() == counts[name] == df.count()
             assert back.select("violation_id").distinct().count() == df.count()
+
+
+def test_feed_with_its_own_header_and_formats(spark, folder):
+    # Made-up lines of a feed that names and writes things its own way; the last date is none.
+    path = os.path.join(folder, "feed.csv")
+    with open(path, "w") as f:
+        f.write("Summons,Date,Time,Code\nT1,05/31/2023,02:15 PM,10\nT2, 12/01/2023,12:05 AM,20\nT3,13/01/2023,01:00 AM,20\n")
+    mapping = {"violation_id": "Summons", "issue_date": "Date", "issue_time": "Time", "violation_code": "Code"}
+    formats = {"issue_date": "MM/dd/yyyy", "issue_time": "hh:mm a"}
+    raw = read_delivery_csv(spark, path, 7, ["Summons", "Date", "Time", "Code"], mapping, formats)
+    counts = run_pipeline(spark, raw, golden_fines(spark), golden_sizes(spark), folder, with_extracts=False)
+    assert (counts.n_raw, counts.n_rejected, counts.n_processed) == (3, 1, 2)
+    stored = read_processed(spark, f"{folder}/violations").orderBy("violation_id").collect()
+    assert [(r["violation_id"], str(r["issue_date"]), r["issue_hour"], r["batch_id"]) for r in stored] == [
+        ("T1", "2023-05-31", 14, 7), ("T2", "2023-12-01", 0, 7)
+    ]
