@@ -107,15 +107,25 @@ def keep_preferred(versions: DataFrame, *ties: Column) -> DataFrame:
     )
 
 
-def enrich(kept: DataFrame, fine_schedule: DataFrame, vehicle_sizes: DataFrame) -> DataFrame:
-    """Attach fines, size classes and calendar columns; return the table's columns."""
+def current_tickets(raw: DataFrame) -> DataFrame:
+    """The preferred version of every ticket, without the columns that lookups and calendar add."""
+    return keep_preferred(valid_versions(raw))
+
+
+def enrich(
+    kept: DataFrame,
+    fine_schedule: DataFrame,
+    vehicle_sizes: DataFrame,
+    columns: tuple[str, ...] = VIOLATION_COLUMNS,
+) -> DataFrame:
+    """Attach fines, size classes and calendar columns; return ``columns``, by default the table's."""
     out = attach_vehicle_size(attach_fines(kept, fine_schedule), vehicle_sizes)
-    return add_calendar(out).select(*VIOLATION_COLUMNS)
+    return add_calendar(out).select(*columns)
 
 
 def build_violations(raw: DataFrame, fine_schedule: DataFrame, vehicle_sizes: DataFrame) -> DataFrame:
     """The processed ticket table: valid, cleaned, one row per ticket, enriched."""
-    return enrich(keep_preferred(valid_versions(raw)), fine_schedule, vehicle_sizes)
+    return enrich(current_tickets(raw), fine_schedule, vehicle_sizes)
 
 
 def superseded_versions(raw: DataFrame) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from curbside.functions.cleaning import reject_reason
 from curbside.operators import explore, prepare, profiles, revenue
 from curbside.operators.distributions import distribution
-from curbside.sources.extracts import export_extracts
+from curbside.sources.extracts import export_extracts, export_parquet
 from curbside.sources.processed import read_processed, write_processed, write_quarantine
-from curbside.sources.raw_zone import land_batches, scan_raw, scan_raw_window
+from curbside.sources.raw_zone import feed_header, land_batches, read_delivery_csv, scan_raw, scan_raw_window
 from curbside.sources.sql import query_sql
 from curbside.sources.storage import new_run_folder
 from curbside.plans.violations_sql import over_violations
@@ -105,6 +105,29 @@ def run_pipeline(
     return counts
 
 
+def ingest_feed(
+    spark: SparkSession,
+    feed_dir: str,
+    mapping: dict[str, str],
+    fine_schedule: DataFrame,
+    vehicle_sizes: DataFrame,
+    out_dir: str,
+    formats: dict[str, str] | None = None,
+) -> RunCounts:
+    """Take a publisher's own CSV files through to the processed table.
+
+    ``feed_dir`` holds a ``batch_id=...`` folder per delivery. ``mapping`` gives the feed's
+    name of each raw zone column, and ``formats`` its date and time patterns; columns
+    that it does not name are ignored, and a feed that lacks one of them is refused. Deliveries
+    land in ``out_dir/raw``; the rest of ``out_dir`` is as ``run_pipeline`` leaves it.
+    """
+    header = feed_header(spark, feed_dir, mapping)
+    rows = read_delivery_csv(spark, feed_dir, None, header, mapping, formats, multi_line=True)
+    land_batches(rows, f"{out_dir}/raw")
+    raw = scan_raw(spark, f"{out_dir}/raw")
+    return run_pipeline(spark, raw, fine_schedule, vehicle_sizes, out_dir, with_extracts=False)
+
+
 # --- reports backed by a run -------------------------------------------------
 
 
@@ -124,6 +147,16 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_dashboard(spark, read_processed(spark, f"{out}/violations"), f"{out}/extracts")
 
 
+def export_parquet_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the same extracts as typed Parquet; the data dictionary, one row per extract and column."""
+    inputs = load_inputs(spark, data_dir)
+    out = new_run_folder(spark, "parquet-extracts")
+    run_pipeline(spark, inputs.ticket_raw, inputs.fine_schedule, inputs.vehicle_sizes, out, with_extracts=False)
+    v = read_processed(spark, f"{out}/violations")
+    reports = dashboard_reports(v)
+    return export_parquet(spark, {"violations": v, **reports}, f"{out}/extracts", small=set(reports))
+
+
 def land_raw_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every delivery of the folder's raw rows in a new raw zone and read it back."""
     zone = new_run_folder(spark, "raw-zone")

@@ -131,3 +131,22 @@ REGISTERED_VEHICLES_SCHEMA = T.StructType(
         T.StructField("n_vehicles", T.LongType()),
     ]
 )
+
+FINE_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_id", T.LongType()),
+        T.StructField("violation_code", T.StringType()),
+        T.StructField("effective_from", T.DateType()),
+        T.StructField("fine_amount", T.DecimalType(12, 2)),
+    ]
+)
+
+ACCOUNT_ENTRIES_SCHEMA = T.StructType(
+    [
+        T.StructField("entry_id", T.LongType()),
+        T.StructField("violation_id", T.StringType()),
+        T.StructField("entry_date", T.DateType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+    ]
+)

@@ -16,8 +16,13 @@ def write_processed(v: DataFrame, path: str, dynamic: bool = False) -> None:
     date range and date filters skip row groups; rows of a year are brought
     together before that, so that a year gets few files.
     """
-    rows = v.select(*VIOLATION_COLUMNS).hint("rebalance", "issue_year")
-    writer = rows.sortWithinPartitions("issue_year", "issue_date").write.mode("overwrite")
+    write_by_year(v.select(*VIOLATION_COLUMNS), path, dynamic)
+
+
+def write_by_year(rows: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Store ticket rows as ``write_processed`` does, whatever their other columns."""
+    together = rows.hint("rebalance", "issue_year")
+    writer = together.sortWithinPartitions("issue_year", "issue_date").write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:

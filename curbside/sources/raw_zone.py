@@ -26,17 +26,20 @@ CSV_TEXT_OPTIONS = {"escape": '"', "emptyValue": "", "nullValue": "\u0000"}
 def read_delivery_csv(
     spark: SparkSession,
     path: str,
-    batch_id: int,
+    batch_id: int | None,
     header: Sequence[str] = RAW_TEXT_COLUMNS,
     mapping: dict[str, str] | None = None,
     formats: dict[str, str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read one delivered CSV file, all columns as text.
 
     The file's header must name the columns of ``header`` in order; a file whose
     header does not match is refused when it is read. Malformed lines are kept, with
     their text in ``corrupt_record``. ``mapping`` and ``formats`` are those of
-    ``conform_columns``, for a feed with names, dates or times of its own.
+    ``conform_columns``, for a feed with names, dates or times of its own. Without a
+    ``batch_id``, ``path`` is a folder with one ``batch_id=...`` folder per delivery.
+    ``multi_line`` keeps line breaks within quotes; each file is then read by one task.
     """
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*header, CORRUPT_RECORD)])
     rows = (
@@ -45,7 +48,7 @@ def read_delivery_csv(
         .option("enforceSchema", False)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
         .options(**CSV_TEXT_OPTIONS)
         .csv(path)
     )
@@ -53,6 +56,19 @@ def read_delivery_csv(
     return conform_columns(rows, {CORRUPT_RECORD: CORRUPT_RECORD, **own}, batch_id, formats)
 
 
+class MissingFeedColumns(ValueError):
+    """A feed's header lacks columns that its mapping names."""
+
+
+def feed_header(spark: SparkSession, path: str, mapping: dict[str, str]) -> list[str]:
+    """Column names in the first line of a feed; refuses a feed that lacks a column of ``mapping``."""
+    names = [c for c in spark.read.option("header", True).csv(path).columns if c != "batch_id"]
+    missing = sorted(set(mapping.values()) - set(names))
+    if missing:
+        raise MissingFeedColumns(f"{path} lacks the columns {', '.join(missing)}")
+    return names
+
+
 #: How the raw zone writes dates and times.
 RAW_FORMATS = {"issue_date": "yyyy-MM-dd", "issue_time": "HH:mm"}
 

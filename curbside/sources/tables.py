@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from curbside.operators.prepare import build_violations
 from curbside.schema import (
+    ACCOUNT_ENTRIES_SCHEMA,
+    FINE_CHANGES_SCHEMA,
     FINE_SCHEDULE_SCHEMA,
     RAW_BATCHES_SCHEMA,
     RAW_COLUMNS,
@@ -53,6 +55,14 @@ def read_registered_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "registered_vehicles", REGISTERED_VEHICLES_SCHEMA)
 
 
+def read_fine_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fine_changes", FINE_CHANGES_SCHEMA)
+
+
+def read_account_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "account_entries", ACCOUNT_ENTRIES_SCHEMA)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The input tables of one data folder."""

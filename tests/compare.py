@@ -10,7 +10,7 @@ import os
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("ticket_raw", "raw_batches", "fine_schedule", "vehicle_sizes", "registered_vehicles")
+TABLES = ("ticket_raw", "raw_batches", "fine_schedule", "vehicle_sizes", "registered_vehicles", "fine_changes", "account_entries")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from curbside.plans import audits, exploration, incremental, kpis, money, pipeline
+from curbside.plans import accounts, audits, exploration, history, incremental, kpis, money, pipeline
 from curbside.plans.violations_sql import VIOLATIONS_SQL
 
 CASES = {
@@ -64,6 +64,7 @@ CASES = {
     "fine_frequency_corr": (money.fine_frequency_corr, money.FINE_FREQUENCY_CORRELATION_SQL),
     "revenue_pareto_by_code": (money.revenue_pareto_by_code, money.REVENUE_PARETO_BY_CODE_SQL),
     "unpriced_codes_report": (money.unpriced_codes_report, money.UNPRICED_CODES_SQL),
+    "fine_change_impact": (accounts.fine_change_impact, accounts.FINE_CHANGE_IMPACT_SQL),
     "explore_cube_area_agency": (exploration.explore_cube_area_agency, exploration.CUBE_AREA_AGENCY_SQL),
     "explore_rollup_calendar": (exploration.explore_rollup_calendar, exploration.ROLLUP_CALENDAR_SQL),
     "slice_violations": (exploration.slice_violations, exploration.SLICE_SQL),
@@ -98,6 +99,9 @@ def test_odd_rows(spark, odd_dir, name):
 
 SINK_CASES = {
     "build_violations": (pipeline.build_violations, VIOLATIONS_SQL),
+    "build_ticket_accounts": (accounts.build_ticket_accounts, accounts.TICKET_ACCOUNTS_SQL),
+    "revenue_collection_curve": (accounts.revenue_collection_curve, accounts.COLLECTION_CURVE_SQL),
+    "build_ticket_history": (history.build_ticket_history, history.TICKET_HISTORY_SQL),
     "merge_new_batches": (incremental.merge_new_batches, VIOLATIONS_SQL),
     "land_raw_batches": (pipeline.land_raw_batches, pipeline.LANDED_RAW_SQL),
     "scan_raw_window": (pipeline.scan_raw_window_report, pipeline.RAW_IN_LANDING_WINDOW_SQL),
