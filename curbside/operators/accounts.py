@@ -61,20 +61,22 @@ def usable_entries(entries: DataFrame) -> DataFrame:
     return entries.where(entry_fault().isNull()).withColumn("violation_id", clean_id("violation_id"))
 
 
-def ticket_accounts(tickets: DataFrame, fine_changes: DataFrame, entries: DataFrame) -> DataFrame:
+def ticket_accounts(tickets: DataFrame, fine_changes: DataFrame, entries: DataFrame, *more: str) -> DataFrame:
     """One account per ticket: fine in force, sums of bookings by kind, and the balance.
 
-    A balance below zero means that more was paid than owed.
+    A balance below zero means that more was paid than owed. ``more`` names columns of
+    ``tickets`` to keep behind these.
     """
     booked = usable_entries(entries).groupBy("violation_id").agg(
         *[F.sum(F.when(F.col("kind") == kind, F.col("amount"))).alias(name) for name, kind in BOOKING_KINDS.items()]
     )
-    fined = attach_fine_in_force(tickets.select("violation_id", "issue_date", "violation_code"), fine_changes)
+    needed = dict.fromkeys(["violation_id", "issue_date", "violation_code", *more])
+    fined = attach_fine_in_force(tickets.select(*needed), fine_changes)
     settled = fined.join(booked, "violation_id", "left").withColumns({c: _money(F.col(c)) for c in BOOKING_KINDS})
     owed = _money(F.col("fine")) + F.col("penalties") - F.col("reductions")
     balance = owed - F.col("payments") + F.col("refunds")
     return settled.select(
-        "violation_id", "issue_date", "fine", *BOOKING_KINDS, balance.cast(REVENUE_TYPE).alias("balance")
+        "violation_id", "issue_date", "fine", *BOOKING_KINDS, balance.cast(REVENUE_TYPE).alias("balance"), *more
     )
 
 
@@ -116,6 +118,26 @@ def collection_curve(accounts: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def appeal_outcomes(accounts: DataFrame, *by: str) -> DataFrame:
+    """How often tickets are reduced at a hearing, by the given columns of the accounts.
+
+    ``n_reduced`` counts tickets with any reduction and ``n_cancelled`` those reduced by
+    all that was assessed; ``share_reduced`` is the reduced part of all ``n`` tickets.
+    """
+    assessed = _money(F.col("fine")) + F.col("penalties")
+    reduced = F.col("reductions") > 0
+    return (
+        accounts.groupBy(*by)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(reduced).alias("n_reduced"),
+            F.count_if(reduced & (F.col("reductions") >= assessed)).alias("n_cancelled"),
+            F.sum("reductions").cast(REVENUE_TYPE).alias("reductions"),
+        )
+        .withColumn("share_reduced", F.col("n_reduced") / F.col("n"))
+    )
+
+
 def fine_changes_in_effect(fine_changes: DataFrame) -> DataFrame:
     """Dates on which a code's fine became another: ``old_fine`` and ``new_fine``.
 

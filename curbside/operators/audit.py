@@ -80,11 +80,11 @@ AUDITED_FIELDS = (
 def correction_audit(ticket_raw: DataFrame) -> DataFrame:
     """Tickets that arrived in two or more distinct versions, and what changed.
 
-    Exact repeats are collapsed first (one row per ticket and version), which
-    the partial aggregate does before the shuffle; the per-ticket step then sees
-    only distinct versions.
+    Rows are brought together by ticket once. Exact repeats collapse there, to one
+    row per ticket and version, and the per-ticket step needs no further shuffle. A
+    ticket has no more rows than were delivered for it.
     """
-    versions = valid_versions(ticket_raw).drop("batch_id")
+    versions = valid_versions(ticket_raw).drop("batch_id").repartition("violation_id")
     version_cols = [c for c in versions.columns if c != "violation_id"]
     distinct_versions = versions.groupBy("violation_id", *version_cols).agg(F.count(F.lit(1)).alias("_n"))
     aggs = [F.count(F.lit(1)).alias("n_versions")]

@@ -50,6 +50,18 @@ def fine_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def appeal_outcomes_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tickets don't hold: reductions granted at hearings, per violation code and agency."""
+    by = ("violation_code", "agency")
+    accounts = acc.ticket_accounts(
+        current_tickets(read_ticket_raw(spark, data_dir)),
+        read_fine_changes(spark, data_dir),
+        read_account_entries(spark, data_dir),
+        *by,
+    )
+    return acc.appeal_outcomes(accounts, *by)
+
+
 _ACCOUNTS = """
 entries AS (
   SELECT nullif(upper(trim(violation_id)), '') AS violation_id, entry_date, kind, amount
@@ -90,6 +102,18 @@ def _over_accounts(body: str) -> str:
 
 TICKET_ACCOUNTS_SQL = _over_accounts("SELECT * FROM accounts")
 
+APPEAL_OUTCOMES_SQL = _over_accounts(
+    """
+SELECT v.violation_code, v.agency, count(*) AS n,
+  count(*) FILTER (WHERE a.reductions > 0) AS n_reduced,
+  count(*) FILTER (WHERE a.reductions > 0 AND a.reductions >= coalesce(a.fine, 0) + a.penalties) AS n_cancelled,
+  CAST(sum(a.reductions) AS DECIMAL(22, 2)) AS reductions,
+  count(*) FILTER (WHERE a.reductions > 0) / count(*) AS share_reduced
+FROM accounts a JOIN v ON v.violation_id = a.violation_id
+GROUP BY v.violation_code, v.agency
+"""
+)
+
 COLLECTION_CURVE_SQL = _over_accounts(
     """,
 paid AS (

@@ -52,6 +52,16 @@ def test_arrival_profile_shuffles_tickets_once(spark, sf_small):
     assert len(re.findall(r"hashpartitioning\(violation_id", plan)) == 1
 
 
+def test_tickets_are_shuffled_once_for_their_versions(spark, sf_small):
+    from curbside.operators.history import ticket_history
+    from curbside.plans import audits
+
+    inputs = load_inputs(spark, sf_small)
+    history = ticket_history(inputs.ticket_raw, inputs.fine_schedule, inputs.vehicle_sizes)
+    for df in (audits.correction_audit(spark, sf_small), history):
+        assert len(re.findall(r"Exchange hashpartitioning\(violation_id", executed(df))) == 1
+
+
 def test_repeated_subplans_are_reused(spark, sf_small):
     plan = executed(kpis.top_fined_plates(spark, sf_small))
     assert "ReusedExchange" in plan

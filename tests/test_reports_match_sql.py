@@ -64,6 +64,7 @@ CASES = {
     "fine_frequency_corr": (money.fine_frequency_corr, money.FINE_FREQUENCY_CORRELATION_SQL),
     "revenue_pareto_by_code": (money.revenue_pareto_by_code, money.REVENUE_PARETO_BY_CODE_SQL),
     "unpriced_codes_report": (money.unpriced_codes_report, money.UNPRICED_CODES_SQL),
+    "appeal_outcomes_by_code": (accounts.appeal_outcomes_by_code, accounts.APPEAL_OUTCOMES_SQL),
     "fine_change_impact": (accounts.fine_change_impact, accounts.FINE_CHANGE_IMPACT_SQL),
     "explore_cube_area_agency": (exploration.explore_cube_area_agency, exploration.CUBE_AREA_AGENCY_SQL),
     "explore_rollup_calendar": (exploration.explore_rollup_calendar, exploration.ROLLUP_CALENDAR_SQL),
