@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 from curbside.operators import prepare
 from curbside.schema import VIOLATION_COLUMNS, VIOLATIONS_SCHEMA
 from curbside.sources.processed import read_processed, write_processed, write_quarantine
+from curbside.sources.raw_zone import land_batches, scan_raw
 from curbside.sources.storage import new_run_folder
 from curbside.sources.tables import load_inputs
 
@@ -186,7 +187,7 @@ def monthly_runs(raw_batches: DataFrame, first_cutoff: date | str) -> list[tuple
 
 
 def rows_landed(ticket_raw: DataFrame, raw_batches: DataFrame, start: str | None, end: str) -> DataFrame:
-    """Raw rows of the deliveries landed in ``[start, end)``."""
+    """Raw rows of the deliveries landed in ``[start, end)``; of a raw zone, only their partitions are read."""
     landed = F.col("landed_at")
     cond = landed < F.lit(end).cast("timestamp_ntz")
     if start is not None:
@@ -219,8 +220,12 @@ def merge_all(
 
 
 def merge_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the table by monthly merges of the folder's deliveries; return it."""
+    """Build the table by monthly merges of the folder's deliveries; return it.
+
+    The deliveries are landed in a raw zone first, so that each merge reads only its own.
+    """
     inputs = load_inputs(spark, data_dir)
-    root = new_run_folder(spark, "merged")
-    merge_all(spark, root, inputs.ticket_raw, inputs.raw_batches, inputs.fine_schedule, inputs.vehicle_sizes)
+    root, zone = new_run_folder(spark, "merged"), new_run_folder(spark, "raw-zone")
+    land_batches(inputs.ticket_raw, zone)
+    merge_all(spark, root, scan_raw(spark, zone), inputs.raw_batches, inputs.fine_schedule, inputs.vehicle_sizes)
     return read_processed(spark, processed_path(root))

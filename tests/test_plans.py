@@ -6,6 +6,7 @@ import re
 
 from curbside.plans import exploration, incremental, kpis, money
 from curbside.sources.processed import read_processed, write_processed
+from curbside.sources.raw_zone import land_batches, scan_raw
 from curbside.sources.tables import load_inputs
 
 
@@ -86,6 +87,13 @@ def test_subtotals_copy_aggregated_rows_only(spark, sf_small):
     assert re.search(r"Expand.*HashAggregate\(keys=\[area#\d+, agency#\d+\]", plan, re.DOTALL)
 
 
+def test_merge_reads_its_own_deliveries_only(spark, sf_small, tmp_path):
+    inputs = load_inputs(spark, sf_small)
+    land_batches(inputs.ticket_raw, str(tmp_path))
+    landed = incremental.rows_landed(scan_raw(spark, str(tmp_path)), inputs.raw_batches, "2022-01-01", "2023-01-01")
+    assert "dynamicpruningexpression(batch_id" in executed(landed)
+
+
 def test_merge_reads_touched_years_only(spark, sf_small, tmp_path):
     inputs = load_inputs(spark, sf_small)
     write_processed(inputs.violations(), str(tmp_path))
