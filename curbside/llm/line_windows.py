@@ -1,9 +1,11 @@
-"""Removing passages that repeat across documents, line by line.
-
-Every three consecutive lines form a window, and windows overlap. A window that
-occurs more than once anywhere in the corpus keeps its first occurrence; the
-lines under its later occurrences are removed, so a long repeated passage goes
-as a whole while a single common line stays.
+"""Removing passages that repeat across documents, sentence by sentence.
+
+Lines are cut at sentence ends, so that passages within a long line count too.
+Every three consecutive sentences form a window, and windows overlap. A shorter
+document is one window as a whole. A window that occurs more than once anywhere
+in the corpus keeps its first occurrence; the sentences under its later
+occurrences are removed, so a long repeated passage goes as a whole while a
+single common sentence stays.
 """
 
 from __future__ import annotations
@@ -13,64 +15,75 @@ from pyspark.sql import functions as F
 
 from curbside.llm.corpus import WORD, read_corpus, store
 
-WINDOW_LINES = 3
+WINDOW_SENTENCES = 3
+#: The space after a sentence. Full stops after initials and in "e.g." end none.
+SENTENCE_END = r"""(?<=[^\s.]{2}\.|[!?]|[.!?]["'”’»)]) """
 
 
-def line_windows(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """``(doc_id, start, high, low)``: a 128-bit hash of each window of consecutive lines.
+def line_windows(docs: DataFrame, window_sentences: int = WINDOW_SENTENCES) -> DataFrame:
+    """``(doc_id, start, high, low)``: a 128-bit hash of each window of consecutive sentences.
 
-    ``start`` counts lines from 0. Windows of blank lines only are left out.
+    ``start`` counts sentences from 0. Windows without a word are left out.
     """
-    lines = docs.select("doc_id", _lines(F.col("text")).alias("lines")).where(F.size("lines") >= window_lines)
-    shifted = [F.slice("lines", i + 1, F.size("lines") - (window_lines - 1)).alias(f"line{i}") for i in range(window_lines)]
-    windows = lines.select("doc_id", F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
-    parts = [F.col(f"window.line{i}") for i in range(window_lines)]
-    has_word = parts[0].rlike(WORD)
-    for part in parts[1:]:
-        has_word = has_word | part.rlike(WORD)
-    return windows.where(has_word).select(
-        "doc_id", "start", F.xxhash64(*parts).alias("high"), F.xxhash64(F.lit(window_lines), *parts).alias("low")
+    sentences = docs.select("doc_id", _sentences(F.col("text")).text.alias("sentences"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("sentences") - window_sentences, F.lit(0)))
+    windows = sentences.select("doc_id", F.posexplode(F.transform(starts, lambda i: F.slice("sentences", i + 1, window_sentences))).alias("start", "window"))
+    return windows.where(F.exists("window", lambda s: s.rlike(WORD))).select(
+        "doc_id", "start", F.xxhash64("window").alias("high"), F.xxhash64(F.size("window"), "window").alias("low")
     )
 
 
-def remove_repeated_windows(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
-    """Each document without later occurrences of repeated line windows.
+def remove_repeated_windows(docs: DataFrame, window_sentences: int = WINDOW_SENTENCES) -> DataFrame:
+    """Each document without later occurrences of repeated windows of sentences.
 
-    Returns ``(doc_id, n_lines, n_removed, text)``. The first occurrence of a
-    window is the one with the smallest ``doc_id``, then the smallest line
-    number; occurrences may overlap, within one document too.
+    Returns ``(doc_id, n_lines, n_removed, text)``; ``n_removed`` counts the lines
+    that lost all or some of their sentences. The first occurrence of a window is
+    the one with the smallest ``doc_id``, then the smallest position; occurrences
+    may overlap, within one document too.
 
-    Lines end at a line feed, which the last one may lack. A null text gives no
-    lines and an empty text; documents shorter than a window are kept whole.
-    Rows that share a ``doc_id`` count as one occurrence and lose the same line
-    numbers; a null ``doc_id`` is an id of its own and comes first. No rows give no rows.
+    Lines end at a line feed, which the last one may lack; sentences end there or
+    at a space after their closing mark. What stays keeps its line feeds and spaces.
+    A null text gives no lines and an empty text. Of equal documents shorter than a
+    window, the later ones lose their whole text.
+    Rows that share a ``doc_id`` count as one occurrence and lose the same
+    sentences; a null ``doc_id`` is an id of its own and comes first. No rows give no rows.
     Other columns of ``docs`` are ignored, whatever their names.
     """
-    windows = store(line_windows(docs, window_lines), "line-windows")
+    windows = store(line_windows(docs, window_sentences), "line-windows")
     first = F.min(F.struct("doc_id", "start")).alias("first")
     repeated = windows.groupBy("high", "low").agg(first, F.count("*").alias("n")).where("n > 1")
     later = windows.join(repeated, ["high", "low"]).where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
     starts = later.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("start").alias("starts"))
 
-    lines = docs.select("doc_id", "text").join(starts, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    lines = lines.select("doc_id", F.col("text").isNull().alias("is_null"), _lines(F.col("text")).alias("lines"), "starts")
-    covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + (window_lines - 1))))
-    positions = F.sequence(F.lit(0), F.size("lines") - 1)
-    kept = F.when(F.col("starts").isNull(), positions).otherwise(F.array_except(positions, covered))
-    result = lines.select("doc_id", "is_null", "lines", kept.alias("kept"))
-    n_lines = F.when(F.col("is_null"), 0).otherwise(F.size("lines"))
+    found = docs.select("doc_id", "text").join(starts, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    found = found.select("doc_id", F.col("text").isNull().alias("is_null"), _sentences(F.col("text")).alias("sentences"), "starts")
+    last = F.size("sentences") - 1
+    covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, F.least(s + (window_sentences - 1), last))))
+    covered = F.coalesce(F.array_distinct(covered), F.expr("CAST(array() AS array<int>)"))
+    result = found.select("doc_id", "is_null", "sentences", covered.alias("covered"))
+    result = result.select("*", F.array_except(F.sequence(F.lit(0), last), "covered").alias("kept"))
+
+    def line(i: Column) -> Column:
+        return F.get("sentences", i).line
+
+    def with_separator(i: Column, place: Column) -> Column:
+        same_line = line(i) == line(F.get("kept", place - 1))
+        return F.concat(F.when(place == 0, "").when(same_line, " ").otherwise("\n"), F.get("sentences", i).text)
+
     return result.select(
         "doc_id",
-        n_lines.cast("long").alias("n_lines"),
-        (F.size("lines") - F.size("kept")).cast("long").alias("n_removed"),
-        F.array_join(F.transform("kept", lambda i: F.get("lines", i)), "\n").alias("text"),
+        F.when(F.col("is_null"), 0).otherwise(line(last) + 1).cast("long").alias("n_lines"),
+        F.size(F.array_distinct(F.transform("covered", line))).cast("long").alias("n_removed"),
+        F.array_join(F.transform("kept", with_separator), "").alias("text"),
     )
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
+def _sentences(text: Column) -> Column:
+    """The sentences of a text in order, as ``(line, text)`` without the separator after them."""
+    lines = F.split(F.coalesce(text, F.lit("")), "\n")
+    return F.flatten(F.transform(lines, lambda line, i: F.transform(F.split(line, SENTENCE_END), lambda s: F.struct(i.alias("line"), s.alias("text")))))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus without later occurrences of repeated three-line windows."""
+    """The corpus without later occurrences of repeated windows of three sentences."""
     return remove_repeated_windows(read_corpus(spark, data_dir, "documents"))

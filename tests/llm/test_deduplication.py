@@ -124,15 +124,24 @@ def test_line_windows_match_brute_force(corpus):
     seen, want = set(), {}
     for i, text in rows:
         lines, covered = (text or "").split("\n"), set()
-        for k in range(len(lines) - 2):
+        for k in range(max(1, len(lines) - 2)):
             window = tuple(lines[k : k + 3])
             if any(line.strip() for line in window):
-                covered |= {k, k + 1, k + 2} if window in seen else set()
+                covered |= set(range(k, k + len(window))) if window in seen else set()
                 seen.add(window)
         want[i] = (len(covered), "\n".join(line for k, line in enumerate(lines) if k not in covered))
     assert {r.doc_id: (r.n_removed, r.text) for r in remove_repeated_windows(corpus(rows)).collect()} == want
 
 
+def test_repeats_within_lines_and_short_documents_are_removed(corpus):
+    passage = "The first one. Is this the second? It is! By J. R. R. Doe."
+    rows = [(1, passage), (2, "Before it. " + passage + " After it.\nEnd."), (3, "Two lines.\nIn all"), (4, "Two lines.\nIn all"), (5, "Two lines.")]
+    rows += [(6, "J. R. R. Roe wrote  this.  And that. \n"), (7, "J. R. R. Poe")]
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in remove_repeated_windows(corpus(rows)).collect()}
+    want = {i: (text.count("\n") + 1, 0, text) for i, text in rows}
+    assert got == want | {2: (2, 1, "Before it. After it.\nEnd."), 4: (2, 2, "")}
+
+
 def test_line_windows_of_odd_and_no_rows(corpus, odd_rows):
     assert remove_repeated_windows(corpus(odd_rows)).count() == len(odd_rows)
     assert remove_repeated_windows(corpus([])).count() == 0
