@@ -7,7 +7,9 @@ filling one shard after the other to the brim uses no more shards than there are
 
 The driver never sees all groups. It starts from the total sizes of a thousand
 ranges of hashes, which bound the capacity and where cuts may fall, and asks
-for finer totals of only those ranges until each possible cut is known.
+for finer totals of only those ranges until each possible cut is known. Groups
+above a thousandth of the total size are ranges of their own from the start:
+hidden among others, one would leave the bounds so wide that cuts may fall anywhere.
 """
 
 from __future__ import annotations
@@ -22,16 +24,28 @@ from curbside.llm.corpus import new_name, read_corpus, store
 
 RANGE_BITS = 10
 BIN_ROWS = 20_000
+#: A group above one part in so many of the total size is a range of its own.
+LARGE_PARTS = 1_000
+#: The finer totals asked for at once, in bits, unless more ranges than half of that are open.
+ROUND_BITS = 16
 
 
 @dataclass(frozen=True)
 class Ranges:
-    """Ranges of hashes in order: first hash, width in bits, total size and number of groups."""
+    """Ranges of hashes in order: first hash held, width in bits, total size and number of groups.
+
+    ``part`` tells ranges apart that a large group divides.
+    """
 
     start: np.ndarray
     bits: np.ndarray
     size: np.ndarray
     groups: np.ndarray
+    part: np.ndarray
+
+    @staticmethod
+    def of(rows: list[tuple[int, int, int, int, int]]) -> Ranges:
+        return Ranges(*(np.array([row[i] for row in rows], dtype=object) for i in range(5)))
 
 
 def _fill(ranges: Ranges, ends: np.ndarray, capacity: int, shards: int, split: bool) -> list[int] | None:
@@ -71,8 +85,9 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
     that stay empty start behind the largest 64-bit hash.
     """
     top = 64 - RANGE_BITS
-    finer = _totals(groups, top)
-    ranges = Ranges(*(np.array([row[i] for row in finer], dtype=object) for i in range(4)))
+    groups = _with_parts(groups, top)
+    rows = _totals(groups, top)
+    ranges = Ranges.of(rows)
     while len(ranges.start):
         ends = np.cumsum(ranges.size.astype(np.int64))
         low, high = (_least_capacity(ranges, ends, shards, split) for split in (True, False))
@@ -87,12 +102,15 @@ def shard_starts(groups: DataFrame, shards: int) -> list[int]:
         for a, b in zip(first, last, strict=True):
             open_ |= (begins <= b) & (ends >= a)
         open_ &= ranges.groups > 1
-        rows = [row for row, again in zip(zip(ranges.start, ranges.bits, ranges.size, ranges.groups, strict=True), open_, strict=True) if not again]
-        for bits in sorted(set(ranges.bits[open_])):
-            inside = [int(s) >> int(bits) for s in ranges.start[open_ & (ranges.bits == bits)]]
-            rows += _totals(groups.where(F.shiftright("hash", int(bits)).isin(inside)), max(0, int(bits) - RANGE_BITS))
-        rows.sort(key=lambda row: row[0])
-        ranges = Ranges(*(np.array([row[i] for row in rows], dtype=object) for i in range(4)))
+        step = min(RANGE_BITS, max(1, ROUND_BITS - int(open_.sum()).bit_length()))
+        again = [row for row, is_open in zip(rows, open_, strict=True) if is_open]
+        rows = [row for row, is_open in zip(rows, open_, strict=True) if not is_open]
+        for bits in sorted({row[1] for row in again}):
+            inside = {(row[0] >> bits, row[4]) for row in again if row[1] == bits}
+            finer = _totals(groups.where(F.shiftright("hash", bits).isin(sorted({i for i, _ in inside}))), max(0, bits - step))
+            rows += [row for row in finer if (row[0] >> bits, row[4]) in inside]
+        rows.sort()
+        ranges = Ranges.of(rows)
     return [1 << 63] * (shards - 1)
 
 
@@ -109,10 +127,22 @@ def _reach(ranges: Ranges, ends: np.ndarray, capacity: int, shards: int, split:
     return cuts
 
 
-def _totals(groups: DataFrame, bits: int) -> list[tuple[int, int, int, int]]:
-    """Total size and number of groups for each range of hashes that agree above ``bits``."""
-    totals = groups.groupBy(F.shiftright("hash", bits).alias("range")).agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-    return sorted((row["range"] << bits, bits, int(row["size"]), row["n"]) for row in totals.collect())
+def _with_parts(groups: DataFrame, bits: int) -> DataFrame:
+    """The groups with their ``part`` of the range that agrees above ``bits``.
+
+    Parts follow the order of hashes; each large group is one by itself.
+    """
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    large = groups.where(F.col("size") > total // LARGE_PARTS).groupBy(F.shiftright("hash", bits).alias("range")).agg(F.collect_list("hash").alias("large"))
+    joined = groups.join(F.broadcast(large), F.shiftright("hash", bits) == F.col("range"), "left")
+    before, up_to = F.filter("large", lambda h: h < F.col("hash")), F.filter("large", lambda h: h <= F.col("hash"))
+    return joined.select("hash", "size", F.when(F.col("large").isNull(), 0).otherwise(F.size(before) + F.size(up_to)).alias("part"))
+
+
+def _totals(groups: DataFrame, bits: int) -> list[tuple[int, int, int, int, int]]:
+    """A row of ``Ranges`` for each range of hashes that agree above ``bits``, and part of it."""
+    totals = groups.groupBy(F.shiftright("hash", bits).alias("range"), "part").agg(F.min("hash").alias("first"), F.sum("size").alias("size"), F.count("*").alias("n"))
+    return sorted((row["first"], bits, int(row["size"]), row["n"], row["part"]) for row in totals.collect())
 
 
 def _text_hash() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import bisect
 import os
 import random
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from curbside.llm import sharding
 from curbside.llm.mixing import copies_to_take, mix
 from curbside.llm.sharding import assign_shards, shard_starts, with_slots
 from curbside.llm.tokens import VOCABULARY, count_tokens, load_encoding, section_counts
@@ -42,9 +44,12 @@ def test_mix_of_odd_and_no_rows(corpus, odd_rows):
     assert mix(corpus([])).count() == 0
 
 
-def test_largest_shard_is_as_small_as_possible(spark):
+@pytest.mark.parametrize(("n", "large"), [(3000, []), (30_000, [3_000_000]), (30_000, [700_000, 900_000, 800_000])])
+def test_largest_shard_is_as_small_as_possible(spark, monkeypatch, n, large):
     rng = random.Random(2)
-    groups = sorted((rng.randint(-(1 << 63), (1 << 63) - 1), rng.choice([1, 5, 40, 900])) for _ in range(3000))
+    groups = sorted((rng.randint(-(1 << 63), (1 << 63) - 1), size) for size in [*(rng.choice([1, 5, 40, 900]) for _ in range(n)), *large])
+    seen, totals = [], sharding._totals
+    monkeypatch.setattr(sharding, "_totals", lambda *args: seen.extend(found := totals(*args)) or found)
 
     def fits(capacity: int) -> bool:
         shards, filled = 1, 0
@@ -52,14 +57,16 @@ def test_largest_shard_is_as_small_as_possible(spark):
             if filled + size > capacity:
                 shards, filled = shards + 1, 0
             filled += size
-        return shards <= 8
+        return shards <= 8 and capacity >= max(size for _, size in groups)
 
-    best = next(c for c in range(sum(s for _, s in groups) // 8, 1 << 30) if fits(c))
+    best = bisect.bisect_left(range(1 << 30), True, key=fits)
     starts = shard_starts(spark.createDataFrame(groups, "hash long, size long"), 8)
     sizes = [0] * 8
     for value, size in groups:
         sizes[sum(value >= s for s in starts)] += size
     assert max(sizes) == best
+    # Large groups don't make the driver fetch most of the others.
+    assert n < 10_000 or len(seen) < n / 2
 
 
 def test_shards_of_odd_and_no_rows(corpus, odd_rows):
