@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbside.llm.corpus import WORD, read_corpus, store
+from curbside.llm.corpus import new_name, read_corpus, store, with_row_key
 
 WINDOW_SENTENCES = 3
 #: The space after a sentence. Full stops after initials and in "e.g." end none.
-SENTENCE_END = r"""(?<=[^\s.]{2}\.|[!?]|[.!?]["'”’»)]) """
+SENTENCE_END = r""" (?<=\W )(?<=(?:[^\s.]{2}\.|[!?]|[.!?]["'”’»)]) )"""
 
 
 def line_windows(docs: DataFrame, window_sentences: int = WINDOW_SENTENCES) -> DataFrame:
@@ -28,7 +28,7 @@ def line_windows(docs: DataFrame, window_sentences: int = WINDOW_SENTENCES) -> D
     sentences = docs.select("doc_id", _sentences(F.col("text")).text.alias("sentences"))
     starts = F.sequence(F.lit(0), F.greatest(F.size("sentences") - window_sentences, F.lit(0)))
     windows = sentences.select("doc_id", F.posexplode(F.transform(starts, lambda i: F.slice("sentences", i + 1, window_sentences))).alias("start", "window"))
-    return windows.where(F.exists("window", lambda s: s.rlike(WORD))).select(
+    return windows.where(F.exists("window", lambda s: F.ltrim(s, F.lit(" \t\n\x0b\x0c\r")) != "")).select(
         "doc_id", "start", F.xxhash64("window").alias("high"), F.xxhash64(F.size("window"), "window").alias("low")
     )
 
@@ -38,30 +38,35 @@ def remove_repeated_windows(docs: DataFrame, window_sentences: int = WINDOW_SENT
 
     Returns ``(doc_id, n_lines, n_removed, text)``; ``n_removed`` counts the lines
     that lost all or some of their sentences. The first occurrence of a window is
-    the one with the smallest ``doc_id``, then the smallest position; occurrences
-    may overlap, within one document too.
+    the one with the smallest integer ``doc_id``, then the smallest position;
+    occurrences may overlap, within one document too.
 
     Lines end at a line feed, which the last one may lack; sentences end there or
     at a space after their closing mark. What stays keeps its line feeds and spaces.
     A null text gives no lines and an empty text. Of equal documents shorter than a
     window, the later ones lose their whole text.
-    Rows that share a ``doc_id`` count as one occurrence and lose the same
-    sentences; a null ``doc_id`` is an id of its own and comes first. No rows give no rows.
+    Each row is a document of its own. Where a ``doc_id`` is null or repeated, the
+    order of the rows decides which occurrence is first. No rows give no rows.
     Other columns of ``docs`` are ignored, whatever their names.
     """
-    windows = store(line_windows(docs, window_sentences), "line-windows")
+    key = new_name("key")
+    docs = with_row_key(docs.select("doc_id", "text"), key)
+    windows = store(line_windows(docs.select(F.col(key).alias("doc_id"), "text"), window_sentences), "line-windows")
     first = F.min(F.struct("doc_id", "start")).alias("first")
-    repeated = windows.groupBy("high", "low").agg(first, F.count("*").alias("n")).where("n > 1")
-    later = windows.join(repeated, ["high", "low"]).where(~F.struct("doc_id", "start").eqNullSafe(F.col("first")))
+    # Stored, so that the join can spread the occurrences of a very common window over tasks.
+    repeated = store(windows.groupBy("high", "low").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"), "line-windows")
+    later = windows.join(repeated, ["high", "low"]).where(F.struct("doc_id", "start") != F.col("first"))
     starts = later.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("start").alias("starts"))
 
-    found = docs.select("doc_id", "text").join(starts, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    found = found.select("doc_id", F.col("text").isNull().alias("is_null"), _sentences(F.col("text")).alias("sentences"), "starts")
+    found = docs.join(starts, F.col(key) == F.col("id"), "left")
+    # Only texts that lose something are cut into sentences again.
+    found = found.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _n_lines(F.col("text")).alias("n_lines"), "starts")
+    found = found.select("*", F.when(F.col("starts").isNotNull(), _sentences(F.col("text"))).alias("sentences"))
     last = F.size("sentences") - 1
     covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, F.least(s + (window_sentences - 1), last))))
-    covered = F.coalesce(F.array_distinct(covered), F.expr("CAST(array() AS array<int>)"))
-    result = found.select("doc_id", "is_null", "sentences", covered.alias("covered"))
-    result = result.select("*", F.array_except(F.sequence(F.lit(0), last), "covered").alias("kept"))
+    result = found.select("doc_id", "text", "n_lines", "sentences", F.array_distinct(covered).alias("covered"))
+    kept = F.when(F.col("covered").isNotNull(), F.array_except(F.sequence(F.lit(0), last), "covered"))
+    result = result.select("*", kept.alias("kept"))
 
     def line(i: Column) -> Column:
         return F.get("sentences", i).line
@@ -70,14 +75,20 @@ def remove_repeated_windows(docs: DataFrame, window_sentences: int = WINDOW_SENT
         same_line = line(i) == line(F.get("kept", place - 1))
         return F.concat(F.when(place == 0, "").when(same_line, " ").otherwise("\n"), F.get("sentences", i).text)
 
+    is_whole = F.col("covered").isNull()
     return result.select(
         "doc_id",
-        F.when(F.col("is_null"), 0).otherwise(line(last) + 1).cast("long").alias("n_lines"),
-        F.size(F.array_distinct(F.transform("covered", line))).cast("long").alias("n_removed"),
-        F.array_join(F.transform("kept", with_separator), "").alias("text"),
+        "n_lines",
+        F.when(is_whole, 0).otherwise(F.size(F.array_distinct(F.transform("covered", line)))).cast("long").alias("n_removed"),
+        F.when(is_whole, F.col("text")).otherwise(F.array_join(F.transform("kept", with_separator), "")).alias("text"),
     )
 
 
+def _n_lines(text: Column) -> Column:
+    feeds = F.octet_length(text) - F.octet_length(F.translate(text, "\n", ""))
+    return F.coalesce(feeds + 1, F.lit(0)).cast("long")
+
+
 def _sentences(text: Column) -> Column:
     """The sentences of a text in order, as ``(line, text)`` without the separator after them."""
     lines = F.split(F.coalesce(text, F.lit("")), "\n")

@@ -142,6 +142,12 @@ def test_repeats_within_lines_and_short_documents_are_removed(corpus):
     assert got == want | {2: (2, 1, "Before it. After it.\nEnd."), 4: (2, 2, "")}
 
 
+def test_rows_with_one_id_lose_only_their_own_repeats(corpus):
+    rows = [(1, "a\nb\nc\nd"), (None, "a\nb\nc\nend"), (None, "Clean.\nOwn.\nText.\nKept."), (7, "x\ny\nz"), (7, "x\ny\nz")]
+    got = [r.text for r in remove_repeated_windows(corpus(rows).coalesce(1)).collect()]
+    assert sorted(got) == sorted([rows[0][1], "end", rows[2][1], "x\ny\nz", ""])
+
+
 def test_line_windows_of_odd_and_no_rows(corpus, odd_rows):
     assert remove_repeated_windows(corpus(odd_rows)).count() == len(odd_rows)
     assert remove_repeated_windows(corpus([])).count() == 0
