@@ -68,7 +68,7 @@ def tiles(item: np.ndarray, document: np.ndarray, pairs: np.ndarray, least: int)
 class Passages:
     """Benchmark items as word numbers, with an index of their seeds."""
 
-    ids: list[int]
+    ids: list[int | None]
     numbers: dict[bytes, int]
     items: list[np.ndarray]
     seeds: np.ndarray
@@ -77,7 +77,7 @@ class Passages:
     least: int
 
     @staticmethod
-    def of(rows: list[tuple[int, str]], least: int) -> Passages:
+    def of(rows: list[tuple[int | None, str]], least: int) -> Passages:
         numbers: dict[bytes, int] = {}
         ids, items = [], []
         for item_id, text in rows:
@@ -125,7 +125,8 @@ def _blocks(benchmark: DataFrame, least: int) -> Iterator[Passages]:
     blocks = -(-size // BLOCK_BYTES) or 1
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
     for block in range(blocks):
-        yield Passages.of(sorted({(r[0], r[1]) for r in rows.where(F.col("block") == block).collect() if r[0] is not None and r[1]}), least)
+        items = {(r[0], r[1]) for r in rows.where(F.col("block") == block).collect() if r[1]}
+        yield Passages.of(sorted(items, key=lambda item: (item[0] is None, item[0] or 0, item[1])), least)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_tile: int = LEAST_TILE, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
@@ -135,8 +136,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_tile: int = LEAST_TI
     at least ``least_tile`` words cover. Whole texts are searched.
 
     Null and empty texts hold nothing. Items with fewer words than a tile, or a
-    null id or text, can't be found; repeated items are found once. Repeated
-    documents are reported once each, null ids as null. An empty table on
+    null text, can't be found; repeated items are found once. Repeated documents
+    are reported once each. Null ids of either side are null. An empty table on
     either side gives no rows. Other columns are ignored, whatever their names.
     """
     sc, found = docs.sparkSession.sparkContext, []

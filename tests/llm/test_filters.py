@@ -71,6 +71,15 @@ def test_reordered_items_are_found_and_parts_are_not(spark, corpus):
     assert find_leaks(repeated, benchmark).count() == 0
 
 
+def test_items_without_an_id_are_found(spark, corpus):
+    rng = random.Random(4)
+    items = [words(rng, 20), words(rng, 20)]
+    docs = corpus([(1, "so " + items[0]), (2, "so " + items[1]), (3, words(rng, 30))])
+    benchmark = spark.createDataFrame([(None, items[0]), (5, items[1]), (None, None)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(1, None), (2, 5)}
+    assert [r.doc_id for r in without_leaks(docs, benchmark).collect()] == [3]
+
+
 def test_leaks_of_odd_and_no_rows(spark, corpus, odd_rows):
     benchmark = spark.createDataFrame([(1, odd_rows[-1][1])], "item_id long, text string")
     assert find_leaks(corpus(odd_rows), benchmark).count() == 1
