@@ -19,7 +19,7 @@ from curbside.operators import explore, prepare, profiles, revenue
 from curbside.operators.distributions import distribution
 from curbside.sources.extracts import export_extracts, export_parquet
 from curbside.sources.processed import read_processed, write_processed, write_quarantine
-from curbside.sources.raw_zone import feed_header, land_batches, read_delivery_csv, scan_raw, scan_raw_window
+from curbside.sources.raw_zone import land_batches, read_feed, scan_raw, scan_raw_window
 from curbside.sources.sql import query_sql
 from curbside.sources.storage import new_run_folder
 from curbside.plans.violations_sql import over_violations
@@ -113,17 +113,17 @@ def ingest_feed(
     vehicle_sizes: DataFrame,
     out_dir: str,
     formats: dict[str, str] | None = None,
+    multi_line: bool = True,
 ) -> RunCounts:
     """Take a publisher's own CSV files through to the processed table.
 
     ``feed_dir`` holds a ``batch_id=...`` folder per delivery. ``mapping`` gives the feed's
     name of each raw zone column, and ``formats`` its date and time patterns; columns
-    that it does not name are ignored, and a feed that lacks one of them is refused. Deliveries
-    land in ``out_dir/raw``; the rest of ``out_dir`` is as ``run_pipeline`` leaves it.
+    that it does not name are ignored, and a feed with a file that lacks one of them is refused.
+    Files may differ in the order of their columns. ``multi_line=False`` lets large files
+    without line breaks in quotes be read in parts. Deliveries land in ``out_dir/raw``; the rest of ``out_dir`` is as ``run_pipeline`` leaves it.
     """
-    header = feed_header(spark, feed_dir, mapping)
-    rows = read_delivery_csv(spark, feed_dir, None, header, mapping, formats, multi_line=True)
-    land_batches(rows, f"{out_dir}/raw")
+    land_batches(read_feed(spark, feed_dir, mapping, formats, multi_line), f"{out_dir}/raw")
     raw = scan_raw(spark, f"{out_dir}/raw")
     return run_pipeline(spark, raw, fine_schedule, vehicle_sizes, out_dir, with_extracts=False)
 

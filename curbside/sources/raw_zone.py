@@ -9,8 +9,11 @@ each delivery would.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +28,13 @@ CSV_TEXT_OPTIONS = {"escape": '"', "emptyValue": "", "nullValue": "\u0000"}
 
 def read_delivery_csv(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     batch_id: int | None,
     header: Sequence[str] = RAW_TEXT_COLUMNS,
     mapping: dict[str, str] | None = None,
     formats: dict[str, str] | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Read one delivered CSV file, all columns as text.
 
@@ -38,8 +42,9 @@ def read_delivery_csv(
     header does not match is refused when it is read. Malformed lines are kept, with
     their text in ``corrupt_record``. ``mapping`` and ``formats`` are those of
     ``conform_columns``, for a feed with names, dates or times of its own. Without a
-    ``batch_id``, ``path`` is a folder with one ``batch_id=...`` folder per delivery.
-    ``multi_line`` keeps line breaks within quotes; each file is then read by one task.
+    ``batch_id``, ``path`` names files in the ``batch_id=...`` folders of ``feed_dir``.
+    ``multi_line`` keeps line breaks within quotes; each file is then read by one task. Turn
+    it off to split large files that have no such line breaks.
     """
     schema = T.StructType([T.StructField(name, T.StringType()) for name in (*header, CORRUPT_RECORD)])
     rows = (
@@ -49,7 +54,7 @@ def read_delivery_csv(
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
         .option("multiLine", multi_line)
-        .options(**CSV_TEXT_OPTIONS)
+        .options(**CSV_TEXT_OPTIONS, **({"basePath": feed_dir} if feed_dir else {}))
         .csv(path)
     )
     own = mapping or {name: name for name in header}
@@ -60,13 +65,40 @@ class MissingFeedColumns(ValueError):
     """A feed's header lacks columns that its mapping names."""
 
 
-def feed_header(spark: SparkSession, path: str, mapping: dict[str, str]) -> list[str]:
-    """Column names in the first line of a feed; refuses a feed that lacks a column of ``mapping``."""
-    names = [c for c in spark.read.option("header", True).csv(path).columns if c != "batch_id"]
-    missing = sorted(set(mapping.values()) - set(names))
-    if missing:
-        raise MissingFeedColumns(f"{path} lacks the columns {', '.join(missing)}")
-    return names
+def feed_headers(spark: SparkSession, feed_dir: str, mapping: dict[str, str]) -> dict[tuple[str, ...], list[str]]:
+    """The different headers in a feed's files, each with the files that have it.
+
+    Refuses a feed in which a file lacks a column of ``mapping``. Only the header and
+    name of each file reach the caller.
+    """
+    lines = spark.read.text(feed_dir).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start")
+    )
+    # The start of a file is read by one task, in order, so its first line comes first.
+    firsts = lines.where("start = 0").groupBy("file").agg(F.first("value").alias("header"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in firsts.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect():
+        names = tuple(next(csv.reader([row["header"].removeprefix("\ufeff")])))
+        missing = sorted(set(mapping.values()) - set(names))
+        if missing:
+            raise MissingFeedColumns(f"{row['files'][0]} lacks the columns {', '.join(missing)}")
+        files.setdefault(names, []).extend(unquote(f) for f in row["files"])
+    return files
+
+
+def read_feed(
+    spark: SparkSession,
+    feed_dir: str,
+    mapping: dict[str, str],
+    formats: dict[str, str] | None = None,
+    multi_line: bool = True,
+) -> DataFrame:
+    """All deliveries of a feed as raw rows, whatever order each file has its columns in."""
+    parts = [
+        read_delivery_csv(spark, files, None, header, mapping, formats, multi_line, feed_dir)
+        for header, files in sorted(feed_headers(spark, feed_dir, mapping).items())
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], RAW_SCHEMA)
 
 
 #: How the raw zone writes dates and times.
@@ -119,9 +151,11 @@ def land_batches(rows: DataFrame, raw_path: str) -> None:
     )
 
 
-def land_delivery_csv(spark: SparkSession, csv_path: str, batch_id: int, raw_path: str) -> None:
-    """Read one delivered file and land it as batch ``batch_id``."""
-    land_batches(read_delivery_csv(spark, csv_path, batch_id), raw_path)
+def land_delivery_csv(
+    spark: SparkSession, csv_path: str, batch_id: int, raw_path: str, multi_line: bool = True
+) -> None:
+    """Read one delivered file and land it as batch ``batch_id``; ``multi_line`` as in ``read_delivery_csv``."""
+    land_batches(read_delivery_csv(spark, csv_path, batch_id, multi_line=multi_line), raw_path)
 
 
 def scan_raw(spark: SparkSession, raw_path: str, batch_ids: list[int] | None = None) -> DataFrame:

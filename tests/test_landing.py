@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from compare import rows_of
 from curbside.schema import RAW_TEXT_COLUMNS
-from curbside.sources.raw_zone import land_batches, land_delivery_csv, read_delivery_csv, scan_raw, scan_raw_window
+from curbside.sources.raw_zone import (
+    MissingFeedColumns,
+    land_batches,
+    land_delivery_csv,
+    read_delivery_csv,
+    read_feed,
+    scan_raw,
+    scan_raw_window,
+)
 from curbside.sources.tables import read_raw_batches, read_ticket_raw
 
 HEADER = ",".join(RAW_TEXT_COLUMNS)
@@ -59,11 +67,35 @@ def test_a_delivery_gets_few_files(spark, folder):
     assert len(glob.glob(f"{folder}/raw/batch_id=1/*.parquet")) == 1
 
 
-def test_malformed_line_is_kept(spark, folder):
+def test_line_breaks_within_quotes_land_unchanged(spark, folder):
+    # Made-up street of two lines.
+    street = "MAIN ST\nREAR"
+    values = [f'"{street}"' if name == "street_name" else "1" for name in RAW_TEXT_COLUMNS]
+    path = write_csv(folder, "m.csv", [HEADER, ",".join(values), line("V2")])
+    land_delivery_csv(spark, path, 1, f"{folder}/raw")
+    rows = {r["violation_id"]: r for r in scan_raw(spark, f"{folder}/raw").collect()}
+    assert sorted(rows) == ["1", "V2"]
+    assert (rows["1"]["street_name"], rows["1"]["corrupt_record"]) == (street, None)
+
+
+def test_deliveries_may_order_their_columns_as_they_like(spark, folder):
+    os.makedirs(f"{folder}/feed/batch_id=1")
+    os.makedirs(f"{folder}/feed/batch_id=2")
+    write_csv(f"{folder}/feed/batch_id=1", "a b.csv", ["No,Date,Code", "V1,2024-01-01,07"])
+    write_csv(f"{folder}/feed/batch_id=2", "b.csv", ["Code,Extra,No,Date", "08,x,V2,2024-01-02", '09,"p\nq",V3,2024-01-03'])
+    mapping = {"violation_id": "No", "issue_date": "Date", "violation_code": "Code"}
+    rows = read_feed(spark, f"{folder}/feed", mapping).select("batch_id", "violation_id", "issue_date", "violation_code")
+    assert sorted(map(tuple, rows.collect())) == [(1, "V1", "2024-01-01", "07"), (2, "V2", "2024-01-02", "08"), (2, "V3", "2024-01-03", "09")]
+    with pytest.raises(MissingFeedColumns, match="Extra"):
+        read_feed(spark, f"{folder}/feed", mapping | {"area": "Extra"})
+
+
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_malformed_line_is_kept(spark, folder, multi_line):
     # Made-up malformed line: one field too many.
     bad = line("V2", "2024-01-02") + ",EXTRA"
     path = write_csv(folder, "d2.csv", [HEADER, line("V1", "2024-01-01"), bad])
-    rows = {r["violation_id"]: r for r in read_delivery_csv(spark, path, 1).collect()}
+    rows = {r["violation_id"]: r for r in read_delivery_csv(spark, path, 1, multi_line=multi_line).collect()}
     assert rows["V1"]["corrupt_record"] is None
     assert rows["V2"]["corrupt_record"] == bad
 
