@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbside.operators import accounts as acc
+from curbside.operators import estimates
 from curbside.operators.prepare import current_tickets
 from curbside.plans.violations_sql import over_violations
 from curbside.sources.processed import write_quarantine
@@ -62,6 +65,25 @@ def appeal_outcomes_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.appeal_outcomes(accounts, *by)
 
 
+def time_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of fined tickets still unsettled by days since issue, per violation code."""
+    return estimates.time_to_payment(
+        current_tickets(read_ticket_raw(spark, data_dir)),
+        read_fine_changes(spark, data_dir),
+        read_account_entries(spark, data_dir),
+    )
+
+
+def fine_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the fine goes with the number of tickets, from the fine changes of 2021 to 2024."""
+    return estimates.fine_effect(
+        current_tickets(read_ticket_raw(spark, data_dir)),
+        read_fine_changes(spark, data_dir),
+        date(2021, 1, 1),
+        date(2024, 12, 31),
+    )
+
+
 _ACCOUNTS = """
 entries AS (
   SELECT nullif(upper(trim(violation_id)), '') AS violation_id, entry_date, kind, amount
@@ -173,3 +195,36 @@ SELECT violation_code, effective_from, old_fine, new_fine, n_before, n_after,
 FROM counts
 """
 )
+
+TIME_TO_PAYMENT_SQL = _over_accounts(
+    """,
+watched AS (SELECT max(entry_date) AS last_day FROM account_entries),
+fined AS (
+  SELECT a.violation_id, v.violation_code, a.issue_date, a.fine, last_day
+  FROM accounts a JOIN v ON v.violation_id = a.violation_id, watched
+  WHERE a.fine > 0 AND a.issue_date <= last_day
+),
+balances AS (
+  SELECT f.violation_id, e.entry_date, f.fine + sum(CASE e.kind
+      WHEN 'PENALTY' THEN e.amount WHEN 'REFUND' THEN e.amount ELSE -e.amount END)
+    OVER (PARTITION BY f.violation_id ORDER BY e.entry_date) AS balance
+  FROM fined f JOIN entries e ON e.violation_id = f.violation_id
+  WHERE e.kind IN ('PENALTY', 'REDUCTION', 'PAYMENT', 'REFUND')
+),
+settled AS (SELECT violation_id, min(entry_date) AS settled_on FROM balances WHERE balance <= 0 GROUP BY violation_id),
+times AS (
+  SELECT f.violation_code, s.settled_on IS NOT NULL AS is_settled,
+    greatest(0, date_diff('day', f.issue_date, coalesce(s.settled_on, f.last_day))) AS days
+  FROM fined f LEFT JOIN settled s ON s.violation_id = f.violation_id
+),
+steps AS (
+  SELECT d.violation_code, d.days,
+    (SELECT count(*) FROM times t WHERE t.violation_code = d.violation_code AND t.days >= d.days) AS n_at_risk,
+    d.n_settled
+  FROM (SELECT violation_code, days, count(*) AS n_settled FROM times WHERE is_settled GROUP BY ALL) d
+)
+SELECT violation_code, CAST(days AS INTEGER) AS days, n_at_risk, n_settled,
+  product(1 - n_settled / n_at_risk) OVER (PARTITION BY violation_code ORDER BY days) AS unpaid_share
+FROM steps
+"""
+)

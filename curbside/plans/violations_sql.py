@@ -17,7 +17,7 @@ def _label(c: str) -> str:
     return f"coalesce({_clean(c)}, 'UNKNOWN')"
 
 
-# Ticket versions that pass validation, cleaned, with the trimmed house number.
+# Ticket versions that pass validation, cleaned, with the trimmed house number and time.
 LOCATED_VERSIONS_SQL = f"""
 SELECT
   {_clean('violation_id')} AS violation_id,
@@ -36,7 +36,8 @@ SELECT
   {_clean('street_name')} AS street_name,
   {_clean('precinct')} AS precinct,
   {_clean('issuer_id')} AS issuer_id,
-  nullif(trim(house_number), '') AS house
+  nullif(trim(house_number), '') AS house,
+  trim(issue_time) AS issue_time
 FROM ticket_raw
 WHERE corrupt_record IS NULL
   AND {_clean('violation_id')} IS NOT NULL
@@ -44,8 +45,8 @@ WHERE corrupt_record IS NULL
   AND try_strptime(trim(issue_date), '%Y-%m-%d') IS NOT NULL
 """
 
-# The same without the house number, which the processed table leaves out.
-VALID_VERSIONS_SQL = f"SELECT * EXCLUDE (house) FROM ({LOCATED_VERSIONS_SQL})"
+# The same without these two, which the processed table leaves out.
+VALID_VERSIONS_SQL = f"SELECT * EXCLUDE (house, issue_time) FROM ({LOCATED_VERSIONS_SQL})"
 
 # Order in which versions of one ticket are preferred.
 PREFERENCE_SQL = """

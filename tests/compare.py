@@ -36,6 +36,11 @@ def _norm(x):
     return x
 
 
+def _same(x, y) -> bool:
+    # The last digit may be rounded either way.
+    return x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=0, abs_tol=1.01e-6))
+
+
 def _key(row):
     return tuple((v is None, str(v)) for v in row)
 
@@ -58,4 +63,4 @@ def assert_same(df: DataFrame, data_dir: str, sql: str) -> None:
     got = rows_of(df)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert all(map(_same, g, e)), (g, e)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from curbside.plans import accounts, audits, exploration, history, incremental, kpis, money, pipeline
+from curbside.plans import accounts, audits, exploration, habits, history, incremental, kpis, money, pipeline, upkeep
 from curbside.plans.violations_sql import VIOLATIONS_SQL
 
 CASES = {
@@ -66,6 +66,9 @@ CASES = {
     "unpriced_codes_report": (money.unpriced_codes_report, money.UNPRICED_CODES_SQL),
     "appeal_outcomes_by_code": (accounts.appeal_outcomes_by_code, accounts.APPEAL_OUTCOMES_SQL),
     "fine_change_impact": (accounts.fine_change_impact, accounts.FINE_CHANGE_IMPACT_SQL),
+    "time_to_payment": (accounts.time_to_payment, accounts.TIME_TO_PAYMENT_SQL),
+    "vehicle_next_violation": (habits.vehicle_next_violation, habits.NEXT_VIOLATION_SQL),
+    "officer_patrols": (habits.officer_patrols, habits.PATROLS_SQL),
     "explore_cube_area_agency": (exploration.explore_cube_area_agency, exploration.CUBE_AREA_AGENCY_SQL),
     "explore_rollup_calendar": (exploration.explore_rollup_calendar, exploration.ROLLUP_CALENDAR_SQL),
     "slice_violations": (exploration.slice_violations, exploration.SLICE_SQL),
@@ -103,6 +106,7 @@ SINK_CASES = {
     "build_ticket_accounts": (accounts.build_ticket_accounts, accounts.TICKET_ACCOUNTS_SQL),
     "revenue_collection_curve": (accounts.revenue_collection_curve, accounts.COLLECTION_CURVE_SQL),
     "build_ticket_history": (history.build_ticket_history, history.TICKET_HISTORY_SQL),
+    "kpi_upkeep": (upkeep.kpi_upkeep, upkeep.KPI_CHANGES_SQL),
     "merge_new_batches": (incremental.merge_new_batches, VIOLATIONS_SQL),
     "land_raw_batches": (pipeline.land_raw_batches, pipeline.LANDED_RAW_SQL),
     "scan_raw_window": (pipeline.scan_raw_window_report, pipeline.RAW_IN_LANDING_WINDOW_SQL),
