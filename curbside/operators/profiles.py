@@ -201,19 +201,26 @@ def rate_per_vehicle(v: DataFrame, registered: DataFrame, vehicle_sizes: DataFra
     return tickets.join(vehicles, keys, "full").select(*keys, n.alias("n"), "n_vehicles", (1000.0 * n / known).alias("rate"))
 
 
-def location_heatmap(ticket_raw: DataFrame) -> DataFrame:
-    """Tickets and their share per precinct, street and block of 100 house numbers.
+def tickets_with_block(ticket_raw: DataFrame) -> DataFrame:
+    """Current tickets with ``block_from``, the first house number of their block of 100.
 
     The processed table has no house number, so it is taken from the raw row that a
     ticket was made from; among equal rows, the smallest text. A number such as
     ``1358-13`` belongs to the block of its first part. Any other text has no block.
-    The lookups are not needed: they never change which tickets are kept. The total is
-    a scalar subquery, because there may be too many blocks for a window over all.
     """
     house = F.nullif(trim_spaces("house_number"), F.lit(""))
     tickets = keep_preferred(valid_versions(ticket_raw, house.alias("house")), F.col("house").asc_nulls_last())
     number = F.nullif(F.regexp_extract("house", HOUSE_NUMBER_PATTERN, 1), F.lit("")).cast("int")
-    counts = tickets.groupBy("precinct", "street_name", (number - number % 100).alias("block_from")).agg(
+    return tickets.withColumn("block_from", number - number % 100)
+
+
+def location_heatmap(ticket_raw: DataFrame) -> DataFrame:
+    """Tickets and their share per precinct, street and block of 100 house numbers.
+
+    The lookups are not needed: they never change which tickets are kept. The total is
+    a scalar subquery, because there may be too many blocks for a window over all.
+    """
+    counts = tickets_with_block(ticket_raw).groupBy("precinct", "street_name", "block_from").agg(
         F.count(F.lit(1)).alias("n")
     )
     total = counts.agg(F.sum("n")).scalar()

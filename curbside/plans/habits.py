@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from curbside.functions.cleaning import trim_spaces
 from curbside.operators import estimates, sequences
+from curbside.operators.hotspots import street_hotspots as find_hotspots
 from curbside.operators.prepare import current_tickets, keep_preferred, valid_versions
+from curbside.operators.profiles import tickets_with_block
 from curbside.plans.violations_sql import LOCATED_VERSIONS_SQL, PREFERENCE_SQL, over_violations
+from curbside.sources.storage import new_run_folder
 from curbside.sources.tables import read_ticket_raw
 
 # Whole weeks, Monday to Sunday, in which volumes are compared.
@@ -41,6 +44,22 @@ def volume_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.level_shifts(current_tickets(read_ticket_raw(spark, data_dir)), FIRST_WEEK, WEEKS)
 
 
+def street_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of street whose share of tickets rose in 2024, against 2021 to 2024 as a whole."""
+    tickets = tickets_with_block(read_ticket_raw(spark, data_dir)).where(
+        F.col("issue_date").between(date(2021, 1, 1), date(2024, 12, 31))
+        & F.col("block_from").isNotNull()
+        & F.col("precinct").isNotNull()
+        & F.col("street_name").isNotNull()
+    )
+    blocks = tickets.groupBy("precinct", "street_name", "block_from").agg(
+        F.count(F.lit(1)).alias("m"), F.count_if(F.year("issue_date") == 2024).alias("n")
+    )
+    path = f"{new_run_folder(spark, 'blocks')}/blocks"
+    blocks.write.parquet(path)
+    return find_hotspots(spark.read.schema(blocks.schema).parquet(path))
+
+
 NEXT_VIOLATION_SQL = over_violations(
     """,
 pairs AS (
