@@ -78,19 +78,17 @@ def linked_fingerprints(entries: DataFrame, max_bits: int, tile_rows: int = TILE
     """
     upper = F.bit_count(F.shiftrightunsigned("fingerprint", 32)).cast("int")
     cells = entries.select("id", "fingerprint", upper.alias("upper"), (F.bit_count("fingerprint") - upper).alias("lower"))
-    largest = cells.groupBy("upper", "lower").count().agg(F.max("count")).first()[0] or 0
-    parts = -(-largest // tile_rows) or 1
-    part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
     reach = range(-max_bits, max_bits + 1)
     ahead = [(u, v) for u in reach for v in reach if abs(u) + abs(v) <= max_bits and (u, v) >= (0, 0)]
-    each_part = F.sequence(F.lit(0), F.lit(parts - 1))
-    left = cells.select("upper", "lower", part.alias("part"), F.explode(each_part).alias("other"), F.lit(True).alias("is_left"), "id", "fingerprint")
+    # At most 33 x 33 cells. Each is cut into as many parts as the largest cell it is compared with needs.
+    sizes = {(r["upper"], r["lower"]): r["count"] for r in cells.groupBy("upper", "lower").count().collect()}
+    tiles = [(a, b, -(-max(sizes.get((a + u, b + v), 0) for u, v in ahead) // tile_rows)) for a, b in sizes]
+    tiles = F.broadcast(entries.sparkSession.createDataFrame(tiles, "upper int, lower int, parts int"))
+    part, each_part = F.pmod(F.xxhash64("id"), "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    left = cells.join(tiles, ["upper", "lower"]).select("upper", "lower", part.alias("part"), each_part.alias("other"), F.lit(True).alias("is_left"), "id", "fingerprint")
     near = F.explode(F.array(*[F.struct(F.lit(u).alias("u"), F.lit(v).alias("v")) for u, v in ahead])).alias("near")
-    right = cells.select("*", part.alias("other"), near).select(
-        (F.col("upper") - F.col("near.u")).alias("upper"), (F.col("lower") - F.col("near.v")).alias("lower"),
-        F.explode(each_part).alias("part"), "other", F.lit(False).alias("is_left"), "id", "fingerprint",
-    )
-    right = right.where(F.col("upper").between(0, 32) & F.col("lower").between(0, 32))
+    right = cells.select("*", near).select((F.col("upper") - F.col("near.u")).alias("upper"), (F.col("lower") - F.col("near.v")).alias("lower"), "id", "fingerprint")
+    right = right.join(tiles, ["upper", "lower"]).select("upper", "lower", each_part.alias("part"), part.alias("other"), F.lit(False).alias("is_left"), "id", "fingerprint")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         mine = tile["is_left"].to_numpy()
@@ -139,9 +137,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
     """
     marked = store(fingerprints(docs, shingle_words), "fingerprints")
     entries = store(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
-    links = linked_fingerprints(entries.where("id IS NOT NULL"), max_bits)
-    joined = connected_components(links).withColumnRenamed("node", "id")
-    classes = entries.join(joined, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
+    # Fingerprints are the nodes, so documents with equal ids or none link their texts as any others do.
+    links = linked_fingerprints(entries.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits)
+    joined = connected_components(links).withColumnRenamed("node", "fingerprint")
+    nodes = entries.join(joined, "fingerprint", "left").select("fingerprint", "id", F.coalesce("component", "fingerprint").alias("component"))
+    classes = nodes.join(nodes.groupBy("component").agg(F.min("id").alias("component_id")), "component").select("fingerprint", "component_id")
     return marked.join(classes, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )

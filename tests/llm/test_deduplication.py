@@ -9,8 +9,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from made_up import words
+from curbside.llm import simhash as simhash_module
 from curbside.llm.components import connected_components
 from curbside.llm.line_windows import remove_repeated_windows
 from curbside.llm.repeats import remove_repeats
@@ -46,6 +48,15 @@ def test_near_duplicates_match_brute_force(corpus):
     assert got == {i: (prints[i], min(reachable(links, i))) for i in prints}
 
 
+def test_repeated_and_missing_ids_neither_join_nor_part_groups(spark, monkeypatch):
+    monkeypatch.setattr(simhash_module, "fingerprints", lambda docs, _: docs.select("doc_id", F.col("text").cast("long").alias("fingerprint")))
+    far, other = 0x3FFFF << 40, 0x3FFFF << 20
+    rows = [(1, 0), (None, 0b1111), (3, 0b11111111), (5, far), (4, far + 1), (5, other), (6, other + 1), (None, 0x7F << 10)]
+    docs = spark.createDataFrame([(i, str(bits)) for i, bits in rows], "doc_id long, text string")
+    got = {(r.doc_id, int(r.fingerprint, 16)): r.component_id for r in near_duplicates(docs, 4, 4).collect()}
+    assert [got[row] for row in rows] == [1, 1, 1, 4, 4, 5, 5, None]
+
+
 def test_tiles_of_any_size_connect_the_same(spark):
     rng = np.random.default_rng(2)
     centres = rng.integers(0, 1 << 62, 20)
