@@ -77,14 +77,12 @@ class Passages:
     least: int
 
     @staticmethod
-    def of(rows: list[tuple[int | None, str]], least: int) -> Passages:
+    def of(rows: list[tuple[int | None, list[bytes]]], least: int) -> Passages:
         numbers: dict[bytes, int] = {}
         ids, items = [], []
-        for item_id, text in rows:
-            words = (text or "").encode().lower().split()
-            if len(words) >= least:
-                ids.append(item_id)
-                items.append(np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64))
+        for item_id, words in rows:
+            ids.append(item_id)
+            items.append(np.array([numbers.setdefault(w, len(numbers)) for w in words], np.int64))
         hashes = [seed_hashes(item, least) for item in items]
         seeds = np.concatenate([*hashes, np.empty(0, np.uint64)])
         item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
@@ -92,8 +90,8 @@ class Passages:
         order = np.argsort(seeds, kind="stable")
         return Passages(ids, numbers, items, seeds[order], item[order], start[order], least)
 
-    def leaks(self, text: bytes, least_coverage: float) -> list[tuple[int, float, int]]:
-        """``(item, coverage, tiles)`` of the items that a text holds."""
+    def leaks(self, text: bytes, least_coverage: float) -> list[tuple[int | None, float, int]]:
+        """``(item id, coverage, tiles)`` of the items that a text holds."""
         number = self.numbers.get
         document = np.concatenate([np.array([number(w, -1) for w in words], np.int64) for words in word_blocks(text.lower())] or [np.empty(0, np.int64)])
         hashes = seed_hashes(document, self.least)
@@ -115,18 +113,36 @@ class Passages:
             cover = tiles(item, document, pairs, self.least)
             coverage = sum(n for _, _, n in cover) / len(item)
             if coverage >= least_coverage:
-                found.append((int(k), coverage, len(cover)))
+                found.append((self.ids[k], coverage, len(cover)))
         return found
 
 
-def _blocks(benchmark: DataFrame, least: int) -> Iterator[Passages]:
+@dataclass(frozen=True)
+class Block:
+    """Part of a benchmark: items shorter than a tile by their length, and all others."""
+
+    passages: list[Passages]
+
+    @staticmethod
+    def of(rows: list[tuple[int | None, str]], least: int) -> Block:
+        by_tile: dict[int, list[tuple[int | None, list[bytes]]]] = {}
+        for item_id, text in rows:
+            if words := text.encode().lower().split():
+                by_tile.setdefault(min(least, len(words)), []).append((item_id, words))
+        return Block([Passages.of(items, tile) for tile, items in sorted(by_tile.items())])
+
+    def leaks(self, text: bytes, least_coverage: float) -> list[tuple[int | None, float, int]]:
+        return [leak for passages in self.passages for leak in passages.leaks(text, least_coverage)]
+
+
+def _blocks(benchmark: DataFrame, least: int) -> Iterator[Block]:
     """The benchmark in blocks of bounded size, each small enough to send to all executors."""
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
     rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)).alias("block"))
     for block in range(blocks):
         items = {(r[0], r[1]) for r in rows.where(F.col("block") == block).collect() if r[1]}
-        yield Passages.of(sorted(items, key=lambda item: (item[0] is None, item[0] or 0, item[1])), least)
+        yield Block.of(sorted(items, key=lambda item: (item[0] is None, item[0] or 0, item[1])), least)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_tile: int = LEAST_TILE, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
@@ -135,22 +151,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_tile: int = LEAST_TI
     ``coverage`` is the share of the item's words, A-Z lower-cased, that tiles of
     at least ``least_tile`` words cover. Whole texts are searched.
 
-    Null and empty texts hold nothing. Items with fewer words than a tile, or a
-    null text, can't be found; repeated items are found once. Repeated documents
+    Null and empty texts hold nothing. An item with fewer words than a tile is found
+    where it stands as a whole, and one without words nowhere; repeated items are found once. Repeated documents
     are reported once each. Null ids of either side are null. An empty table on
     either side gives no rows. Other columns are ignored, whatever their names.
     """
     sc, found = docs.sparkSession.sparkContext, []
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    for passages in _blocks(benchmark, least_tile):
-        shared = sc.broadcast(passages)
+    for block in _blocks(benchmark, least_tile):
+        shared = sc.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 leaks = [
-                    (doc_id, shared.value.ids[item], coverage, n)
+                    (doc_id, item_id, coverage, n)
                     for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True)
-                    for item, coverage, n in shared.value.leaks(text, least_coverage)
+                    for item_id, coverage, n in shared.value.leaks(text, least_coverage)
                 ]
                 columns = list(zip(*leaks, strict=True)) or [[]] * 4
                 types = (pa.int64(), pa.int64(), pa.float64(), pa.int32())
@@ -166,8 +182,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_tile: int = LEAST_TI
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least_tile: int = LEAST_TILE, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds nothing, with their own columns."""
     text = docs.columns.index("text")
-    for passages in _blocks(benchmark, least_tile):
-        shared = docs.sparkSession.sparkContext.broadcast(passages)
+    for block in _blocks(benchmark, least_tile):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -71,6 +71,13 @@ def test_reordered_items_are_found_and_parts_are_not(spark, corpus):
     assert find_leaks(repeated, benchmark).count() == 0
 
 
+def test_items_shorter_than_a_tile_are_found_whole(spark, corpus):
+    benchmark = spark.createDataFrame([(1, "Name four blue things"), (2, "why"), (3, " ")], "item_id long, text string")
+    docs = corpus([(1, "name FOUR blue things"), (2, "so name four\nblue things now"), (3, "name four things blue"), (4, "say why"), (5, "")])
+    assert {(r.doc_id, r.item_id, r.coverage, r.n_tiles) for r in find_leaks(docs, benchmark).collect()} == {(1, 1, 1.0, 1), (2, 1, 1.0, 1), (4, 2, 1.0, 1)}
+    assert sorted(r.doc_id for r in without_leaks(docs, benchmark).collect()) == [3, 5]
+
+
 def test_items_without_an_id_are_found(spark, corpus):
     rng = random.Random(4)
     items = [words(rng, 20), words(rng, 20)]
