@@ -198,6 +198,10 @@ def _without(text: bytes, first: np.ndarray, end: np.ndarray) -> tuple[int, int,
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document of the corpus without repeated strings of 400 bytes."""
+    """What is left of every document of the corpus without repeated strings of 400 bytes.
+
+    ``text`` is the remaining text; where a cut runs through a character, it has a replacement character.
+    """
     result = remove_repeats(read_corpus(spark, data_dir, "documents"))
-    return result.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return result.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text.alias("text"))
