@@ -72,13 +72,29 @@ def script_of(word: str) -> int:
     return _SCRIPT_AT[bisect_right(_STARTS, ord(word[0])) - 1]
 
 
-def letter_bins(word: str) -> list[int]:
-    """Feature bins of a word: its sequences of three letters, with both ends marked, and a short word as a whole."""
+def letter_parts(word: str) -> list[str]:
+    """Features of a word: its sequences of three letters, with both ends marked, and a short word as a whole."""
     marked = f" {word} "
     parts = [marked[i : i + 3] for i in range(len(marked) - 2)]
     if 1 < len(word) < 6:
         parts.append(marked)
-    return [zlib.crc32(p.encode("utf-8", "replace")) % BINS for p in parts]
+    return parts
+
+
+class LetterBins(dict):
+    """Bin of each feature, remembered up to a bound."""
+
+    def __missing__(self, part: str) -> int:
+        if len(self) > _MEMO_WORDS:
+            self.clear()
+        self[part] = found = zlib.crc32(part.encode("utf-8", "replace")) % BINS
+        return found
+
+    def of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Bins of all words, one after the other, and how many each has."""
+        parts = [letter_parts(w) for w in words]
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        return np.fromiter((self[p] for word in parts for p in word), np.int64, int(sizes.sum())), sizes
 
 
 def _parts(text: str | None) -> Iterator[list[str]]:
@@ -101,26 +117,30 @@ class LanguageModel:
         usual = scripts >= LEAST_SCRIPT_SHARE * np.maximum(1, scripts.sum(axis=1, keepdims=True))
         # A script that no language uses says nothing.
         self.barred = ~(usual | ~usual.any(axis=0)).T
+        self.features = LetterBins()
         self.ids: dict[str, int] = {}
         self.scores = np.zeros((1024, len(langs)), np.float32)
 
-    def _row(self, word: str) -> int:
-        row = self.ids[word] = len(self.ids)
-        if row == len(self.scores):
+    def _add(self, words: list[str]) -> None:
+        """Score words that are new."""
+        start, end = len(self.ids), len(self.ids) + len(words)
+        while end > len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+        self.ids.update(zip(words, range(start, end), strict=True))
+        bins, sizes = self.features.of(words)
         # Neighbouring sequences share letters, so each counts half.
-        score = self.bins[letter_bins(word)].sum(axis=0) / 2
-        score = np.where(self.barred[script_of(word)], score.min() - 2 * SWITCH, score)
-        self.scores[row] = score - score.max()
-        return row
+        score = np.add.reduceat(self.bins[bins], np.cumsum(sizes) - sizes, axis=0) / 2
+        barred = self.barred[[script_of(w) for w in words]]
+        score = np.where(barred, score.min(axis=1, keepdims=True) - 2 * SWITCH, score)
+        self.scores[start:end] = score - score.max(axis=1, keepdims=True)
 
     def spans(self, words: list[str]) -> np.ndarray:
         """The language of each word that makes the whole most likely, less the price of changes."""
         if len(self.ids) > _MEMO_WORDS:
             self.ids.clear()
-        ids = self.ids
-        rows = [ids[w] if w in ids else self._row(w) for w in words]
-        scores = self.scores[rows].astype(np.float64)
+        if new := [w for w in dict.fromkeys(words) if w not in self.ids]:
+            self._add(new)
+        scores = self.scores[np.fromiter(map(self.ids.__getitem__, words), np.int64, len(words))].astype(np.float64)
         best = int(scores.sum(axis=0).argmax())
         gain = np.cumsum(scores - scores[:, best : best + 1], axis=0)
         low = np.minimum(np.minimum.accumulate(gain, axis=0), 0)
@@ -176,6 +196,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
+        features = LetterBins()
         for batch in batches:
             words: dict[str, Counter] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -183,9 +204,11 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
                     words.setdefault(lang, Counter()).update(part)
             for lang, seen in words.items():
                 total = counts.setdefault(lang, np.zeros(BINS + len(SCRIPTS), np.int64))
-                for word, n in seen.items():
-                    total[letter_bins(word)] += n
-                    total[BINS + script_of(word)] += n * len(word)
+                bins, sizes = features.of(list(seen))
+                times = np.fromiter(seen.values(), np.int64, len(seen))
+                total[:BINS] += np.bincount(bins, np.repeat(times, sizes), BINS).astype(np.int64)
+                letters = times * np.fromiter(map(len, seen), np.int64, len(seen))
+                total[BINS:] += np.bincount([script_of(w) for w in seen], letters, len(SCRIPTS)).astype(np.int64)
         for lang, total in counts.items():
             bins = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(bins), pa.string()), "bin": pa.array(bins.astype(np.int32)), "n": pa.array(total[bins])})
