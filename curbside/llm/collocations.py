@@ -103,53 +103,61 @@ def _slices(text: bytes) -> Iterator[tuple[list[bytes], int]]:
         tail, start = words[1 - LONGEST :], end
 
 
-def _counted(words: list[bytes], fresh: np.ndarray, lang: str, length: int, wanted: PhraseFilter | None) -> tuple[list[str], list[int]]:
-    """Phrases of ``length`` words and their number in a run of words; ``fresh`` is False for words seen before."""
-    ids = _Ids()
-    at = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
-    names = list(ids)
-    n = len(words) - length + 1
-    if n <= 0:
-        return [], []
-    whole = fresh[length - 1 :].copy()
-    stop = ids.get(_BREAK, -1)
-    for j in range(length):
-        whole &= at[j : j + n] != stop
-    if wanted:
-        one = _word_hashes(names, lang)
-        is_light, frequent = wanted.holds(_light(one)), wanted.holds(_phrase_hashes(one, 1))
-        first, last = is_light[at[:n]], is_light[at[length - 1 :]]
-        whole &= (first | last) & frequent[at[:n]] & frequent[at[length - 1 :]]
-        if length > 2:
-            places = np.flatnonzero(whole)
-            shorter = _phrase_hashes(one[at], length - 1)
-            known = (~first[places] | wanted.holds(shorter[places])) & (~last[places] | wanted.holds(shorter[places + 1]))
-            whole[places[~known]] = False
-    places = np.flatnonzero(whole)
-    if not len(places):
-        return [], []
-    if length == 1:
-        counts = np.bincount(at[places], minlength=len(names))
-        found = np.flatnonzero(counts)
-        return [names[i].decode() for i in found], counts[found].tolist()
-    rows = np.stack([at[places + j] for j in range(length)], axis=1)
-    key = rows[:, 0].astype(np.uint64)
-    for j in range(1, length):
-        key = _mixed(key * _STEP + rows[:, j].astype(np.uint64))
-    _, example, group, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-    if (rows[example][group] != rows).any():
-        # Two phrases share a key: tell them apart by their words.
-        found, counts = np.unique(rows, axis=0, return_counts=True)
-    else:
+class _Run:
+    """A run of words as numbers, and which phrases in it may be counted."""
+
+    def __init__(self, words: list[bytes], fresh: np.ndarray, lang: str, wanted: PhraseFilter | None):
+        ids = _Ids()
+        self.at = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+        self.names = list(ids)
+        #: False for words that were counted before, as the end of an earlier slice.
+        self.fresh = fresh
+        self.word = self.at != ids.get(_BREAK, -1)
+        self.light, self.linked = self.word, self.word[1:] & self.word[:-1]
+        if wanted:
+            one = _word_hashes(self.names, lang)
+            self.light = wanted.holds(_light(one))[self.at]
+            self.word = self.word & wanted.holds(_phrase_hashes(one, 1))[self.at]
+            self.linked = self.word[1:] & self.word[:-1]
+            self.hashes = one[self.at]
+
+    def link_by_pairs(self, wanted: PhraseFilter) -> None:
+        """Part neighbours that are a rare pair. Pairs without a light word were not counted and stay."""
+        places = np.flatnonzero(self.linked & (self.light[1:] | self.light[:-1]))
+        pairs = self.hashes[places] * _STEP + self.hashes[places + 1] + np.uint64(2)
+        self.linked[places[~wanted.holds(pairs)]] = False
+
+    def phrases(self, length: int) -> tuple[list[str], list[int]]:
+        """Phrases of ``length`` words and how often they occur."""
+        n = len(self.at) - length + 1
+        if n <= 0:
+            return [], []
+        whole = self.fresh[length - 1 :] & self.word[:n] & (self.light[:n] | self.light[length - 1 :])
+        for j in range(length - 1):
+            whole &= self.linked[j : j + n]
+        places = np.flatnonzero(whole)
+        if length == 1:
+            counts = np.bincount(self.at[places], minlength=len(self.names))
+            found = np.flatnonzero(counts)
+            return [self.names[i].decode() for i in found], counts[found].tolist()
+        rows = np.stack([self.at[places + j] for j in range(length)], axis=1)
+        key = rows[:, 0].astype(np.uint64)
+        for j in range(1, length):
+            key = _mixed(key * _STEP + rows[:, j].astype(np.uint64))
+        _, example, group, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
         found = rows[example]
-    return [b" ".join([names[i] for i in row]).decode() for row in found.tolist()], counts.tolist()
+        if (found[group] != rows).any():
+            # Two phrases share a key: tell them apart by their words.
+            found, counts = np.unique(rows, axis=0, return_counts=True)
+        return [b" ".join([self.names[i] for i in row]).decode() for row in found.tolist()], counts.tolist()
 
 
-def count_phrases(docs: DataFrame, length: int, wanted: PhraseFilter | None = None, least: int = LEAST_COUNT) -> DataFrame:
-    """How often each phrase of ``length`` words occurs per language, if at least ``least`` times.
+def count_phrases(docs: DataFrame, lengths: range, wanted: PhraseFilter | None = None, least: int = LEAST_COUNT) -> DataFrame:
+    """How often each phrase of so many words occurs per language, if at least ``least`` times.
 
-    With a filter, only phrases are counted whose first or last word and whose
-    shorter parts it holds. For single words, a row without a phrase has the number of all words.
+    With a filter, only phrases are counted that begin or end with a light word of the
+    filter and have no part that it shows to be rare. For single words, a row without a
+    phrase has the number of all words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
@@ -159,9 +167,18 @@ def count_phrases(docs: DataFrame, length: int, wanted: PhraseFilter | None = No
 
         def emptied(lang: str) -> pa.RecordBatch:
             words, fresh = runs.pop(lang)
-            phrases, counts = _counted(words, np.concatenate(fresh), lang, length, shared.value)
-            if length == 1:
-                phrases, counts = [*phrases, None], [*counts, sum(counts)]
+            run = _Run(words, np.concatenate(fresh), lang, shared.value)
+            if lengths[0] > 2:
+                run.link_by_pairs(shared.value)
+            phrases: list[str | None] = []
+            counts: list[int] = []
+            for length in lengths:
+                found, times = run.phrases(length)
+                phrases += found
+                counts += times
+            if lengths[0] == 1:
+                phrases.append(None)
+                counts.append(sum(counts))
             return pa.RecordBatch.from_pydict(
                 {"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()), "f": pa.array(counts, pa.int64())}
             )
@@ -206,9 +223,9 @@ def _filter_of(phrases: DataFrame, light: DataFrame) -> PhraseFilter:
 def grow_phrases(docs: DataFrame, words: DataFrame, light: DataFrame, longest: int, least: int) -> DataFrame:
     """Counts of all phrases that begin or end with a ``light`` word, and of single words."""
     known = words
-    for length in range(2, longest + 1):
-        latest = store(count_phrases(docs, length, _filter_of(known, light), least), "phrases")
-        known = known.unionByName(latest.where(F.col("phrase").isNotNull()))
+    for lengths in (range(2, 3), range(3, longest + 1)):
+        if lengths:
+            known = known.unionByName(store(count_phrases(docs, lengths, _filter_of(known, light), least), "phrases"))
     return known
 
 
@@ -252,7 +269,7 @@ def find_collocations(docs: DataFrame, top: int = TOP, longest: int = LONGEST, l
     as empty and a null language as ``und``. Repeated rows count each time. Equal scores go
     by count, then by phrase. Languages without a phrase that often have no rows.
     """
-    singles = store(count_phrases(docs, 1, least=least), "words")
+    singles = store(count_phrases(docs, range(1, 2), least=least), "words")
     # One row per language.
     totals = F.broadcast(singles.where("phrase IS NULL").select("lang", F.col("f").alias("n")))
     words = singles.where("phrase IS NOT NULL")
