@@ -108,7 +108,7 @@ class _Run:
 
     def __init__(self, words: list[bytes], fresh: np.ndarray, lang: str, wanted: PhraseFilter | None):
         ids = _Ids()
-        self.at = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+        self.at = np.fromiter(map(ids.__getitem__, words), np.int32, len(words))
         self.names = list(ids)
         #: False for words that were counted before, as the end of an earlier slice.
         self.fresh = fresh
@@ -127,7 +127,7 @@ class _Run:
         pairs = self.hashes[places] * _STEP + self.hashes[places + 1] + np.uint64(2)
         self.linked[places[~wanted.holds(pairs)]] = False
 
-    def phrases(self, length: int) -> tuple[list[str], list[int]]:
+    def phrases(self, length: int) -> tuple[list[str | None], list[int]]:
         """Phrases of ``length`` words and how often they occur."""
         n = len(self.at) - length + 1
         if n <= 0:
@@ -165,23 +165,20 @@ def count_phrases(docs: DataFrame, lengths: range, wanted: PhraseFilter | None =
         runs: dict[str, tuple[list[bytes], list[np.ndarray]]] = {}
         held = 0
 
-        def emptied(lang: str) -> pa.RecordBatch:
-            words, fresh = runs.pop(lang)
-            run = _Run(words, np.concatenate(fresh), lang, shared.value)
-            if lengths[0] > 2:
-                run.link_by_pairs(shared.value)
-            phrases: list[str | None] = []
-            counts: list[int] = []
-            for length in lengths:
-                found, times = run.phrases(length)
-                phrases += found
-                counts += times
-            if lengths[0] == 1:
-                phrases.append(None)
-                counts.append(sum(counts))
-            return pa.RecordBatch.from_pydict(
-                {"lang": pa.array([lang] * len(phrases), pa.string()), "phrase": pa.array(phrases, pa.string()), "f": pa.array(counts, pa.int64())}
-            )
+        def emptied() -> Iterator[pa.RecordBatch]:
+            while runs:
+                lang, (words, fresh) = runs.popitem()
+                run = _Run(words, np.concatenate(fresh), lang, shared.value)
+                del words, fresh
+                if lengths[0] > 2:
+                    run.link_by_pairs(shared.value)
+                for length in lengths:
+                    phrases, counts = run.phrases(length)
+                    if length == 1:
+                        phrases, counts = [*phrases, None], [*counts, sum(counts)]
+                    columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string()), pa.array(counts, pa.int64())]
+                    del phrases, counts
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "f"])
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
@@ -192,9 +189,11 @@ def count_phrases(docs: DataFrame, lengths: range, wanted: PhraseFilter | None =
                     fresh.append(np.arange(len(words) + 1) > seen)
                     held += len(words)
                     if held >= BLOCK_WORDS:
-                        yield from map(emptied, list(runs))
+                        del run, fresh
+                        yield from emptied()
                         held = 0
-        yield from map(emptied, list(runs))
+        run = fresh = None
+        yield from emptied()
 
     parts = docs.select(F.coalesce("lang", F.lit("und")), "text").mapInArrow(counted, _COUNTS)
     return parts.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | F.col("phrase").isNull())
@@ -213,7 +212,7 @@ def _filter_of(phrases: DataFrame, light: DataFrame) -> PhraseFilter:
             values = np.uint64(1) << (places & np.uint64(63))
             yield pa.RecordBatch.from_arrays([pa.array((places >> np.uint64(6)).astype(np.int64)), pa.array(values.view(np.int64))], ["word", "bits"])
 
-    keys = phrases.select("lang", "phrase", F.lit(False)).unionByName(light.select("lang", "phrase", F.lit(True).alias("false")))
+    keys = phrases.select("lang", "phrase", F.lit(False).alias("light")).unionByName(light.select("lang", "phrase", F.lit(True).alias("light")))
     words = keys.mapInArrow(bits, "word long, bits long").groupBy("word").agg(F.expr("bit_or(bits)").alias("bits")).toArrow()
     held = np.zeros(FILTER_BITS // 64, np.int64)
     held[words.column(0).to_numpy()] = words.column(1).to_numpy()
