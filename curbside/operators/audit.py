@@ -12,13 +12,22 @@ from curbside.operators.prepare import ticket_window, valid_versions
 from curbside.schema import CORRUPT_RECORD, RAW_TEXT_COLUMNS
 
 
+def is_redelivery() -> Column:
+    """Whether an earlier delivery in the manifest has the same file."""
+    return F.col("batch_id") > F.min("batch_id").over(Window.partitionBy("source_file"))
+
+
+def redeliveries(raw_batches: DataFrame) -> DataFrame:
+    """The deliveries of files that had been delivered before."""
+    return raw_batches.withColumn("_again", is_redelivery()).where("_again").select("batch_id")
+
+
 def batch_manifest_check(raw_batches: DataFrame, ticket_raw: DataFrame) -> DataFrame:
     """Each delivery against its manifest: counts, malformed lines, repeated files."""
     landed = ticket_raw.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("actual_rows"),
         F.count_if(F.col(CORRUPT_RECORD).isNotNull()).alias("n_malformed"),
     )
-    first_of_file = F.min("batch_id").over(Window.partitionBy("source_file"))
     out = raw_batches.join(landed, "batch_id", "left")
     status = (
         F.when(F.col("declared_rows").isNull(), F.lit("UNDECLARED"))
@@ -38,7 +47,7 @@ def batch_manifest_check(raw_batches: DataFrame, ticket_raw: DataFrame) -> DataF
         "actual_rows",
         "n_malformed",
         status.alias("status"),
-        (F.col("batch_id") > first_of_file).alias("redelivery"),
+        is_redelivery().alias("redelivery"),
     )
 
 

@@ -12,9 +12,10 @@ from curbside.operators import estimates, sequences
 from curbside.operators.hotspots import street_hotspots as find_hotspots
 from curbside.operators.prepare import current_tickets, keep_preferred, valid_versions
 from curbside.operators.profiles import tickets_with_block
+from curbside.operators.vehicles import settle_vehicles
 from curbside.plans.violations_sql import LOCATED_VERSIONS_SQL, PREFERENCE_SQL, over_violations
 from curbside.sources.storage import new_run_folder
-from curbside.sources.tables import read_ticket_raw
+from curbside.sources.tables import read_ticket_raw, read_vehicle_sizes
 
 # Whole weeks, Monday to Sunday, in which volumes are compared.
 FIRST_WEEK = date(2021, 1, 4)
@@ -26,6 +27,15 @@ def vehicle_next_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.next_violations(current_tickets(read_ticket_raw(spark, data_dir)))
 
 
+def build_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the table of all ticketed vehicles and read it back."""
+    tickets = current_tickets(read_ticket_raw(spark, data_dir))
+    vehicles = settle_vehicles(tickets, read_vehicle_sizes(spark, data_dir))
+    path = f"{new_run_folder(spark, 'vehicles')}/vehicles"
+    vehicles.write.mode("overwrite").parquet(path)
+    return spark.read.schema(vehicles.schema).parquet(path)
+
+
 def officer_patrols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounds of each officer: when they began and ended, tickets and precincts.
 
@@ -75,6 +85,38 @@ FROM counts
 """
 )
 
+
+
+def _prevailing_sql(column: str, known: str) -> str:
+    return f"""
+  SELECT plate_id, plate_state, {column} FROM v WHERE plate_id IS NOT NULL AND {known}
+  GROUP BY plate_id, plate_state, {column}
+  QUALIFY row_number() OVER (
+    PARTITION BY plate_id, plate_state ORDER BY count(*) DESC, max(issue_date) DESC, {column}) = 1
+"""
+
+
+VEHICLES_SQL = over_violations(
+    f""",
+types AS ({_prevailing_sql("vehicle_type", "vehicle_type <> 'UNKNOWN'")}),
+makes AS ({_prevailing_sql("vehicle_make", "vehicle_make IS NOT NULL")}),
+years AS ({_prevailing_sql("vehicle_year", "vehicle_year <> '0'")}),
+vehicles AS (
+  SELECT plate_id, plate_state, count(DISTINCT vehicle_type) FILTER (WHERE vehicle_type <> 'UNKNOWN') AS n_types,
+    count(*) AS n, min(issue_date) AS first_date, max(issue_date) AS last_date
+  FROM v WHERE plate_id IS NOT NULL GROUP BY plate_id, plate_state
+)
+SELECT w.plate_id, w.plate_state, coalesce(t.vehicle_type, 'UNKNOWN') AS vehicle_type,
+  coalesce(z.vehicle_size, 'UNKNOWN') AS vehicle_size, m.vehicle_make, y.vehicle_year,
+  w.n_types, w.n, w.first_date, w.last_date
+FROM vehicles w
+LEFT JOIN types t ON t.plate_id = w.plate_id AND t.plate_state IS NOT DISTINCT FROM w.plate_state
+LEFT JOIN makes m ON m.plate_id = w.plate_id AND m.plate_state IS NOT DISTINCT FROM w.plate_state
+LEFT JOIN years y ON y.plate_id = w.plate_id AND y.plate_state IS NOT DISTINCT FROM w.plate_state
+LEFT JOIN vehicle_sizes z ON z.vehicle_type = coalesce(t.vehicle_type, 'UNKNOWN')
+"""
+)
+
 PATROLS_SQL = f"""
 WITH tickets AS (
   SELECT * FROM ({LOCATED_VERSIONS_SQL})

@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 
 from curbside.operators import prepare
 from curbside.schema import VIOLATION_COLUMNS, VIOLATIONS_SCHEMA
-from curbside.sources.processed import read_processed, write_processed, write_quarantine
+from curbside.sources.processed import read_processed, without_withdrawn, write_processed, write_quarantine
 from curbside.sources.raw_zone import land_batches, scan_raw
 from curbside.sources.storage import new_run_folder
 from curbside.sources.tables import load_inputs
@@ -96,13 +96,14 @@ def merge_run(
 ) -> bool:
     """Upsert the tickets of ``raw_rows`` into the table under ``root``.
 
-    Returns False when the run was already applied.
+    Returns False when the run was already applied. Withdrawn deliveries are left out.
     """
     if is_applied(spark, root, run_id):
         return False
+    raw_rows = without_withdrawn(spark, raw_rows, root)
     years = staged_years(spark, root, run_id) or _stage(spark, root, run_id, raw_rows, fine_schedule, vehicle_sizes)
     if years:
-        _swap(spark, root, run_id, years)
+        swap_years(spark, root, run_id, years)
     _record(spark, root, run_id, raw_rows)
     return True
 
@@ -117,8 +118,13 @@ def _stage(
 ) -> list[int]:
     """Write the new content of all touched years aside; return the years."""
     write_quarantine(prepare.quarantine(raw_rows), f"{root}/quarantine/run_id={run_id}")
+    return stage_tickets(spark, root, run_id, prepare.build_violations(raw_rows, fine_schedule, vehicle_sizes))
+
+
+def stage_tickets(spark: SparkSession, root: str, run_id: str, tickets: DataFrame) -> list[int]:
+    """Write aside what the touched years hold once ``tickets`` are merged into them; return the years."""
     incoming_path = f"{root}/_incoming/{run_id}"
-    write_processed(prepare.build_violations(raw_rows, fine_schedule, vehicle_sizes), incoming_path)
+    write_processed(tickets, incoming_path)
     incoming = read_processed(spark, incoming_path)
 
     ids = incoming.select("violation_id")
@@ -129,10 +135,12 @@ def _stage(
         r["issue_year"]
         for r in stored_years.select("issue_year").union(incoming.select("issue_year")).distinct().collect()
     )
-    if not years:
-        return []
+    return stage_years(spark, root, run_id, merged_years(stored, incoming, years), years) if years else []
+
 
-    write_processed(merged_years(stored, incoming, years), f"{root}/_staging/{run_id}")
+def stage_years(spark: SparkSession, root: str, run_id: str, content: DataFrame, years: list[int]) -> list[int]:
+    """Write the new content of ``years`` aside and note that it is complete; returns the years."""
+    write_processed(content, f"{root}/_staging/{run_id}")
     # One file, so that the note is there as a whole or not at all.
     note = spark.createDataFrame([(run_id, year) for year in years], STAGED_SCHEMA)
     note.coalesce(1).write.mode("append").parquet(f"{root}/_staged")
@@ -145,7 +153,7 @@ def merged_years(stored: DataFrame, incoming: DataFrame, years: list[int]) -> Da
     return prepare.keep_preferred(in_years.unionByName(incoming)).select(*VIOLATION_COLUMNS)
 
 
-def _swap(spark: SparkSession, root: str, run_id: str, years: list[int]) -> None:
+def swap_years(spark: SparkSession, root: str, run_id: str, years: list[int]) -> None:
     """Put the staged content of ``years`` in place; may be repeated."""
     target = processed_path(root)
     staged = read_processed(spark, f"{root}/_staging/{run_id}")

@@ -18,7 +18,7 @@ from curbside.functions.cleaning import reject_reason
 from curbside.operators import explore, prepare, profiles, revenue
 from curbside.operators.distributions import distribution
 from curbside.sources.extracts import export_extracts, export_parquet
-from curbside.sources.processed import read_processed, write_processed, write_quarantine
+from curbside.sources.processed import read_processed, without_withdrawn, write_processed, write_quarantine_by_run
 from curbside.sources.raw_zone import land_batches, read_feed, scan_raw, scan_raw_window
 from curbside.sources.sql import query_sql
 from curbside.sources.storage import new_run_folder
@@ -74,8 +74,9 @@ def run_pipeline(
     Layout: ``out_dir/violations`` (partitioned by issue_year),
     ``out_dir/quarantine`` and ``out_dir/extracts/<name>``. A run that fails, for
     example because a lookup repeats its key, leaves the previous table and
-    quarantine as they were.
+    quarantine as they were. Deliveries withdrawn from the table in ``out_dir`` are left out.
     """
+    raw = without_withdrawn(spark, raw, out_dir)
     raw_seen = Observation()
     tagged = raw.withColumn("reject_reason", reject_reason()).observe(
         raw_seen,
@@ -88,11 +89,12 @@ def run_pipeline(
     v = prepare.enrich(prepare.keep_preferred(versions), fine_schedule, vehicle_sizes)
 
     rejects = tagged.where(F.col("reject_reason").isNotNull()).select(
-        F.col("batch_id").cast("bigint"), "violation_id", "issue_date", "corrupt_record", "reject_reason"
+        F.col("batch_id").cast("bigint"), "violation_id", "issue_date", "corrupt_record", "reject_reason",
+        F.lit("rebuild").alias("run_id"),
     )
     kept = Observation()
     write_processed(v.observe(kept, F.count(F.lit(1)).alias("n")), f"{out_dir}/violations")
-    write_quarantine(rejects, f"{out_dir}/quarantine")
+    write_quarantine_by_run(rejects, f"{out_dir}/quarantine")
 
     counts = RunCounts(
         n_raw=int(raw_seen.get["n_raw"]),

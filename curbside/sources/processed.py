@@ -1,11 +1,26 @@
-"""The processed ticket table in storage, partitioned by issue year."""
+"""The processed ticket table in storage, partitioned by issue year, and what is kept beside it."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from curbside.schema import VIOLATION_COLUMNS, VIOLATIONS_SCHEMA
 
+#: Rejected raw rows, by the run that rejected them.
+QUARANTINE_SCHEMA = (
+    T.StructType()
+    .add("batch_id", T.LongType())
+    .add("violation_id", T.StringType())
+    .add("issue_date", T.StringType())
+    .add("corrupt_record", T.StringType())
+    .add("reject_reason", T.StringType())
+    .add("run_id", T.StringType())
+)
+
+WITHDRAWN_SCHEMA = T.StructType().add("batch_id", T.LongType())
+
 
 def write_processed(v: DataFrame, path: str, dynamic: bool = False) -> None:
     """Store the processed table partitioned by issue_year.
@@ -38,3 +53,19 @@ def read_processed(spark: SparkSession, path: str) -> DataFrame:
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Store rejected raw rows with their reason, replacing the previous ones."""
     rejects.write.mode("overwrite").parquet(path)
+
+
+def write_quarantine_by_run(rejects: DataFrame, path: str) -> None:
+    """Store the rejected rows of all runs, a folder for each ``run_id``, replacing the previous ones."""
+    rejects.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("run_id").parquet(path)
+
+
+def without_withdrawn(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """``rows`` without those of deliveries that were withdrawn from the table under ``root``."""
+    try:
+        withdrawn = spark.read.schema(WITHDRAWN_SCHEMA).parquet(f"{root}/_withdrawn")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return rows
+    return rows.join(withdrawn, "batch_id", "left_anti")

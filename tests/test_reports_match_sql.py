@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from curbside.plans import accounts, audits, exploration, habits, history, incremental, kpis, money, pipeline, upkeep
+from curbside.plans import accounts, audits, exploration, habits, history, incremental, kpis, money, pipeline, revisions, upkeep
 from curbside.plans.violations_sql import VIOLATIONS_SQL
 
 CASES = {
@@ -108,6 +108,9 @@ SINK_CASES = {
     "build_ticket_history": (history.build_ticket_history, history.TICKET_HISTORY_SQL),
     "kpi_upkeep": (upkeep.kpi_upkeep, upkeep.KPI_CHANGES_SQL),
     "merge_new_batches": (incremental.merge_new_batches, VIOLATIONS_SQL),
+    "build_vehicles": (habits.build_vehicles, habits.VEHICLES_SQL),
+    "withdraw_deliveries": (revisions.withdraw_deliveries, revisions.WITHOUT_REPEATED_FILES_SQL),
+    "replay_quarantine": (revisions.replay_quarantine, revisions.WITH_OTHER_DATES_SQL),
     "land_raw_batches": (pipeline.land_raw_batches, pipeline.LANDED_RAW_SQL),
     "scan_raw_window": (pipeline.scan_raw_window_report, pipeline.RAW_IN_LANDING_WINDOW_SQL),
     "query_sql_violations": (pipeline.query_sql_violations, pipeline.AREA_YEAR_REVENUE_SQL),
