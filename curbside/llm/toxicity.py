@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from curbside.llm.corpus import new_name, read_corpus, text_bytes, word_blocks
+from curbside.llm.corpus import new_name, read_corpus, store, text_bytes, word_blocks
 
 BINS = 1 << 20
 PREFIX_BYTES = (3, 4, 5, 6)
@@ -72,34 +72,55 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
 
 
-def _counts(samples: list[np.ndarray], columns: np.ndarray) -> np.ndarray:
-    """Rows of feature counts, scaled as in ``score``; ``columns`` gives each bin's column or -1."""
-    rows = np.zeros((len(samples), int(columns.max()) + 1), np.float32)
-    for row, sample in zip(rows, samples, strict=True):
-        words, bins = int(sample[0]), columns[sample[1:]]
-        row += np.bincount(bins[bins >= 0], minlength=len(row)) / np.sqrt(words or 1)
-    return rows
+def untrained() -> ToxicityModel:
+    """The model when there is no toxic or no other example."""
+    return ToxicityModel(np.zeros(BINS, np.float32), 0.0, learned=False)
 
 
-def fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400) -> ToxicityModel:
-    """Train on texts given as their number of distinct words followed by the bins of these."""
-    weights = np.zeros(BINS, np.float32)
-    if not positive or not unlabelled:
-        return ToxicityModel(weights, 0.0, learned=False)
+def telling_bins(samples: DataFrame, n_positive: int, n_unlabelled: int) -> list[int]:
+    """At most ``FEATURES`` bins whose shares of toxic and of unlabelled texts differ most, in standard errors."""
+    shares = samples.select("toxic", F.explode(F.array_distinct("bins")).alias("bin")).groupBy("bin").agg(
+        (F.count_if("toxic") / n_positive).alias("p"), (F.count_if(~F.col("toxic")) / n_unlabelled).alias("u")
+    )
 
-    def shares(samples: list[np.ndarray]) -> np.ndarray:
-        return sum(np.bincount(np.unique(s[1:]), minlength=BINS) for s in samples) / len(samples)
+    def variance(share: str, n: int) -> Column:
+        return (F.col(share) * (1 - F.col(share)) + 1 / n) / n
 
-    p, u = shares(positive), shares(unlabelled)
-    spread = np.sqrt((p * (1 - p) + 1 / len(positive)) / len(positive) + (u * (1 - u) + 1 / len(unlabelled)) / len(unlabelled))
-    strength = np.abs(p - u) / spread
-    chosen = np.argsort(-strength, kind="stable")[:FEATURES]
+    strength = F.abs(F.col("p") - F.col("u")) / F.sqrt(variance("p", n_positive) + variance("u", n_unlabelled))
+    best = shares.select("bin", strength.alias("strength")).orderBy(F.desc("strength"), "bin").limit(FEATURES).collect()
     # Among a million bins, some seem to tell texts apart by chance.
-    chosen = chosen[: max(1, int((strength[chosen] >= LEAST_STRENGTH).sum()))]
+    return [row["bin"] for i, row in enumerate(best) if i == 0 or row["strength"] >= LEAST_STRENGTH]
+
+
+def feature_rows(samples: DataFrame, chosen: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of the toxic and of the unlabelled texts, scaled as in ``score``.
+
+    Each text brings as many numbers as there are features, however long it is.
+    """
     columns = np.full(BINS, -1)
     columns[chosen] = np.arange(len(chosen))
-    xp, xu = _counts(positive, columns), _counts(unlabelled, columns)
 
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for words, bins in zip(batch.column("words").to_pylist(), batch.column("bins"), strict=True):
+                found = columns[bins.values.to_numpy()]
+                counts = np.bincount(found[found >= 0], minlength=len(chosen)) / np.sqrt(words or 1)
+                rows.append(counts.astype(np.float32).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(rows, pa.binary())], ["toxic", "features"])
+
+    rows = samples.mapInArrow(counted, "toxic boolean, features binary").collect()
+
+    def stacked(toxic: bool) -> np.ndarray:
+        # In a fixed order, so that sums don't depend on which task was first.
+        return np.frombuffer(b"".join(sorted(bytes(r["features"]) for r in rows if r["toxic"] == toxic)), np.float32).reshape(-1, len(chosen))
+
+    return stacked(True), stacked(False)
+
+
+def fit(chosen: list[int], xp: np.ndarray, xu: np.ndarray, prior: float, steps: int = 400) -> ToxicityModel:
+    """Train on the features of toxic and of unlabelled texts; ``chosen`` has the bin of each feature."""
+    weights = np.zeros(BINS, np.float32)
     w, b = np.zeros(len(chosen), np.float32), float(np.log(prior / (1 - prior)))
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, steps + 1):
@@ -130,12 +151,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     ``labels`` has ``doc_id`` and ``toxic`` (1, 0 or null). Held-out documents are
     left out of the sample, and the class prior comes from the other labels. Samples
-    are taken by a hash of ``doc_id``, so the same input gives the same model.
+    are taken by a hash of ``doc_id``, so the same input gives the same model. Words are
+    counted on the executors; only the chosen features of each text reach this process.
     """
     known = labels.where(~held_out()).select(F.col("doc_id").alias("id"), "toxic")
     seen = known.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
     if not seen[0]:
-        return fit([], [], 0.5)
+        return untrained()
     total = docs.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     # The ids are drawn like the texts, so there are about MOST_POSITIVE of them: few enough to send to all executors.
@@ -145,20 +167,21 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     positive = rows.where(F.col("draw") < MOST_POSITIVE / seen[0]).join(F.broadcast(toxic), "id", "left_semi")
     unlabelled = rows.where(F.col("draw") < MOST_UNLABELLED / max(1, total))
 
-    def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            samples = []
-            for text in text_bytes(batch.column(0)):
+            for toxic, text in zip(batch.column("toxic"), text_bytes(batch.column("text")), strict=True):
                 words = distinct_words(text)
-                samples.append(np.array([len(words), *(b for w in words for b in word_bins(w))], np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(samples, pa.binary())], ["sample"])
-
-    def collected(texts: DataFrame) -> list[np.ndarray]:
-        samples = texts.select("text").mapInArrow(bins, "sample binary").collect()
-        return [np.frombuffer(s, np.int32) for s in sorted(bytes(row[0]) for row in samples)]
-
+                bins = pa.array([[b for w in words for b in word_bins(w)]], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array([toxic.as_py()]), pa.array([len(words)], pa.int32()), bins], ["toxic", "words", "bins"])
+
+    texts = positive.select(F.lit(True).alias("toxic"), "text").union(unlabelled.select(F.lit(False), "text"))
+    samples = store(texts.mapInArrow(binned, "toxic boolean, words int, bins array<int>"), "toxicity")
+    n_positive, n_unlabelled = samples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    chosen = telling_bins(samples, n_positive, n_unlabelled) if n_positive and n_unlabelled else []
+    if not chosen:
+        return untrained()
     prior = min(0.9, max(0.001, seen[0] / seen[1]))
-    return fit(collected(positive), collected(unlabelled), prior)
+    return fit(chosen, *feature_rows(samples, chosen), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:
