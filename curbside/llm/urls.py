@@ -11,12 +11,15 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm.corpus import new_name, read_corpus, store
 
 MOST_LABELLED = 50_000
+#: Stands for the share of blocked URLs of a suffix never seen with a verdict.
+UNKNOWN_SHARE = -1.0
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -101,12 +104,15 @@ def suffix_shares(labelled: DataFrame, suffix: str, smoothing: float = 5.0) -> D
     return labelled.groupBy(suffix).agg(share.alias("share"))
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, most_labelled: int = MOST_LABELLED) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: tuple[Rule, ...] = RULES, most_labelled: int = MOST_LABELLED, least_certainty: float = 0.8
+) -> DataFrame:
     """Verdict on every page: ``(page_id, host, path, rule, verdict)``.
 
     The longest rule that fits decides; ``rule`` is its host and path. Where none
     fits, ``rule`` is null and the trees decide, after training on a sample of
-    about ``most_labelled`` URLs that the rules cover, taken by a hash of the URL.
+    about ``most_labelled`` URLs that the rules cover, taken by a hash of the URL. They block
+    a URL only with a probability of ``least_certainty``: one unlike all covered URLs is allowed.
 
     A null URL, or one without ``://``, has an empty host and path and is judged
     like any other. If the rules cover no URL, or all covered ones have the same
@@ -127,26 +133,42 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, most_labelled:
 
     draw = F.pmod(F.xxhash64("url"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     labelled = covered.where(draw < most_labelled / n).withColumn("label", F.col("rule").isin(blocked).cast("double"))
-    labelled = store(labelled, "urls")
-    shares = {name: suffix_shares(labelled, name) for name in suffixes()}
-    model, features = _fit(_with_shares(labelled, shares))
+    labelled = store(labelled.withColumn("part", F.pmod(F.xxhash64("url", F.lit("part")), F.lit(16))), "urls")
+    # The trees learn from other URLs than those that the shares count, so a share says no more than it will for new ones.
+    shares = {name: suffix_shares(labelled.where("part < 8"), name) for name in suffixes()}
+    model, features = _fit(_with_shares(_with_unknown_suffixes(labelled.where("part >= 8")), shares))
     judged = model.transform(features.transform(_with_shares(rows, shares)))
-    by_model = F.when(F.col("prediction") == 1, "block").otherwise("allow")
+    by_model = F.when(vector_to_array("probability")[1] >= least_certainty, "block").otherwise("allow")
     return judged.select(*result, F.coalesce(by_rule, by_model).alias("verdict"))
 
 
+def _with_unknown_suffixes(labelled: DataFrame) -> DataFrame:
+    """Hide the narrowest suffix, the two narrowest and all of them, each in an eighth of the rows.
+
+    Most URLs that no rule covers have suffixes that were never seen with a verdict; so the
+    trees learn how to judge without them.
+    """
+    hidden = F.greatest(F.col("part") - 12, F.lit(0))
+    known = {name: F.when(hidden + i < len(suffixes()), F.col(name)) for i, name in enumerate(suffixes())}
+    return labelled.withColumns(known)
+
+
 def _with_shares(rows: DataFrame, shares: dict[str, DataFrame]) -> DataFrame:
-    """Replace each suffix by its share; there are no more suffixes than labelled URLs in the sample."""
+    """Replace each suffix by its share, or ``UNKNOWN_SHARE``; there are no more suffixes than labelled URLs in the sample."""
     for name, share in shares.items():
         renamed = share.select(F.col(name).alias(of := new_name("of")), F.col("share").alias(value := new_name("share")))
         rows = rows.join(F.broadcast(renamed), F.col(name) == F.col(of), "left")
-        rows = rows.withColumn(name, F.coalesce(value, F.lit(0.5))).drop(of, value)
+        rows = rows.withColumn(name, F.coalesce(value, F.lit(UNKNOWN_SHARE))).drop(of, value)
     return rows
 
 
 def _fit(labelled: DataFrame) -> tuple[GBTClassificationModel, VectorAssembler]:
     features = VectorAssembler(inputCols=[*lexical_features(F.col("url")), *suffixes()], outputCol="features")
-    trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=10, maxDepth=3, maxBins=32, stepSize=0.3, seed=7)
+    trees = GBTClassifier(
+        featuresCol="features", labelCol="label", maxIter=10, maxDepth=3, maxBins=32, stepSize=0.3, seed=7,
+        # What holds for few URLs only is taken for chance.
+        minWeightFractionPerNode=0.1,
+    )
     return trees.fit(features.transform(labelled).select("features", "label")), features
 
 

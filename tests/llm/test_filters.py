@@ -9,7 +9,7 @@ import pytest
 from curbside.llm.decontamination import find_leaks, without_leaks
 from curbside.llm.quality import judge_quality
 from curbside.llm.toxicity import held_out, learn_toxicity, score_toxicity, without_toxic
-from curbside.llm.urls import judge_urls
+from curbside.llm.urls import Rule, judge_urls
 from made_up import words
 
 
@@ -116,3 +116,16 @@ def test_trees_judge_what_no_rule_covers(spark):
     assert {r.verdict for r in got} == {"allow", "block"}
     assert {(r.host, r.path) for r in got if r.page_id in (500, 501)} == {("", "")}
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
+
+
+def test_trees_carry_the_verdicts_of_sections_over_to_other_hosts(spark):
+    # Made-up pages: the rules know the sections of one host only.
+    rules = (Rule("a.com", "/de/", False), Rule("a.com", "/fr/", True))
+    rng = random.Random(6)
+    rows = [(i, f"http://{'ab'[i % 2]}.com/{rng.choice(['de', 'fr'])}/{rng.randrange(10**6)}") for i in range(800)]
+    rows += [(1000 + i, f"http://c{i}.net/{rng.randrange(10**6)}") for i in range(100)]
+    got = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("rule IS NULL").collect()
+    elsewhere = [r for r in got if r.page_id < 1000]
+    assert sum((r.verdict == "block") == r.path.startswith("/de/") for r in elsewhere) / len(elsewhere) > 0.95
+    # Nothing is known about these, so nothing speaks against them.
+    assert sum(r.verdict == "allow" for r in got if r.page_id >= 1000) > 95
