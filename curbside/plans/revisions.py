@@ -19,6 +19,7 @@ from curbside.operators import prepare
 from curbside.operators.audit import redeliveries
 from curbside.plans.incremental import (
     APPLIED_SCHEMA,
+    fold,
     is_applied,
     processed_path,
     stage_tickets,
@@ -68,6 +69,7 @@ def withdraw(
         return False
     years = staged_years(spark, root, run_id)
     if not years:
+        fold(spark, root)
         # Noted before the table changes, so that no merge brings them back in between.
         deliveries.select(F.col("batch_id").cast("bigint")).distinct().write.mode("append").parquet(f"{root}/_withdrawn")
         years = _stage_withdrawal(spark, root, run_id, raw, fine_schedule, vehicle_sizes)
@@ -95,7 +97,7 @@ def _stage_withdrawal(
     if not years:
         return []
     kept = stored.where(F.col("issue_year").isin(years)).join(withdrawn, "batch_id", "left_anti")
-    return stage_years(spark, root, run_id, kept.unionByName(restored), years)
+    return stage_years(spark, root, [run_id], kept.unionByName(restored), years)
 
 
 # --- rejected rows taken back in -----------------------------------------------
@@ -152,6 +154,7 @@ def _stage_replay(
     fine_schedule: DataFrame,
     vehicle_sizes: DataFrame,
 ) -> list[int]:
+    fold(spark, root)
     quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/quarantine")
     date = date_in_formats("issue_date", formats)
     readable = quarantine.where((F.col("reject_reason") == "bad_date") & date.isNotNull())

@@ -141,6 +141,31 @@ def test_merge_stopped_within_the_swap_loses_nothing(spark, folder, monkeypatch)
     assert rows_of(merged) == rows_of(prepare.build_violations(first.union(second), fines, sizes))
 
 
+def test_months_are_folded_into_the_table_together(spark, folder, monkeypatch):
+    # Made-up deliveries: a large first one, then three months with a correction each.
+    first = [(1, f"T{i}", "2022-05-01", "10:00", "A", "10", "SEDAN", "TRAFFIC") for i in range(20)]
+    later = [(b, f"T{b}", f"202{b}-05-01", "11:00", "B", "20", "SUV", "POLICE") for b in (2, 3, 4)]
+    raw = raw_rows(spark, first + later)
+    landed = [(1, "2022-06-01"), (2, "2023-01-05"), (3, "2023-02-05"), (4, "2023-03-05")]
+    batches = spark.createDataFrame(landed, "batch_id long, day string").selectExpr(
+        "batch_id", "CAST(day AS TIMESTAMP_NTZ) AS landed_at"
+    )
+    lookups, swaps, seen = (golden_fines(spark), golden_sizes(spark)), [], []
+    swap, take_in = incremental.swap_years, incremental.take_in
+    monkeypatch.setattr(incremental, "swap_years", lambda *args: (swaps.append(args), swap(*args)))
+
+    def watched(spark, root, run_id, rows, *rest):
+        take_in(spark, root, run_id, rows, *rest)
+        seen.append(rows_of(incremental.current_table(spark, root)))
+
+    monkeypatch.setattr(incremental, "take_in", watched)
+    assert incremental.merge_all(spark, folder, raw, batches, *lookups) == 4
+    # Every month counts at once, but the table is rewritten for the first delivery and at the end only.
+    assert seen == [rows_of(prepare.build_violations(raw.where(F.col("batch_id") <= b), *lookups)) for b in (1, 2, 3, 4)]
+    assert len(swaps) == 2
+    assert rows_of(read_processed(spark, incremental.processed_path(folder))) == seen[-1]
+
+
 def test_run_without_lines_is_applied_once(spark, folder):
     nothing = raw_rows(spark, [(1, "T1", "2022-05-01", "10:00", "A", "10", "SEDAN", "TRAFFIC")]).limit(0)
     fines, sizes = golden_fines(spark), golden_sizes(spark)
