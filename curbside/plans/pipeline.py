@@ -125,7 +125,7 @@ def ingest_feed(
     Files may differ in the order of their columns. ``multi_line=False`` lets large files
     without line breaks in quotes be read in parts. Deliveries land in ``out_dir/raw``; the rest of ``out_dir`` is as ``run_pipeline`` leaves it.
     """
-    land_batches(read_feed(spark, feed_dir, mapping, formats, multi_line), f"{out_dir}/raw")
+    land_batches(read_feed(spark, feed_dir, mapping, formats, multi_line), f"{out_dir}/raw", together=True)
     raw = scan_raw(spark, f"{out_dir}/raw")
     return run_pipeline(spark, raw, fine_schedule, vehicle_sizes, out_dir, with_extracts=False)
 

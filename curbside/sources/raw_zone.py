@@ -134,16 +134,17 @@ def conform_columns(
     return source.select(*cols)
 
 
-def land_batches(rows: DataFrame, raw_path: str) -> None:
+def land_batches(rows: DataFrame, raw_path: str, together: bool = False) -> None:
     """Store raw rows under their batch_id, replacing only the batches present.
 
     Dynamic partition overwrite replaces exactly the ``batch_id=...`` folders
     that ``rows`` holds and leaves all other deliveries untouched. Rows of a
-    delivery are brought together first, so that it gets files of a fair size.
+    delivery are brought together first, so that it gets files of a fair size. Rows
+    read from a file per delivery are ``together`` already, which saves their shuffle.
     """
+    landed = rows.select(*RAW_COLUMNS)
     (
-        rows.select(*RAW_COLUMNS)
-        .hint("rebalance", "batch_id")
+        (landed if together else landed.hint("rebalance", "batch_id"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")

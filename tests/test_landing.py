@@ -67,6 +67,16 @@ def test_a_delivery_gets_few_files(spark, folder):
     assert len(glob.glob(f"{folder}/raw/batch_id=1/*.parquet")) == 1
 
 
+def test_rows_that_lie_together_land_without_a_shuffle(spark, folder):
+    import glob
+
+    # Made-up lines in two tasks: each writes its own, so there are two files.
+    rows = read_delivery_csv(spark, write_csv(folder, "t.csv", [HEADER, *[line(f"V{i}") for i in range(20)]]), 1)
+    land_batches(rows.repartition(2), f"{folder}/raw", together=True)
+    assert len(glob.glob(f"{folder}/raw/batch_id=1/*.parquet")) == 2
+    assert scan_raw(spark, f"{folder}/raw").count() == 20
+
+
 def test_line_breaks_within_quotes_land_unchanged(spark, folder):
     # Made-up street of two lines.
     street = "MAIN ST\nREAR"
