@@ -18,6 +18,8 @@ allows it, and all other expressions are built-in.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,24 +78,35 @@ def valid_versions(raw: DataFrame, *more: Column) -> DataFrame:
     return clean_versions(raw.where(reject_reason().isNull()), *more)
 
 
-def preference() -> list[Column]:
-    """Order in which versions of one ticket are preferred, best first.
+def columns_up_to(last: str) -> list[str]:
+    """Version columns up to ``last``, in the order in which they decide between versions.
+
+    Later columns only decide between versions that are equal in these, so the preferred version has
+    the same values in them when the later ones are left out before versions are compared.
+    """
+    return list(VERSION_COLUMNS[: VERSION_COLUMNS.index(last) + 1])
+
+
+def preference(columns: Sequence[str] = VERSION_COLUMNS) -> list[Column]:
+    """Order in which versions of one ticket are preferred, best first, by those of their columns in ``columns``.
 
     The highest batch_id wins; a tie goes to the version smallest in the other
     output columns, in output order, nulls last. Columns derived from these
     (calendar, description, fine, size) cannot break a tie they leave.
     """
-    others = [c for c in VERSION_COLUMNS if c not in ("violation_id", "batch_id")]
+    others = [c for c in VERSION_COLUMNS if c in columns and c not in ("violation_id", "batch_id")]
     return [F.col("batch_id").desc()] + [F.col(c).asc_nulls_last() for c in others]
 
 
-def ticket_window(*ties: Column) -> Window:
-    return Window.partitionBy("violation_id").orderBy(*preference(), *ties)
+def ticket_window(*ties: Column, columns: Sequence[str] = VERSION_COLUMNS) -> Window:
+    return Window.partitionBy("violation_id").orderBy(*preference(columns), *ties)
 
 
 def keep_preferred(versions: DataFrame, *ties: Column) -> DataFrame:
     """One version per violation_id, the preferred one; ``ties`` order rows that are equal as versions.
 
+    ``versions`` has all version columns or, without ties, those of ``columns_up_to``.
+
     Expressed as ``row_number() == 1``, which Catalyst plans as a group limit
     on both sides of one shuffle on violation_id: each map task first keeps
     only its best version per ticket, so however many copies of one ticket
@@ -101,15 +114,18 @@ def keep_preferred(versions: DataFrame, *ties: Column) -> DataFrame:
     crosses the shuffle. The reduce side keeps the best of those.
     """
     return (
-        versions.withColumn("_rank", F.row_number().over(ticket_window(*ties)))
+        versions.withColumn("_rank", F.row_number().over(ticket_window(*ties, columns=versions.columns)))
         .where(F.col("_rank") == 1)
         .drop("_rank")
     )
 
 
-def current_tickets(raw: DataFrame) -> DataFrame:
-    """The preferred version of every ticket, without the columns that lookups and calendar add."""
-    return keep_preferred(valid_versions(raw))
+def current_tickets(raw: DataFrame, last: str = VERSION_COLUMNS[-1]) -> DataFrame:
+    """The preferred version of every ticket, without the columns that lookups and calendar add.
+
+    A report that needs no column after ``last`` saves sorting and sending the others.
+    """
+    return keep_preferred(valid_versions(raw).select(*columns_up_to(last)))
 
 
 def enrich(

@@ -51,7 +51,7 @@ def officer_patrols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Since when each agency writes tickets at its present and earlier levels."""
-    return estimates.level_shifts(current_tickets(read_ticket_raw(spark, data_dir)), FIRST_WEEK, WEEKS)
+    return estimates.level_shifts(current_tickets(read_ticket_raw(spark, data_dir), last="agency"), FIRST_WEEK, WEEKS)
 
 
 def street_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

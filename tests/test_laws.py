@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbside.operators import explore, revenue
 from curbside.operators.distributions import distribution
-from curbside.operators.prepare import keep_preferred, valid_versions
+from curbside.operators.prepare import current_tickets, keep_preferred, valid_versions
 from curbside.sources.raw_zone import conform_columns
 from curbside.sources.tables import load_inputs
 
@@ -60,3 +60,14 @@ def test_conform_maps_feed_columns(spark):
     feed = spark.createDataFrame([("S1", "2024-01-01", 5)], "summons string, date string, code int")
     out = conform_columns(feed, {"violation_id": "summons", "issue_date": "date", "violation_code": "code"}, 3).first()
     assert (out["batch_id"], out["violation_id"], out["violation_code"], out["house_number"]) == (3, "S1", "5", None)
+
+
+def test_leading_columns_of_tickets_need_no_later_ones(spark, inputs):
+    # Made-up rows: versions of one delivery that differ in early and late columns.
+    rows = [("T1", 4, "2024-01-01", a, p, s) for a, p, s in (("B", "P1", "S1"), ("A", "P9", "S2"), ("A", "P2", "S3"), (None, "P0", "S0"))]
+    made_up = spark.createDataFrame(rows, "violation_id string, batch_id long, issue_date string, agency string, plate_id string, street_name string")
+    raw = inputs.ticket_raw.unionByName(made_up, allowMissingColumns=True)
+    for last in ("issue_date", "agency", "plate_state", "vehicle_year"):
+        few, whole = current_tickets(raw, last), current_tickets(raw)
+        assert few.columns == whole.columns[: whole.columns.index(last) + 1]
+        assert few.exceptAll(whole.select(*few.columns)).isEmpty() and few.count() == whole.count()
