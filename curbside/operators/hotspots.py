@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 DRAWS = 999
 #: Blocks that one task deals tickets to.
 GROUP_BLOCKS = 1_000
+#: Draws looked at together, few enough for their counts to stay in the processor's cache.
+DRAWS_AT_ONCE = 100
 STREET = ["precinct", "street_name"]
 
 
@@ -31,10 +33,8 @@ def rise_score(m: np.ndarray, n: np.ndarray, share: float) -> np.ndarray:
     return np.where(n > m * share, score, 0.0)
 
 
-def scan(
-    run: np.ndarray, m: np.ndarray, n: np.ndarray, share: float, seen: Callable[[int, np.ndarray, np.ndarray], None]
-) -> None:
-    """Score all stretches, shorter ones first: calls ``seen(blocks, starts, scores)`` for each length.
+def scan(run: np.ndarray, m: np.ndarray, n: np.ndarray, seen: Callable[[int, np.ndarray, np.ndarray, np.ndarray], None]) -> None:
+    """Go through all stretches, shorter ones first: calls ``seen(blocks, starts, m, n)`` for each length.
 
     ``run`` numbers the runs of adjoining blocks; ``n`` may have a row per draw.
     """
@@ -42,7 +42,7 @@ def scan(
     starts, length = np.arange(len(run)), 1
     while len(starts):
         ends = starts + length
-        seen(length, starts, rise_score(m_sums[ends] - m_sums[starts], n_sums[..., ends] - n_sums[..., starts], share))
+        seen(length, starts, m_sums[ends] - m_sums[starts], n_sums[..., ends] - n_sums[..., starts])
         length += 1
         starts = starts[starts + length <= len(run)]
         starts = starts[run[starts] == run[starts + length - 1]]
@@ -57,20 +57,44 @@ def _runs(blocks: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
 def best_stretches(blocks: pd.DataFrame, share: float) -> pd.DataFrame:
     """The highest-scoring stretch of each street; of equal ones the shortest, then the lowest."""
     blocks, run = _runs(blocks)
-    m, n, first = (blocks[c].to_numpy() for c in ("m", "n", "block_from"))
-    found = []
-
-    def seen(length: int, starts: np.ndarray, scores: np.ndarray) -> None:
-        at = starts[scores > 0]
-        rows = blocks.loc[at, STREET].assign(
-            block_from=first[at], block_to=first[at + length - 1] + 99, length=length, score=scores[scores > 0]
-        )
-        sums = [np.append(0, np.cumsum(c)) for c in (m, n)]
-        found.append(rows.assign(m=sums[0][at + length] - sums[0][at], n=sums[1][at + length] - sums[1][at]))
-
-    scan(run, m, n, share, seen)
-    ranked = pd.concat(found).sort_values(["score", "length", "block_from"], ascending=[False, True, True])
-    return ranked.drop_duplicates(STREET)[[*STREET, "block_from", "block_to", "m", "n", "score"]]
+    street = blocks.groupby(STREET, sort=False, dropna=False).ngroup().to_numpy()
+    # One row per street, replaced only by a higher score, since shorter stretches come first.
+    best = pd.DataFrame({"start": 0, "length": 0, "m": 0, "n": 0, "score": 0.0}, index=range(street[-1] + 1))
+    start, blocks_long, tickets, recent, score = (best[c].to_numpy(copy=True) for c in best)
+
+    def seen(length: int, starts: np.ndarray, m: np.ndarray, n: np.ndarray) -> None:
+        scores = rise_score(m, n, share)
+        # Streets lie one after the other; of equal scores the lowest block comes first.
+        at = np.lexsort((starts, -scores, street[starts]))
+        at = at[np.append(True, np.diff(street[starts[at]]) > 0)]
+        at = at[scores[at] > score[street[starts[at]]]]
+        to = street[starts[at]]
+        start[to], blocks_long[to], tickets[to], recent[to], score[to] = starts[at], length, m[at], n[at], scores[at]
+
+    scan(run, blocks["m"].to_numpy(), blocks["n"].to_numpy(), seen)
+    rose = score > 0
+    first, last = start[rose], (start + blocks_long - 1)[rose]
+    block_from = blocks["block_from"].to_numpy()
+    return blocks.loc[first, STREET].assign(
+        block_from=block_from[first], block_to=block_from[last] + 99, m=tickets[rose], n=recent[rose], score=score[rose]
+    )
+
+
+def highest_scores(run: np.ndarray, m: np.ndarray, dealt: np.ndarray, share: float) -> np.ndarray:
+    """The highest score of any stretch in each draw; ``dealt`` has a row per draw."""
+    tops: list[np.ndarray] = []
+
+    def seen(_: int, __: np.ndarray, m: np.ndarray, n: np.ndarray) -> None:
+        # A score is at most (n - m * share)^2 / (m * share * (1 - share)), so few stretches can beat what was seen.
+        least = m * share + np.sqrt(top.min() * m * share * (1 - share)) * (1 - 1e-9)
+        draw, at = np.nonzero(n > least)
+        np.maximum.at(top, draw, rise_score(m[at], n[draw, at], share))
+
+    for i in range(0, len(dealt), DRAWS_AT_ONCE):
+        top = np.zeros(len(dealt[i : i + DRAWS_AT_ONCE]))
+        scan(run, m, dealt[i : i + DRAWS_AT_ONCE], seen)
+        tops.append(top)
+    return np.concatenate(tops)
 
 
 def _dealt(totals: np.ndarray, recent: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -115,15 +139,10 @@ def street_hotspots(blocks: DataFrame, draws: int = DRAWS) -> DataFrame:
     def highest(group: pd.DataFrame) -> pd.DataFrame:
         name = group["group"].iloc[0]
         group, run = _runs(group)
-        tickets, top = group["m"].to_numpy(), np.zeros(draws)
+        tickets = group["m"].to_numpy()
         # The seed hangs on the data alone, so a repeated task deals alike.
         dealt = _dealt(tickets, recent.value[name], np.random.default_rng(zlib.crc32(str(name).encode())))
-
-        def seen(_: int, __: np.ndarray, scores: np.ndarray) -> None:
-            np.maximum(top, scores.max(axis=1), out=top)
-
-        scan(run, tickets, dealt, share, seen)
-        return pd.DataFrame({"draw": np.arange(draws), "score": top})
+        return pd.DataFrame({"draw": np.arange(draws), "score": highest_scores(run, tickets, dealt, share)})
 
     by_chance = grouped.groupBy("group").applyInPandas(highest, "draw int, score double").groupBy("draw").agg(F.max("score").alias("score"))
     scores = F.array(*[F.lit(float(r["score"])) for r in by_chance.collect()])

@@ -65,3 +65,12 @@ def test_hotspots_match_plain_loops(spark, monkeypatch, group_blocks):
 
 def test_no_blocks(spark):
     assert street_hotspots(spark.createDataFrame([], "precinct string, street_name string, block_from int, m long, n long")).count() == 0
+
+
+def test_highest_scores_leave_out_only_what_cannot_win():
+    rng = np.random.default_rng(4)
+    run, m = np.repeat([1, 2, 3], [1, 12, 7]), rng.integers(1, 40, 20)
+    dealt = rng.binomial(m, 0.3, (250, 20))
+    stretches = [(a, b) for a in range(20) for b in range(a + 1, 21) if run[a] == run[b - 1]]
+    want = [max(score(int(m[a:b].sum()), int(n[a:b].sum()), 0.3) for a, b in stretches) for n in dealt]
+    assert hotspots.highest_scores(run, m, dealt, 0.3) == pytest.approx(want)
