@@ -20,14 +20,15 @@ def settle_vehicles(v: DataFrame, vehicle_sizes: DataFrame) -> DataFrame:
     about the type. Tickets without a plate are left out.
 
     Tickets that say the same about a vehicle are counted together before they are
-    shuffled, so one that holds a large part of all tickets comes as a few rows.
+    shuffled, so one that holds a large part of all tickets comes as a few rows. These are
+    brought together by vehicle once, which serves both later steps.
     """
     vehicle = ["plate_id", "plate_state"]
     said = v.where(F.col("plate_id").isNotNull()).groupBy(*vehicle, *_TRAITS).agg(
         F.count(F.lit(1)).alias("n"), F.min("issue_date").alias("first_date"), F.max("issue_date").alias("last_date")
     )
     traits = F.array(*[F.struct(F.lit(c).alias("trait"), F.col(c).alias("value")) for c in _TRAITS])
-    values = said.select(*vehicle, "n", "first_date", "last_date", F.inline(traits)).groupBy(*vehicle, "trait", "value").agg(
+    values = said.repartition(*vehicle).select(*vehicle, "n", "first_date", "last_date", F.inline(traits)).groupBy(*vehicle, "trait", "value").agg(
         F.sum("n").alias("n"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
     )
     is_type = F.col("trait") == "vehicle_type"

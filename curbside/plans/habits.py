@@ -29,7 +29,7 @@ def vehicle_next_violation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the table of all ticketed vehicles and read it back."""
-    tickets = current_tickets(read_ticket_raw(spark, data_dir))
+    tickets = current_tickets(read_ticket_raw(spark, data_dir), last="vehicle_year")
     vehicles = settle_vehicles(tickets, read_vehicle_sizes(spark, data_dir))
     path = f"{new_run_folder(spark, 'vehicles')}/vehicles"
     vehicles.write.mode("overwrite").parquet(path)
