@@ -6,6 +6,10 @@ only by a version the processing prefers, so micro-batches may hold any
 number of deliveries in any grouping. Progress is checkpointed by Spark, and
 each epoch is recorded in the table's log, so a restarted query neither loses
 nor re-applies a micro-batch.
+
+Folding a micro-batch into the stored table costs about as much as the table is large. With
+``fold_each=False`` micro-batches are only taken in, which costs as much as they
+are large: ``current_table`` shows them at once, and ``fold`` stores all of them together when it is called.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ def start_ingest(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    fold_each: bool = True,
 ) -> StreamingQuery:
     """Start merging the raw feed into ``root``; returns the running query.
 
@@ -36,7 +41,8 @@ def start_ingest(
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         # The query's id stays with its checkpoint, so feeds with checkpoints of their own don't mix up epochs.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        merge_run(batch.sparkSession, root, f"{query_id}-epoch-{epoch_id:09d}", batch, fine_schedule, vehicle_sizes)
+        run_id = f"{query_id}-epoch-{epoch_id:09d}"
+        merge_run(batch.sparkSession, root, run_id, batch, fine_schedule, vehicle_sizes, fold_now=fold_each)
 
     writer = (
         read_raw_stream(spark, raw_zone, max_files_per_trigger)

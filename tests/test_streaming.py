@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import rows_of
 from curbside.operators import prepare
-from curbside.plans.incremental import processed_path
+from curbside.plans.incremental import current_table, fold, processed_path
 from curbside.sources.processed import read_processed
 from curbside.sources.raw_zone import land_batches
 from curbside.sources.tables import load_inputs
@@ -42,6 +42,20 @@ def test_ingest_survives_restarts(spark, sf_small, folder):
     assert rows_of(read_processed(spark, processed_path(root))) == rows_of(inputs.violations())
 
 
+def test_ingest_may_leave_folding_for_later(spark, sf_small, folder):
+    inputs = load_inputs(spark, sf_small)
+    zone, root, ckpt = (os.path.join(folder, p) for p in ("raw", "table", "ckpt"))
+    ids, lookups = batch_ids(inputs.ticket_raw), (inputs.fine_schedule, inputs.vehicle_sizes)
+    for part in (ids[::2], ids[1::2]):
+        land_batches(inputs.ticket_raw.where(F.col("batch_id").isin(part)), zone)
+        start_ingest(spark, zone, root, *lookups, ckpt, fold_each=False).awaitTermination()
+    expected = rows_of(inputs.violations())
+    assert read_processed(spark, processed_path(root)).isEmpty()
+    assert rows_of(current_table(spark, root)) == expected
+    fold(spark, root)
+    assert rows_of(read_processed(spark, processed_path(root))) == expected
+
+
 PREFERENCE_ORDER = (
     ("batch_id", False),
     ("issue_date", True),
