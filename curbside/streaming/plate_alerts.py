@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.operators.prepare import keep_preferred, valid_versions
-from curbside.schema import VERSION_COLUMNS, VIOLATIONS_SCHEMA
+from curbside.operators.prepare import columns_up_to, current_tickets, keep_preferred
+from curbside.schema import VIOLATIONS_SCHEMA
 from curbside.streaming.feed import read_log, read_raw_stream, write_epoch
 
 ALERT_THRESHOLD = 3
 
-VERSIONS_SCHEMA = T.StructType([VIOLATIONS_SCHEMA[c] for c in VERSION_COLUMNS])
+#: Last of the version columns that alerts need.
+LAST_COLUMN = "plate_state"
+VERSIONS_SCHEMA = T.StructType([VIOLATIONS_SCHEMA[c] for c in columns_up_to(LAST_COLUMN)])
 
 
 def start_plate_alerts(
@@ -30,7 +32,7 @@ def start_plate_alerts(
     """Process what has landed and stop; ticket versions go to ``out_root``."""
 
     def log_versions(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(keep_preferred(valid_versions(batch)), f"{out_root}/versions", epoch_id)
+        write_epoch(current_tickets(batch, LAST_COLUMN), f"{out_root}/versions", epoch_id)
 
     return (
         read_raw_stream(spark, raw_zone, max_files_per_trigger)
