@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curbside.operators.prepare import preference, valid_versions
+from curbside.operators.prepare import valid_versions
 from curbside.streaming.feed import read_log, read_raw_stream, write_epoch
 
 WATERMARK_DAYS = 30
@@ -43,12 +43,15 @@ def watermarks(deliveries: DataFrame) -> DataFrame:
 
 
 def first_appearances(versions: DataFrame, marks: DataFrame) -> DataFrame:
-    """The version of each ticket that counts: not late, from its first delivery, preferred there."""
+    """Date of the version of each ticket that counts: not late, from its first delivery, preferred there.
+
+    Versions of one delivery are preferred by their date first, so no other column is needed.
+    """
     on_time = versions.join(marks, "batch_id").where(
         F.col("watermark").isNull() | (F.col("issue_date") >= F.col("watermark"))
     )
-    order = Window.partitionBy("violation_id").orderBy("batch_id", *preference())
-    return on_time.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
+    order = Window.partitionBy("violation_id").orderBy("batch_id", "issue_date")
+    return on_time.select("violation_id", "batch_id", "issue_date").withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1)
 
 
 def start_daily_counts(
