@@ -41,6 +41,10 @@ from curbside.sources.storage import new_run_folder
 from curbside.sources.tables import load_inputs
 
 
+#: Ticket numbers that are sent to every executor, some hundred MB at most; of more, the raw rows are shuffled.
+SENT_TICKETS = 4_000_000
+
+
 def _record(spark: SparkSession, root: str, run_id: str) -> None:
     """Log a run that merged no delivery."""
     spark.createDataFrame([(run_id, None)], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_applied")
@@ -86,8 +90,13 @@ def _stage_withdrawal(
     stored = read_processed(spark, processed_path(root))
     # A ticket stored from another delivery was preferred to all withdrawn versions, so it stays as it is.
     lost = stored.join(withdrawn, "batch_id", "left_semi").select("violation_id", "issue_year")
+    # Stored first, as only its true size tells whether the raw rows can stay where they are.
+    lost_path = f"{root}/_staging/{run_id}-lost"
+    lost.write.mode("overwrite").parquet(lost_path)
+    lost = spark.read.schema(lost.schema).parquet(lost_path)
+    ids = lost.select("violation_id")
     others = prepare.valid_versions(without_withdrawn(spark, raw, root))
-    versions = others.join(lost.select("violation_id"), "violation_id", "left_semi")
+    versions = others.join(F.broadcast(ids) if ids.count() <= SENT_TICKETS else ids, "violation_id", "left_semi")
     restored_path = f"{root}/_incoming/{run_id}"
     write_processed(prepare.enrich(prepare.keep_preferred(versions), fine_schedule, vehicle_sizes), restored_path)
     restored = read_processed(spark, restored_path)

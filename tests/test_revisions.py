@@ -69,6 +69,13 @@ def test_withdrawn_delivery_gives_back_what_it_replaced(spark, table):
     assert stored(spark, root) == expected
 
 
+def test_withdrawal_of_more_tickets_than_are_sent_to_every_task(spark, table, monkeypatch):
+    root, raw, lookups = table
+    monkeypatch.setattr(revisions, "SENT_TICKETS", 0)
+    assert revisions.withdraw(spark, root, "w1", deliveries(spark, 3), raw, *lookups)
+    assert stored(spark, root) == rows_of(prepare.build_violations(raw.where("batch_id <> 3"), *lookups))
+
+
 def test_all_deliveries_withdrawn_leave_an_empty_table(spark, table):
     root, raw, lookups = table
     assert revisions.withdraw(spark, root, "w1", deliveries(spark, 1, 2, 3), raw, *lookups)
