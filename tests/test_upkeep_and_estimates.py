@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import tempfile
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -151,3 +152,33 @@ def test_levels_are_the_cheapest_division():
                     cost = sum(((x[a:b] - x[a:b].mean()) ** 2).sum() for a, b in itertools.pairwise(edges))
                     options.append((round(cost + price * n, 6), n, edges[:-1]))
         assert cut_levels(x.astype(float), 4) == min(options)[2]
+
+
+def test_folders_grow_with_runs_not_with_deliveries(spark, sf_small, root):
+    inputs = load_inputs(spark, sf_small)
+    ids = upkeep.apply_deliveries(spark, root, inputs.ticket_raw, inputs.fine_schedule, inputs.vehicle_sizes)
+    assert len(ids) > 1
+    for log in ("versions", "changes"):
+        assert len([name for name in os.listdir(f"{root}/{log}") if "=" in name]) == 1
+
+
+def test_changes_of_a_stopped_run_are_not_reported(spark, sf_small, root, monkeypatch):
+    inputs = load_inputs(spark, sf_small)
+    given = (inputs.ticket_raw, inputs.fine_schedule, inputs.vehicle_sizes)
+    stored = upkeep._of_runs
+
+    def stop(spark, path, schema, runs):
+        # Changes are read back for the totals once they are stored, before their deliveries are noted.
+        if path.endswith("changes"):
+            raise KeyboardInterrupt
+        return stored(spark, path, schema, runs)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upkeep, "_of_runs", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upkeep.apply_deliveries(spark, root, *given)
+    assert any("=" in name for name in os.listdir(f"{root}/changes"))
+    assert upkeep.change_log(spark, root).isEmpty()
+    assert upkeep.apply_deliveries(spark, root, *given)
+    sums = upkeep.change_log(spark, root).where("kpi = 'by_area'").agg(F.sum("n_change")).first()
+    assert sums[0] == inputs.violations().count()
