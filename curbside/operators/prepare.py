@@ -32,8 +32,9 @@ from curbside.functions.cleaning import (
     parse_iso_date,
     reject_reason,
 )
+from curbside.functions.packing import pack_texts, packed_parts, unpack_texts
 from curbside.operators.lookups import attach_fines, attach_vehicle_size
-from curbside.schema import CLEANED_TEXT, FILLED_LABELS, VERSION_COLUMNS, VIOLATION_COLUMNS
+from curbside.schema import CLEANED_TEXT, FILLED_LABELS, VERSION_COLUMNS, VERSION_TEXTS, VIOLATION_COLUMNS
 
 
 def classify(raw: DataFrame) -> DataFrame:
@@ -112,14 +113,26 @@ def keep_preferred(versions: DataFrame, *ties: Column) -> DataFrame:
     only its best version per ticket, so however many copies of one ticket
     arrive (a file delivered again and again), at most one per map task
     crosses the shuffle. The reduce side keeps the best of those.
+
+    Whole versions are sorted and sent with their text columns packed into one, so that
+    the versions of one input split fit in a task's memory.
     """
-    return (
-        versions.withColumn("_rank", F.row_number().over(ticket_window(*ties, columns=versions.columns)))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
+    if not set(VERSION_TEXTS) <= set(versions.columns):
+        return _first_of_ticket(versions, ticket_window(*ties, columns=versions.columns))
+    others = [c for c in versions.columns if c not in VERSION_TEXTS]
+    order = preference([c for c in VERSION_COLUMNS if c not in VERSION_TEXTS])
+    window = Window.partitionBy("violation_id").orderBy(*order, F.col("_texts"), *ties)
+    kept = _first_of_ticket(versions.select(*others, pack_texts(VERSION_TEXTS).alias("_texts")), window)
+    texts = unpack_texts(F.col("_parts"), VERSION_TEXTS)
+    return kept.select(*others, packed_parts(F.col("_texts")).alias("_parts")).select(
+        *[texts[c].alias(c) if c in texts else F.col(c) for c in versions.columns]
     )
 
 
+def _first_of_ticket(versions: DataFrame, window: Window) -> DataFrame:
+    return versions.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
+
+
 def current_tickets(raw: DataFrame, last: str = VERSION_COLUMNS[-1]) -> DataFrame:
     """The preferred version of every ticket, without the columns that lookups and calendar add.
 

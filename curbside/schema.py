@@ -107,6 +107,9 @@ VIOLATIONS_SCHEMA = T.StructType(
 
 VIOLATION_COLUMNS = tuple(f.name for f in VIOLATIONS_SCHEMA.fields)
 
+# Text columns of a cleaned ticket version besides its number; they come last in its order.
+VERSION_TEXTS = FILLED_LABELS + CLEANED_TEXT
+
 # Columns of a cleaned ticket version before the lookups and calendar are
 # added; they decide which version of a ticket is kept.
 VERSION_COLUMNS = (
@@ -114,11 +117,7 @@ VERSION_COLUMNS = (
     "batch_id",
     "issue_date",
     "issue_hour",
-    "area",
-    "violation_code",
-    "vehicle_type",
-    "agency",
-) + CLEANED_TEXT
+) + VERSION_TEXTS
 
 # Money sums: the exact decimal sum of decimal(12,2) fines.
 REVENUE_TYPE = T.DecimalType(22, 2)
